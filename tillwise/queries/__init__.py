@@ -4,3 +4,46 @@ Queries that store something do so in a temporary workspace; `tillwise.plans` ha
 with an output folder of your choice. A `*_sql` module states, in plain DuckDB SQL, what the
 queries beside it return. The tests hold the two together.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.queries import (
+    datasets,
+    evaluation,
+    features,
+    loading,
+    models,
+    products,
+    reports,
+    revenue,
+    samples,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+MODULES = (
+    loading,
+    features,
+    datasets,
+    samples,
+    products,
+    models,
+    evaluation,
+    revenue,
+    reports,
+    streams,
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: member
+        for module in MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
+    }

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.tables import awkward_tables, write_tables
+from tillwise.plans.assortment import Assortment
+from tillwise.plans.folds import FoldSet
 from tillwise.session import start_session
 from tillwise.sources.inputs import Inputs
 from tillwise.sources.stored import Workspace
@@ -14,6 +16,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tables are tiny, so the JVM's slow optimising compiler would never pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)
@@ -44,3 +48,11 @@ def awkward(spark, awkward_dir) -> Inputs:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture(scope="session")
+def awkward_folds(spark, awkward, tmp_path_factory) -> FoldSet:
+    output = Workspace(spark, str(tmp_path_factory.mktemp("folds")))
+    folds = FoldSet(Assortment.shelved(awkward), output)
+    folds.build()
+    return folds

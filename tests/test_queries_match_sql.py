@@ -5,7 +5,9 @@ from importlib.util import find_spec
 
 import pytest
 
-from tests.checks import assert_same_rows, run_sql
+from tests.checks import assert_same_rows, run_sql, session_settings
+from tests.tables import awkward_tables, write_tables
+from tillwise.operators import layout
 from tillwise.queries import all_queries
 
 QUERIES = all_queries()
@@ -26,3 +28,37 @@ def assert_matches_sql(spark, name: str, data_dir: str) -> None:
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["merge_features", "featured_test", "coupon_plan_cost", "score_calibration"]
+)
+def test_supplied_tables(spark, small_dir, name):
+    assert_matches_sql(spark, name, small_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "empty"),
+    [
+        ("validate_inputs", "baskets"),
+        ("prediction_table", "baskets"),
+        ("featured_test", "coupons"),
+        ("negative_quota", "products"),
+        ("history_baseline_auc", "shoppers"),
+        ("evaluate_stored_predictions", "stored_scores"),
+        ("expected_revenue", "response_model"),
+        ("publish_coupon_plan", "response_model"),
+        ("stream_basket_lists", "baskets"),
+    ],
+)
+def test_one_empty_table(spark, tmp_path, name, empty):
+    assert_matches_sql(spark, name, write_tables(tmp_path, **{**awkward_tables(), empty: []}))
+
+
+@pytest.mark.parametrize(
+    "name", ["full_table", "featured_test", "greedy_coupons", "point_in_time_features"]
+)
+def test_tables_too_large_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(layout, "BROADCAST_ROWS", 2)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(spark, name, awkward_dir)

@@ -17,19 +17,18 @@ from tillwise.config import DISCOUNTS, PREDICTION_WEEK
 from tillwise.coupons.search import TIE, SearchRules, search_coupons
 from tillwise.functions.values import discount_value, discounted_price, or_zero, sigmoid
 from tillwise.operators import events
-from tillwise.operators.catalogue import original_prices
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue, original_prices
 from tillwise.operators.layout import union_all
 from tillwise.operators.tasks import ship
 
 ship(__name__)
 
 
-def scored_products(products: DataFrame, weights: DataFrame, baskets: DataFrame) -> Dimension:
+def scored_products(products: DataFrame, weights: DataFrame, baskets: DataFrame) -> Catalogue:
     """The listed products that have both weights and an original price."""
     prices = original_prices(baskets).where(F.col("original_price").isNotNull())
     table = products.select("product", "category").join(weights, "product").join(prices, "product")
-    return Dimension.of(table, "product")
+    return Catalogue.of(table, "product")
 
 
 def probability(discount: Column, in_category: Column) -> Column:
@@ -48,7 +47,7 @@ def revenue(discount: Column, in_category: Column) -> Column:
 class ResponseModel:
     """The response model applied to the listed shoppers in the week after their history."""
 
-    catalogue: Dimension
+    catalogue: Catalogue
     purchases: DataFrame
     shoppers: DataFrame
     week: int = PREDICTION_WEEK
@@ -164,7 +163,7 @@ class ResponseModel:
 
 
 def backtest(
-    activity: DataFrame, shoppers: DataFrame, catalogue: Dimension, weeks: Sequence[int]
+    activity: DataFrame, shoppers: DataFrame, catalogue: Catalogue, weeks: Sequence[int]
 ) -> DataFrame:
     """Per week and shopper: the revenue expected under the real offers, and the real revenue."""
 

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from tillwise.config import WEEK_ZERO
 
 
-def floor_div(value: Column, divisor: Column | int) -> Column:
-    """Divide by a positive number and round down, without the precision loss of a double."""
-    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("int")
+def whole_div(value: Column, divisor: Column | int) -> Column:
+    """The whole part of a quotient, without the precision loss of a double."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
+def floor_div(value: Column, divisor: int) -> Column:
+    """Divide by a positive number and round down, also below zero."""
+    return whole_div(value, divisor) - (value % divisor < 0).cast("int")
 
 
 def chunk_of(chunk_size: int) -> Column:
@@ -19,3 +24,16 @@ def chunk_of(chunk_size: int) -> Column:
 def week_of(moment: Column) -> Column:
     """The number of the week that holds a timestamp."""
     return floor_div(F.datediff(moment.cast("date"), F.lit(WEEK_ZERO)), 7).cast("int")
+
+
+def week_index(weeks: Column) -> Column:
+    """Where the row's week stands in an ascending calendar, from 0; -1 if it isn't in it."""
+    week = F.col("week")
+    # Counting from one end is right unless a gap lies between, which spares most rows the search.
+    from_start = F.try_subtract(week, F.get(weeks, 0))
+    from_end = F.size(weeks) - 1 - F.try_subtract(F.try_element_at(weeks, F.lit(-1)), week)
+    return (
+        F.when(F.get(weeks, from_start) == week, from_start)
+        .when(F.get(weeks, from_end) == week, from_end)
+        .otherwise(F.array_position(weeks, week).cast("int") - 1)
+    )

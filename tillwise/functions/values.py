@@ -30,6 +30,12 @@ def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
+def counting(n: int, first: Column | int = 0) -> Column:
+    """An array of `n` consecutive numbers. Unlike `sequence`, it is empty for an `n` of 0."""
+    start = F.lit(first).cast("long")
+    return F.slice(F.sequence(start, start + n), 1, n)
+
+
 def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

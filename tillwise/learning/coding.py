@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import FLAGS, IDS, NOT_FEATURES
 from tillwise.learning.embedding import VECTOR_SIZE
-from tillwise.operators.catalogue import categories_of
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.layout import broadcast_if_small, union_all, with_position
 from tillwise.sources import files
 from tillwise.sources.scratch import materialize
@@ -37,7 +36,7 @@ def vector_columns() -> dict[str, Column]:
     return {name: vector[index] for index, name in enumerate(VECTOR_FEATURES)}
 
 
-def with_feature_list(rows: DataFrame, shoppers: DataFrame, catalogue: Dimension) -> DataFrame:
+def with_feature_list(rows: DataFrame, shoppers: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add `features`, for export to any learner: ids, flags, then the other features by name.
 
     An id is coded by its rank in its own table, so all splits share the codes. Nulls stay.
@@ -45,7 +44,7 @@ def with_feature_list(rows: DataFrame, shoppers: DataFrame, catalogue: Dimension
     ranks = {
         "shopper": with_position(shoppers.select("shopper"), "shopper"),
         "product": catalogue.lookup("product", "position"),
-        "category": categories_of(catalogue).lookup("category", "position"),
+        "category": catalogue.categories.lookup("category", "position"),
     }
     coded = rows
     for name, table in ranks.items():

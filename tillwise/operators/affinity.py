@@ -26,6 +26,8 @@ BLOCK_PRODUCTS = 1_024
 # Baskets per multiplication. With the tile size, this bounds a task's memory.
 BASKETS_PER_STEP = 8_192
 
+NOMINEE_SCHEMA = "product long, neighbour long, similarity double"
+
 
 def co_purchases(purchases: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
     """For each two products that share a basket: how many they share, and their lift."""
@@ -65,7 +67,7 @@ def nearest_products(
     nominees = (
         blocked.withColumn("partner", partners)
         .groupBy(*tile)
-        .applyInPandas(lambda rows: _nominate(rows, n), "product long, neighbour long, similarity double")
+        .applyInPandas(lambda rows: _nominate(rows, n), NOMINEE_SCHEMA)
     )
     best_first = Window.partitionBy("product").orderBy(F.desc("similarity"), "neighbour")
     placed = nominees.withColumn("place", F.row_number().over(best_first))

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.values import or_zero
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.layout import union_all
 from tillwise.operators.metrics import auc_of_counts
 from tillwise.sources.scratch import materialize
 
 
 def baseline_auc(
-    purchases: DataFrame, shoppers: DataFrame, catalogue: Dimension, split_weeks: Sequence[int]
+    purchases: DataFrame, shoppers: DataFrame, catalogue: Catalogue, split_weeks: Sequence[int]
 ) -> DataFrame:
     """AUC of 'popularity', 'frequency' and 'recency' over all cells of each test week.
 
@@ -55,7 +55,7 @@ def baseline_auc(
 
 
 def _tally_pairs(
-    purchases: DataFrame, shoppers: DataFrame, catalogue: Dimension, split_weeks: Sequence[int]
+    purchases: DataFrame, shoppers: DataFrame, catalogue: Catalogue, split_weeks: Sequence[int]
 ) -> DataFrame:
     """Count the buyers of each product, all and listed, by their history at each split week."""
 

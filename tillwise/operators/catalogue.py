@@ -1,11 +1,27 @@
 """The listed products, with their categories and prices."""
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.dimension import Dimension
 
 
+class Catalogue(Dimension):
+    """The product axis. Every product has a `category`."""
+
+    @cached_property
+    def categories(self) -> Dimension:
+        return Dimension.of(self.rows.select("category").distinct(), "category")
+
+    @cached_property
+    def placed(self) -> Dimension:
+        """The same products, each with its `category_position`."""
+        positions = self.categories.lookup().withColumnRenamed("position", "category_position")
+        return Dimension.of(self.rows.drop("position").join(positions, "category"), "product")
+
+
 def original_prices(baskets: DataFrame) -> DataFrame:
     """Each product's undiscounted price, taken as the highest that anyone ever paid.
 
@@ -18,19 +34,11 @@ def original_prices(baskets: DataFrame) -> DataFrame:
     )
 
 
-def listed_products(products: DataFrame) -> Dimension:
-    """The catalogue with `category`."""
-    return Dimension.of(products.select("product", "category"), "product")
+def listed_products(products: DataFrame) -> Catalogue:
+    return Catalogue.of(products.select("product", "category"), "product")
 
 
-def priced_products(products: DataFrame, baskets: DataFrame) -> Dimension:
-    """The catalogue with `category` and `original_price`, which is null if nothing was paid."""
+def priced_products(products: DataFrame, baskets: DataFrame) -> Catalogue:
+    """The catalogue with `original_price`, which is null if nothing was ever paid."""
     shelf = products.select("product", "category")
-    return Dimension.of(shelf.join(original_prices(baskets), "product", "left"), "product")
-
-
-def categories_of(catalogue: Dimension, *aggregates: Column) -> Dimension:
-    """The catalogue's categories, with any `aggregates` of their products."""
-    if aggregates:
-        return Dimension.of(catalogue.rows.groupBy("category").agg(*aggregates), "category")
-    return Dimension.of(catalogue.rows.select("category").distinct(), "category")
+    return Catalogue.of(shelf.join(original_prices(baskets), "product", "left"), "product")

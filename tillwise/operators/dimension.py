@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.values import or_empty
-from tillwise.operators.layout import BROADCAST_ROWS, by_shopper, with_position
+from tillwise.functions.values import counting, or_empty
+from tillwise.operators.layout import by_shopper, fetch_if_small, join_in_place, with_position
 from tillwise.sources.scratch import materialize
 
 
@@ -26,15 +27,16 @@ class Dimension:
     is_small: bool
 
     @classmethod
-    def of(cls, table: DataFrame, key: str, max_rows: int = BROADCAST_ROWS) -> "Dimension":
-        """Number a table with unique keys. Up to `max_rows` it is broadcast, beyond shuffled."""
-        head = table.limit(max_rows + 1).toArrow()
-        if head.num_rows > max_rows:
+    def of(cls, table: DataFrame, key: str) -> Self:
+        """Number a table with unique keys. It is broadcast if it proves small, else shuffled."""
+        head = fetch_if_small(table)
+        if head is None:
             numbered = materialize(with_position(table, key))
             return cls(key, numbered, numbered.count(), is_small=False)
         positions = pa.array(range(head.num_rows), pa.int64())
         numbered = head.sort_by(key).append_column("position", positions)
-        return cls(key, table.sparkSession.createDataFrame(numbered), head.num_rows, is_small=True)
+        rows = table.sparkSession.createDataFrame(numbered).coalesce(1)
+        return cls(key, rows, head.num_rows, is_small=True)
 
     def lookup(self, *columns: str) -> DataFrame:
         """The given columns, or all, as the side of a join."""
@@ -57,12 +59,11 @@ class Dimension:
         entry = F.when(F.col("position").isNotNull(), F.struct("position", *values))
         packed = self.label(sparse, "position").groupBy(*by).agg(F.collect_list(entry).alias("own"))
         if groups is not None:
-            packed = groups.join(packed, list(by), "left")
+            packed = join_in_place(groups, packed, by)
 
         # A group's own members come first. Zipping pads their values with nulls for the rest.
-        everyone = F.slice(F.sequence(F.lit(0).cast("long"), F.lit(self.size)), 1, self.size)
         own = or_empty("own")
-        members = F.array_union(own["position"], everyone).alias("position")
+        members = F.array_union(own["position"], counting(self.size)).alias("position")
         shared = packed.drop("own").columns
         return (
             packed.select(*shared, F.inline(F.arrays_zip(members, own.alias("own"))))
@@ -71,12 +72,11 @@ class Dimension:
             .select(*shared, *self.rows.drop("position").columns, *values)
         )
 
-    def summarize(self, events: DataFrame, roster: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate events to one row per roster shopper and member; null where there are none.
+    def summarize(self, events: DataFrame, shoppers: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate events to one row per listed shopper and member; null where there are none.
 
-        The aggregates may use the roster's columns. The result is partitioned by shopper.
+        The result is partitioned by shopper.
         """
-        roster = by_shopper(roster)
-        listed = by_shopper(self.label(events, how="inner")).join(roster, "shopper")
+        listed = by_shopper(self.label(events, how="inner"))
         sparse = listed.groupBy("shopper", self.key).agg(*aggregates)
-        return self.complete(sparse, ["shopper"], roster)
+        return self.complete(sparse, ["shopper"], by_shopper(shoppers))

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.values import discount_value, or_zero, yes_no
-from tillwise.operators.catalogue import categories_of
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.dimension import Dimension
 from tillwise.operators.grid import Grid
 from tillwise.operators.layout import union_all
 
 
-def redemption(activity: DataFrame, catalogue: Dimension) -> DataFrame:
+def redemption(activity: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Offers, redemptions, first purchases, revenue and money given away per week and category."""
     bought = F.col("target") == 1
     first_week = F.min(F.when(bought, F.col("week"))).over(Window.partitionBy("shopper", "product"))
@@ -79,7 +79,8 @@ def spillover(activity: DataFrame, grid: Grid) -> DataFrame:
         outcome("rival", exposed_cells - own_cells, F.when(exposed, F.col("others"))),
         outcome("none", F.col("all_cells") - exposed_cells, F.when(~exposed, F.col("others"))),
     )
-    categories = categories_of(grid.catalogue, F.count("*").alias("n_products"))
+    sizes = grid.catalogue.rows.groupBy("category").agg(F.count("*").alias("n_products"))
+    categories = Dimension.of(sizes, "category")
     return _with_rate(
         categories.label(union_all([visits, categories.rows.select("category")]), "n_products")
         .withColumn("all_cells", grid.cells_per_product() * n_products)
@@ -95,16 +96,16 @@ def repurchase(activity: DataFrame, grid: Grid) -> DataFrame:
     Each purchase starts a wait that ends with the next one or with the calendar. A wait of n
     weeks holds one cell at each recency from 1 to n, so counting waits by length counts cells.
     """
-    series = Window.partitionBy("shopper", "product").orderBy("week_no")
+    series = Window.partitionBy("shopper", "product").orderBy("index")
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    week_no, bought = F.col("week_no"), F.col("target") == 1
-    latest = F.max(F.when(bought, week_no))
+    index, bought = F.col("index"), F.col("target") == 1
+    latest = F.max(F.when(bought, index))
     kinds = (
         grid.restrict(activity)
-        .withColumn("since", week_no - latest.over(earlier))
-        .withColumn("is_last", week_no == latest.over(whole))
-        .withColumn("weeks_left", F.when(F.col("is_last"), F.size(grid.weeks) - week_no))
+        .withColumn("since", index - latest.over(earlier))
+        .withColumn("is_last", index == latest.over(whole))
+        .withColumn("weeks_left", F.when(F.col("is_last"), F.size(grid.weeks) - 1 - index))
         .groupBy("category", "target", "offered", "since", "weeks_left")
         .count()
     )

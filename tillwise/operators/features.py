@@ -1,106 +1,46 @@
 """Assembling the feature rows of one split: all cells, a balanced sample, or a single week.
 
-The sparse activity is partitioned by shopper once. Every later grouping, window and join has the
-shopper in its key, so the wide feature rows are produced in place and never shuffled.
+Only sparse activity and one row per shopper are ever shuffled. The wide feature rows are generated
+last, in the task that holds their shopper.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.columns import COUPON_COUNTS, FEATURED, FINAL, KEY, LEVELS, MERGED
+from tillwise.columns import FEATURED, FINAL, KEY, LEVELS, MERGED
 from tillwise.config import SEED
-from tillwise.functions.values import discounted_price, or_empty, or_zero, yes_no
+from tillwise.functions.values import discounted_price, or_zero, yes_no
 from tillwise.operators import events, history, offers, timing
-from tillwise.operators.catalogue import priced_products
-from tillwise.operators.dimension import Dimension
 from tillwise.operators.grid import facts_by_week, with_facts
-from tillwise.operators.layout import attach, union_all
-from tillwise.operators.sampling import Draw, sample_grid
-from tillwise.operators.split import Split, distinct_weeks
-from tillwise.sources.scratch import materialize
+from tillwise.operators.layout import by_shopper, join_in_place, union_all
+from tillwise.operators.panel import Panel
+from tillwise.operators.sampling import Draw, sampled_cells, with_negatives
+from tillwise.operators.split import Split
+from tillwise.operators.timeline import Timelines
 
 
 @dataclass(frozen=True)
-class Panel:
-    """Everything that features are built from, prepared once for any number of splits."""
-
-    activity: DataFrame
-    shoppers: DataFrame
-    catalogue: Dimension
-
-    @classmethod
-    def of(
-        cls, baskets: DataFrame, coupons: DataFrame, shoppers: DataFrame, products: DataFrame
-    ) -> "Panel":
-        """De-duplicate the raw rows and store them with each shopper's rows side by side.
-
-        In that layout, later aggregations by shopper shrink to almost nothing before they shuffle.
-        """
-        activity = events.activity(baskets, coupons).repartition("shopper")
-        stored = materialize(activity.sortWithinPartitions("shopper"))
-        return cls(stored, shoppers.select("shopper"), priced_products(products, baskets))
-
-    @property
-    def purchases(self) -> DataFrame:
-        return self.activity.where(F.col("target") == 1)
-
-    @property
-    def offers(self) -> DataFrame:
-        return self.activity.where("offered")
-
-
 class FeatureBuilder:
-    """The feature tables of a panel at one split."""
+    """The feature tables of a panel at one split. `profiles` is the split's `Panel.profiles`."""
 
-    def __init__(self, panel: Panel, split: Split):
-        self.panel = panel
-        self.split = split
+    panel: Panel
+    split: Split
+    profiles: DataFrame
 
-    @cached_property
-    def profiles(self) -> DataFrame:
-        """One row per listed shopper, with everything that all their feature rows share.
-
-        Beside spending and variety these are the training `weeks` of their scope, whether the
-        scope `has_test_week`, its `category_discounts`, and the `counted_weeks` in which the
-        shopper has coupon counts: the scope's offer weeks, or none if they never had an offer.
-        """
-        panel, split = self.panel, self.split
-        seen = split.scoped(split.through_test(panel.activity))
-        bought = F.col("target") == 1
-        calendars = seen.groupBy(*split.scope).agg(
-            distinct_weeks(bought & split.is_training()).alias("weeks"),
-            F.bool_or(bought & ~split.is_training()).alias("has_test_week"),
-            distinct_weeks(F.col("offered")).alias("offer_weeks"),
-        )
-        entries = F.collect_list(F.struct("category", "avg_categorical_discount"))
-        discounts = (
-            offers.mean_offer_values(panel.offers, panel.catalogue, split)
-            .where(F.col("category").isNotNull())
-            .groupBy(*split.scope)
-            .agg(F.map_from_entries(entries).alias("category_discounts"))
-        )
-        totals = seen.groupBy("shopper").agg(
-            *history.spending_totals(bought & split.is_training()),
-            F.bool_or("offered").alias("has_offers"),
-        )
-        variety = history.variety(panel.purchases, panel.catalogue, split)
+    @classmethod
+    def at(cls, panel: Panel, split: Split) -> "FeatureBuilder":
+        return cls.at_each(panel, [split])[0]
 
-        scoped = attach(split.scoped(panel.shoppers), calendars, split.scope)
-        derived = {
-            "weeks": or_empty("weeks"),
-            "counted_weeks": F.when(F.col("has_offers"), F.col("offer_weeks")),
-            "average_basket_size": history.basket_size(F.col("weeks")),
-        }
-        return materialize(
-            attach(scoped, discounts, split.scope)
-            .join(totals, "shopper", "left")
-            .join(variety, "shopper", "left")
-            .withColumns(derived)
-            .drop("offer_weeks", "has_offers", "n_purchases")
-        )
+    @classmethod
+    def at_each(cls, panel: Panel, splits: Sequence[Split]) -> list["FeatureBuilder"]:
+        """One builder per split. Their profiles come from the same passes over the panel."""
+        profiles = panel.profiles(splits)
+        return [
+            cls(panel, split, profiles.where(F.col("split_week") == split.week)) for split in splits
+        ]
 
     def all_cells(self) -> DataFrame:
         """Every cell up to and including the test week, with all features but the timing."""
@@ -114,24 +54,45 @@ class FeatureBuilder:
         )
         category = Window.partitionBy("shopper", "category")
         pairs = pairs.withColumn("category_purchases", F.sum("product_purchases").over(category))
-        pairs = pairs.join(self._profiles_with_calendar(), "shopper").withColumns(self._history())
+
+        with_test_week = F.when(F.col("has_test_week"), F.array_append("weeks", split.week))
+        calendar = F.transform(
+            with_test_week.otherwise(F.col("weeks")),
+            lambda week: F.struct(week.alias("week"), _counted_coupons(week).alias("coupons")),
+        )
+        roster = self._roster(split.through_test(panel.offers)).withColumn("calendar", calendar)
+        pairs = join_in_place(pairs, roster).withColumns(self._history())
         cells = with_facts(pairs.select("*", F.inline("calendar")))
-        return self._labelled(cells).select(*split.scope, *MERGED)
+        return self._finish(cells, MERGED, split.is_training() | F.lit(split.flag_test_coupons))
+
+    def preview(self, n: int = 5) -> DataFrame:
+        """The first `n` training rows of `all_cells` in key order."""
+        # They cannot lie beyond the first n grid weeks.
+        opening = {"weeks": F.slice("weeks", 1, n), "has_test_week": F.lit(False)}
+        cells = replace(self, profiles=self.profiles.withColumns(opening)).all_cells()
+        return cells.orderBy(*KEY).limit(n)
 
     def training_rows(self, seed: int = SEED) -> DataFrame:
         """The balanced sample of the training cells. Its features describe the whole grid."""
         panel, split = self.panel, self.split
-        roster = self.profiles.select(*split.scope, "shopper", "weeks")
-        draw = Draw.within(split, seed)
-        cells = sample_grid(split.training(panel.activity), roster, panel.catalogue, draw)
-        cells = self._described(timing.with_cell_timing(cells.drop(*split.scope)))
-        return _with_counted_coupons(cells).select(*split.scope, *FEATURED)
+        calendar = F.transform("weeks", _counted_coupons)
+        roster = self._roster(split.training(panel.offers)).withColumn("calendar", calendar)
+        timelines = Timelines.of(split.training(panel.activity), roster, panel.catalogue)
+        drawn = with_negatives(timelines, Draw.within(split, seed))
+        cells = timing.with_timing(sampled_cells(timing.index_purchases(drawn)))
+        added = {**self._history(), "coupons": F.get("calendar", F.col("index"))}
+        return self._finish(cells.withColumns(added), FEATURED)
 
     def test_rows(self) -> DataFrame:
         """Every cell of the test week, in scopes that have purchases both in it and before it."""
-        tested = self.profiles.where(F.col("has_test_week") & (F.size("weeks") > 0))
-        cells = self._week_cells(self.split.through_test(self.panel.activity), tested)
-        return _with_counted_coupons(cells).select(*self.split.scope, *FEATURED)
+        panel, split = self.panel, self.split
+        coupons = _counted_coupons(F.col("split_week"))
+        roster = self._roster(split.apart(panel.offers).test).withColumn("coupons", coupons)
+        tested = roster.where(F.col("has_test_week") & (F.size("weeks") > 0))
+        matters = (F.col("target") == 1) | ~split.is_training()
+        activity = split.through_test(panel.activity).where(matters)
+        cells = timing.split_week_cells(activity, tested, panel.catalogue, split)
+        return self._finish(cells.withColumns(self._history()), FEATURED, split.flag_test_coupons)
 
     def prediction_rows(self, held: DataFrame | None = None) -> DataFrame:
         """Every cell of the split week, unlabelled, as it would look under the `held` coupons.
@@ -139,51 +100,17 @@ class FeatureBuilder:
         `held` has any number of rows of `shopper`, `product` and `discount`. A product that a
         shopper holds twice has one coupon, with the higher discount.
         """
-        split = self.split
-        activity = split.training(self.panel.purchases)
-        if held is not None:
-            planned = held.select("shopper", "product", "discount").withColumns(
-                {"week": F.lit(split.week), "offered": F.lit(True)}
-            )
-            activity = union_all([activity, planned])
-        cells = self._week_cells(activity, self.profiles)
-        return cells.withColumn("coupon_in_same_category", yes_no(_category_is_offered())).select(
-            *split.scope, *[name for name in FINAL if name != "target"]
-        )
-
-    def _week_cells(self, activity: DataFrame, profiles: DataFrame) -> DataFrame:
-        in_week = ~self.split.is_training()
-        facts = [F.max(F.when(in_week, F.col(name))).alias(name) for name in events.FACTS]
-        relevant = activity.where(in_week | (F.col("target") == 1))
-        roster = profiles.select("shopper", "weeks")
-        pairs = timing.closing_timing(relevant, roster, self.panel.catalogue, self.split, *facts)
-        return self._described(pairs.drop("weeks").withColumn("week", F.lit(self.split.week)))
-
-    def _described(self, cells: DataFrame) -> DataFrame:
-        """Complete cells that have their timing, and that include all offers of their weeks."""
-        cells = offers.with_weekly_coupons(cells).join(self.profiles, "shopper")
-        return self._labelled(cells.withColumns(self._history()))
-
-    def _profiles_with_calendar(self) -> DataFrame:
-        """The profiles with `calendar`: the shopper's weekly coupons for each grid week."""
         panel, split = self.panel, self.split
-        weekly = offers.weekly_coupons(split.through_test(panel.offers), panel.catalogue)
-        entry = F.struct("week", F.struct("offered_categories", *COUPON_COUNTS))
-        held = weekly.groupBy("shopper").agg(
-            F.map_from_entries(F.collect_list(entry)).alias("held")
-        )
+        coupons = panel.offers.limit(0) if held is None else held
+        planned = events.offers(coupons.withColumn("week", F.lit(split.week)))
+        parts = [split.training(panel.purchases), planned.withColumn("offered", F.lit(True))]
+        roster = self._roster(planned).withColumn("coupons", offers.coupons_in(F.col("split_week")))
+        cells = timing.split_week_cells(union_all(parts), roster, panel.catalogue, split)
+        return self._finish(cells.withColumns(self._history()), FINAL).drop("target")
 
-        def describe(week: Column, coupons: Column) -> Column:
-            is_counted = F.array_contains("counted_weeks", week)
-            counts = [F.when(is_counted, or_zero(coupons[n])).alias(n) for n in COUPON_COUNTS]
-            offered = coupons["offered_categories"].alias("offered_categories")
-            return F.struct(week.alias("week"), offered, *counts)
-
-        with_test_week = F.when(F.col("has_test_week"), F.array_append("weeks", split.week))
-        weeks = with_test_week.otherwise(F.col("weeks"))
-        coupons = F.transform(weeks, lambda week: F.try_element_at("held", week))
-        profiles = self.profiles.join(held, "shopper", "left")
-        return profiles.withColumn("calendar", F.zip_with(weeks, coupons, describe))
+    def _roster(self, held: DataFrame) -> DataFrame:
+        weekly = offers.coupons_by_week(held, self.panel.catalogue)
+        return join_in_place(by_shopper(self.profiles), weekly)
 
     def _history(self) -> dict[str, Column]:
         """The features that are the same in all weeks of a shopper and product."""
@@ -191,31 +118,24 @@ class FeatureBuilder:
         features = {"avg_categorical_discount": discount}
         for level in LEVELS:
             purchases = or_zero(f"{level}_purchases")
-            features |= history.frequency_features(level, purchases, self.split.week)
+            features |= history.frequency_features(level, purchases, F.col("split_week"))
         return features
 
-    def _labelled(self, cells: DataFrame) -> DataFrame:
-        """Add the labels, the category flag, and the price that was paid or would have been."""
-        is_flagged = self.split.is_training() | F.lit(self.split.flag_test_coupons)
-        return events.with_labels(cells).withColumns(
-            {
-                "price": F.coalesce("price", discounted_price(F.col("discount"))),
-                "coupon_in_same_category": yes_no(is_flagged & _category_is_offered()),
-            }
-        )
-
-
-def preview(rows: DataFrame, n: int = 5) -> DataFrame:
-    """The first rows in key order."""
-    return rows.orderBy(*KEY).limit(n)
-
-
-def _category_is_offered() -> Column:
-    return F.array_contains("offered_categories", F.col("category"))
+    def _finish(
+        self, cells: DataFrame, columns: Sequence[str], may_flag: Column | bool = True
+    ) -> DataFrame:
+        """Add the labels, the week's `coupons`, and the price that was paid or would have been."""
+        is_offered = F.array_contains("offered_categories", F.col("category"))
+        last = {
+            "price": F.coalesce("price", discounted_price(F.col("discount"))),
+            "coupon_in_same_category": yes_no(F.lit(may_flag) & is_offered),
+        }
+        # A generator, unlike `coupons.*`, makes Spark start a new method. In a single one, these
+        # rows come close to the size beyond which the JVM interprets code instead of compiling it.
+        labelled = events.with_labels(cells.select("*", F.inline(F.array("coupons"))))
+        return labelled.withColumns(last).select(*self.split.scope, *columns)
 
 
-def _with_counted_coupons(cells: DataFrame) -> DataFrame:
-    """Blank the coupon counts outside the shopper's `counted_weeks`."""
-    marked = cells.withColumn("is_counted", F.array_contains("counted_weeks", F.col("week")))
-    is_counted = F.col("is_counted")
-    return marked.withColumns({name: F.when(is_counted, F.col(name)) for name in COUPON_COUNTS})
+def _counted_coupons(week: Column) -> Column:
+    """The shopper's coupons of a week; null outside their `counted_weeks`."""
+    return F.when(F.array_contains("counted_weeks", week), offers.coupons_in(week))

@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.columns import KEY
+from tillwise.functions.periods import week_index
 from tillwise.operators import events
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.split import grid_weeks
 
 
@@ -17,23 +19,23 @@ class Grid:
 
     weeks: Column
     shoppers: DataFrame
-    catalogue: Dimension
+    catalogue: Catalogue
 
     @classmethod
-    def of(cls, baskets: DataFrame, shoppers: DataFrame, catalogue: Dimension) -> "Grid":
+    def of(cls, baskets: DataFrame, shoppers: DataFrame, catalogue: Catalogue) -> "Grid":
         """The grid over the weeks in which `baskets` has a purchase."""
-        return cls(grid_weeks(baskets).scalar(), shoppers.select("shopper"), catalogue)
+        weeks = F.lit(np.array(grid_weeks(baskets).first().weeks, np.int32))
+        return cls(weeks, shoppers.select("shopper"), catalogue)
 
     def cells_per_product(self) -> Column:
         return F.size(self.weeks) * self.shoppers.select(F.count("*")).scalar()
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """The rows in grid weeks, with `week_no`, their week's place in the calendar from 1."""
-        week_no = F.array_position(self.weeks, F.col("week")).cast("int")
-        return rows.withColumn("week_no", week_no).where(F.col("week_no") > 0)
+        """The rows in grid weeks, with `index`, their week's place in the calendar from 0."""
+        return rows.withColumn("index", week_index(self.weeks)).where(F.col("index") >= 0)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie on the grid, with `week_no` and `category`."""
+        """The rows that lie on the grid, with `index` and `category`."""
         listed = self.catalogue.label(self.numbered(rows), "category", how="inner")
         return listed.join(self.shoppers, "shopper")
 

@@ -8,11 +8,11 @@ from tillwise.config import PREDICTION_WEEK
 from tillwise.functions.periods import week_of
 from tillwise.functions.values import or_zero
 from tillwise.operators import events
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.layout import broadcast_if_small
 
 
-def point_in_time(activity: DataFrame, catalogue: Dimension) -> DataFrame:
+def point_in_time(activity: DataFrame, catalogue: Catalogue) -> DataFrame:
     """History features of every purchase and offer, from strictly earlier weeks only.
 
     The windows run over weekly totals, so none is longer than the calendar times the categories,

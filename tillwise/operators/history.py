@@ -1,16 +1,19 @@
 """What shoppers bought in the training weeks: frequency, spending and variety."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.columns import SPENDING
 from tillwise.functions.values import or_zero
-from tillwise.operators.catalogue import categories_of
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.split import Split
 
 
-def frequency_features(level: str, purchases: Column, split_week: int) -> dict[str, Column]:
+def frequency_features(
+    level: str, purchases: Column, split_week: Column | int
+) -> dict[str, Column]:
     """Purchases per week, and whether there was more than one.
 
     The divisor is the split week's number, not the number of weeks that have data.
@@ -28,11 +31,11 @@ def product_history(purchases: DataFrame, split: Split) -> DataFrame:
     return counts.withColumns(features).drop("count")
 
 
-def category_history(purchases: DataFrame, catalogue: Dimension, split: Split) -> DataFrame:
+def category_history(purchases: DataFrame, catalogue: Catalogue, split: Split) -> DataFrame:
     """Frequency features of every category, for each shopper with a training purchase."""
     bought = catalogue.label(split.training(purchases), "category")
     counts = bought.groupBy("shopper", "category").count()
-    dense = categories_of(catalogue).complete(counts, ["shopper"])
+    dense = catalogue.categories.complete(counts, ["shopper"])
     features = frequency_features("category", or_zero("count"), split.week)
     return dense.withColumns(features).drop("count")
 
@@ -50,18 +53,20 @@ def basket_size(weeks: Column) -> Column:
     return F.try_divide("n_purchases", F.size(weeks))
 
 
-def spending(purchases: DataFrame, weeks: Column, split: Split) -> DataFrame:
-    """Mean price and basket size of each shopper with a purchase in the training `weeks`."""
-    totals = split.training(purchases).groupBy("shopper").agg(*spending_totals(F.lit(True)))
+def spending(purchases: DataFrame, weeks: Column) -> DataFrame:
+    """Each shopper's mean price and basket size, for purchases that span the grid `weeks`."""
+    totals = purchases.groupBy("shopper").agg(*spending_totals(F.lit(True)))
     return totals.withColumn("average_basket_size", basket_size(weeks)).select("shopper", *SPENDING)
 
 
-def variety(purchases: DataFrame, catalogue: Dimension, split: Split) -> DataFrame:
+def variety(
+    purchases: DataFrame, catalogue: Catalogue, by: Sequence[str] = ("shopper",)
+) -> DataFrame:
     """How many products and categories each shopper bought, and the share bought repeatedly."""
-    per_product = split.training(purchases).groupBy("shopper", "product").count()
+    per_product = purchases.groupBy(*by, "product").count()
     per_category = (
         catalogue.label(per_product, "category")
-        .groupBy("shopper", "category")
+        .groupBy(*by, "category")
         .agg(
             F.count("*").alias("products"),
             F.count_if(F.col("count") > 1).alias("repeated_products"),
@@ -69,7 +74,7 @@ def variety(purchases: DataFrame, catalogue: Dimension, split: Split) -> DataFra
         )
     )
     repeated_categories = F.count(F.when(F.col("purchases") > 1, F.col("category")))
-    return per_category.groupBy("shopper").agg(
+    return per_category.groupBy(*by).agg(
         F.sum("products").alias("unique_products_per_shopper"),
         F.count("category").alias("unique_categories_per_shopper"),
         (F.sum("repeated_products") / F.sum("products")).alias("ratio_of_reordered_products"),

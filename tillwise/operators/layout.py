@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,16 @@ def by_shopper(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows), "shopper")
 
 
+def join_in_place(
+    rows: DataFrame, packed: DataFrame, key: Sequence[str] = ("shopper",)
+) -> DataFrame:
+    """Left-join a table of arrays or maps, with no shuffle if both sides are partitioned alike.
+
+    Spark underestimates the size of such rows, so it is kept from broadcasting them.
+    """
+    return rows.join(packed.hint("merge"), list(key), "left")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a part lacks is null in its rows.
 
@@ -45,12 +56,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a join side for broadcast if it has at most `max_rows`; else leave it to a shuffle."""
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+def fetch_if_small(table: DataFrame, max_rows: int | None = None) -> pa.Table | None:
+    """The whole table if it has at most `max_rows`, by default `BROADCAST_ROWS`; else None."""
+    limit = BROADCAST_ROWS if max_rows is None else max_rows
+    head = table.limit(limit + 1).toArrow()
+    return head if head.num_rows <= limit else None
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark a join side for broadcast if it proves small; else leave it to a shuffle."""
+    head = fetch_if_small(table, max_rows)
+    if head is None:
         return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema).coalesce(1))
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -80,6 +98,10 @@ def running_totals(
     if small_groups:
         return _window_totals(rows, by, order, amounts)
 
+    if not by:
+        grouped = running_totals(rows.withColumn("group", F.lit(0)), ["group"], order, amounts)
+        return grouped.drop("group")
+
     # Range bounds come from a sample, so they are fixed on disk before two readers rely on them.
     ranged = materialize(
         rows.repartitionByRange(task_count(rows), *by, *order).withColumn(

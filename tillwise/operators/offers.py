@@ -1,70 +1,74 @@
 """What the coupons that a shopper held say about a category and a week."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.columns import COUPON_COUNTS
 from tillwise.functions.values import discount_value, or_zero
 from tillwise.operators import events
-from tillwise.operators.catalogue import categories_of
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.dimension import Dimension
+from tillwise.operators.layout import by_shopper
 from tillwise.operators.split import Split
 
 
-def category_flags(coupons: DataFrame, catalogue: Dimension, split: Split) -> DataFrame:
+def category_flags(coupons: DataFrame, catalogue: Catalogue, split: Split) -> DataFrame:
     """The (week, shopper, category) of the training weeks in which a coupon was held."""
     held = catalogue.label(split.training(events.keyed(coupons)), "category", how="inner")
     flagged = held.select("week", "shopper", "category").distinct()
     return flagged.withColumn("coupon_in_same_category", F.lit("Yes"))
 
 
-def mean_offer_values(offers: DataFrame, catalogue: Dimension, split: Split) -> DataFrame:
-    """Number and mean money value of the training offers, per scope and offered category."""
-    priced = catalogue.label(split.scoped(split.training(offers)), "category", "original_price")
+def mean_offer_values(offers: DataFrame, catalogue: Catalogue, by: Sequence[str]) -> DataFrame:
+    """Number and mean money value of the offers, per group and offered category."""
+    priced = catalogue.label(offers, "category", "original_price")
     value = discount_value(F.col("discount"))
-    return priced.groupBy(*split.scope, "category").agg(
+    return priced.groupBy(*by, "category").agg(
         F.count(value).alias("valued_offers"), F.avg(value).alias("avg_categorical_discount")
     )
 
 
-def category_discounts(offers: DataFrame, catalogue: Dimension, split: Split) -> DataFrame:
-    """`mean_offer_values` with a row for every listed category, offered or not."""
-    values = mean_offer_values(offers, catalogue, split)
-    dense = categories_of(catalogue).complete(values, split.scope)
+def category_discounts(offers: DataFrame, catalogue: Catalogue, split: Split) -> DataFrame:
+    """The training offers' `mean_offer_values` per scope, for every listed category."""
+    values = mean_offer_values(split.scoped(split.training(offers)), catalogue, split.scope)
+    dense = catalogue.categories.complete(values, split.scope)
     return dense.withColumn("valued_offers", or_zero("valued_offers"))
 
 
-def count_by_category() -> dict[str, Column]:
-    """Aggregates: for each category, the number of rows that have a discount."""
+def weekly_coupons(shelved_offers: DataFrame) -> DataFrame:
+    """Per shopper and week: the `offered_categories`, and each one's offers with a discount."""
     counted = F.when(F.col("discount").isNotNull(), F.col("category"))
-    return {
-        name: F.count(F.when(counted == category, 1)) for category, name in enumerate(COUPON_COUNTS)
-    }
-
-
-def weekly_coupons(offers: DataFrame, catalogue: Dimension) -> DataFrame:
-    """Per shopper and week with an offer: the category counts and the `offered_categories`."""
-    counts = [count.alias(name) for name, count in count_by_category().items()]
+    counts = [
+        F.expr(f"count(if(counted = {category}, 1, NULL)) AS {name}")
+        for category, name in enumerate(COUPON_COUNTS)
+    ]
     return (
-        catalogue.label(offers, "category")
+        shelved_offers.withColumn("counted", counted)
         .groupBy("shopper", "week")
-        .agg(*counts, F.collect_set("category").alias("offered_categories"))
+        .agg(F.collect_set("category").alias("offered_categories"), *counts)
     )
 
 
-def category_counts(coupons: DataFrame, catalogue: Dimension, split: Split) -> DataFrame:
+def category_counts(coupons: DataFrame, catalogue: Catalogue, split: Split) -> DataFrame:
     """Coupons per category, for all shoppers and weeks that have offers up to the test week."""
     counted = split.through_test(events.keyed(coupons))
     weeks = Dimension.of(counted.select("week").distinct(), "week")
-    sparse = weekly_coupons(events.offers(counted), catalogue).drop("offered_categories")
-    return weeks.complete(sparse, ["shopper"]).select(
-        "week", "shopper", *[or_zero(name).alias(name) for name in COUPON_COUNTS]
-    )
+    sparse = weekly_coupons(catalogue.label(events.offers(counted), "category"))
+    dense = weeks.complete(sparse.drop("offered_categories"), ["shopper"])
+    return dense.select("week", "shopper", *COUPON_COUNTS).fillna(0)
+
+
+def coupons_by_week(offers: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Each shopper's `weekly_coupons` as one map, for `coupons_in`. The calendar bounds it."""
+    weekly = weekly_coupons(by_shopper(catalogue.label(offers, "category", how="inner")))
+    entries = F.collect_list(F.struct("week", F.struct("offered_categories", *COUPON_COUNTS)))
+    return weekly.groupBy("shopper").agg(F.map_from_entries(entries).alias("coupons_by_week"))
 
 
-def with_weekly_coupons(cells: DataFrame) -> DataFrame:
-    """Add the columns of `weekly_coupons` to cells that include all offers of their weeks."""
-    week = Window.partitionBy("shopper", "week")
-    offered = F.collect_set(F.when(F.col("offered"), F.col("category")))
-    counts = {name: count.over(week) for name, count in count_by_category().items()}
-    return cells.withColumns({**counts, "offered_categories": offered.over(week)})
+def coupons_in(week: Column) -> Column:
+    """One week of `coupons_by_week` as a struct, with zeros if it has no offers."""
+    zeros = ", ".join(f"0L AS {name}" for name in COUPON_COUNTS)
+    nothing = F.expr(f"struct(CAST(array() AS ARRAY<INT>) AS offered_categories, {zeros})")
+    return F.coalesce(F.try_element_at("coupons_by_week", week), nothing)

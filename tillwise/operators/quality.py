@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillwise.columns import KEY
 from tillwise.config import PREDICTION_WEEK
 from tillwise.functions.values import or_zero
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.events import has_key
 from tillwise.operators.layout import union_all
 
 
 def input_faults(
-    baskets: DataFrame, coupons: DataFrame, shoppers: DataFrame, catalogue: Dimension
+    baskets: DataFrame, coupons: DataFrame, shoppers: DataFrame, catalogue: Catalogue
 ) -> DataFrame:
     """One row per table and rule, with the number of rows that break it, zeros included."""
     checks = {
@@ -26,7 +26,7 @@ def input_faults(
 
 
 def table_faults(
-    raw: DataFrame, amount: str, is_bad: Column, shoppers: DataFrame, catalogue: Dimension
+    raw: DataFrame, amount: str, is_bad: Column, shoppers: DataFrame, catalogue: Catalogue
 ) -> DataFrame:
     """Apply all rules to one table in a single scan. A null breaks only the two null rules."""
     keys = raw.groupBy(*KEY).agg(

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import KEY
 from tillwise.config import SEED
-from tillwise.functions.periods import floor_div
-from tillwise.functions.values import or_empty, or_zero
-from tillwise.operators import events
-from tillwise.operators.dimension import Dimension
+from tillwise.functions.periods import whole_div
+from tillwise.functions.values import or_empty
 from tillwise.operators.grid import Grid
-from tillwise.operators.layout import attach, broadcast_if_small, by_shopper, running_totals
+from tillwise.operators.layout import attach, broadcast_if_small, join_in_place, running_totals
 from tillwise.operators.split import Split
+from tillwise.operators.timeline import Timelines
 from tillwise.sources.scratch import materialize
 
 # Chunks of up to this many shoppers are shared out inside one window partition.
@@ -77,7 +76,7 @@ def with_quota(strata: DataFrame, draw: Draw) -> DataFrame:
     claim = F.col("negatives").cast("decimal(18, 0)") * F.least("all_kept", "pool")
     pool = F.greatest("pool", F.lit(1))
     shares = totalled.withColumns(
-        {"share": floor_div(claim, pool), "remainder": (claim % pool).cast("long"), "one": F.lit(1)}
+        {"share": whole_div(claim, pool), "remainder": (claim % pool).cast("long"), "one": F.lit(1)}
     )
     order = [F.desc("remainder"), "shopper"]
     ranked = running_totals(shares, draw.by, order, ["one", "share"], draw.small_groups)
@@ -86,62 +85,50 @@ def with_quota(strata: DataFrame, draw: Draw) -> DataFrame:
     return ranked.select(*strata.columns, quota.alias("quota"))
 
 
-def grid_quotas(
-    activity: DataFrame, roster: DataFrame, catalogue: Dimension, draw: Draw
-) -> DataFrame:
-    """`kept`, `negatives` and `quota` of each roster row, whose cells are `weeks` by products."""
-    weekly = catalogue.label(activity, how="inner").groupBy("shopper", "week").count()
-    on_grid = F.when(F.array_contains("weeks", F.col("week")), F.col("count"))
-    kept = or_zero(F.sum(on_grid))
-    strata = (
-        roster.join(weekly, "shopper", "left")
-        .groupBy(*draw.stratum)
-        .agg(kept.alias("kept"), (F.max(_cell_count(catalogue)) - kept).alias("negatives"))
-    )
-    return with_quota(strata, draw)
+def timeline_quotas(timelines: Timelines, draw: Draw) -> DataFrame:
+    """`kept`, `negatives` and `quota` of each timeline's grid."""
+    kept = F.size("events").cast("long")
+    sizes = [kept.alias("kept"), (timelines.n_cells - kept).alias("negatives")]
+    return with_quota(timelines.rows.select(*draw.stratum, *sizes), draw)
 
 
-def sample_grid(
-    activity: DataFrame, roster: DataFrame, catalogue: Dimension, draw: Draw
-) -> DataFrame:
-    """The balanced sample of the roster's grids, drawn without ever building those grids.
+def with_negatives(timelines: Timelines, draw: Draw) -> Timelines:
+    """Add `negatives`: each shopper's quota of empty cells, drawn without building their grid.
 
-    A shopper's cells are numbered, and negatives are drawn as numbers, so the work follows the
-    size of the sample. The result has the facts, which are null for negatives, `week_no` and
-    the catalogue's columns. It is partitioned by shopper.
+    Random cell numbers are tried, and repeats and events rejected, so the work follows the size
+    of the sample. Where that falls short, as for a shopper who bought nearly everything, all
+    empty cells are shuffled instead.
     """
-    listed = by_shopper(catalogue.label(activity, "position", how="inner"))
-    week_index = F.array_position("weeks", F.col("week")) - 1
-    cell = (week_index * catalogue.size + F.col("position")).alias("cell")
-    kept = (
-        listed.join(roster, "shopper")
-        .where(week_index >= 0)
-        .groupBy(*draw.stratum)
-        .agg(F.collect_list(F.struct(cell, *events.FACTS)).alias("facts"))
+    n_cells, quota, salt = timelines.n_cells, F.col("quota").cast("int"), F.col("salt")
+    tries = F.transform(
+        F.sequence(F.lit(0), 2 * quota + 16), lambda n: F.pmod(F.xxhash64(salt, n), n_cells)
     )
-    quotas = grid_quotas(activity, roster, catalogue, draw).select(*draw.stratum, "quota")
-    strata = by_shopper(roster.join(quotas, draw.stratum)).join(kept, draw.stratum, "left")
-    drawn = _with_negatives(strata.withColumn("n_cells", _cell_count(catalogue)), draw)
-
-    # The negatives come last, where zipping pads the shorter list of facts with nulls.
-    cells = drawn.withColumn("cell", F.concat("taken", "negatives")).select(
-        *draw.stratum, "weeks", F.inline(F.arrays_zip("cell", or_empty("facts").alias("facts")))
+    empty = F.array_except(F.sequence(F.lit(0), n_cells - 1), "events.cell")
+    lots = F.transform(
+        empty, lambda cell: F.struct(F.xxhash64(cell, salt).alias("lot"), cell.alias("cell"))
     )
-    week_no = (floor_div(F.col("cell"), catalogue.size) + 1).cast("int")
-    return cells.select(
-        *draw.stratum,
-        week_no.alias("week_no"),
-        F.element_at("weeks", week_no).alias("week"),
-        (F.col("cell") % catalogue.size).alias("position"),
-        *[F.col("facts")[name].alias(name) for name in events.FACTS],
-    ).join(catalogue.lookup(), "position")
+    in_order = F.when(F.size("hits") >= quota, F.col("hits")).otherwise(F.sort_array(lots)["cell"])
+    quotas = timeline_quotas(timelines, draw).select(*timelines.key, "quota")
+    return timelines.with_rows(
+        join_in_place(timelines.rows, quotas, timelines.key)
+        .withColumn("salt", F.xxhash64(F.lit(draw.seed), *timelines.key))
+        .withColumn("hits", or_empty(F.when(quota > 0, F.array_except(tries, "events.cell"))))
+        .withColumn("negatives", F.slice(in_order, 1, quota))
+    )
+
+
+def sampled_cells(timelines: Timelines) -> DataFrame:
+    """The balanced sample: all events and the drawn cells of timelines `with_negatives`."""
+    return timelines.cells(F.col("events"), F.col("negatives"))
 
 
 def sample_weeks(activity: DataFrame, grid: Grid, seed: int = SEED) -> DataFrame:
-    """`sample_grid` with each week of the grid balanced alone, over all shoppers."""
+    """The sample of a grid in which each week is balanced alone, over all shoppers."""
+    draw = Draw(["fold"], seed=seed)
     roster = grid.shoppers.withColumn("fold", F.explode(grid.weeks))
     roster = roster.withColumn("weeks", F.array("fold"))
-    return sample_grid(activity, roster, grid.catalogue, Draw(["fold"], seed=seed)).drop("fold")
+    timelines = Timelines.of(activity, roster, grid.catalogue, draw.stratum)
+    return sampled_cells(with_negatives(timelines, draw))
 
 
 def sample_rows(rows: DataFrame, draw: Draw) -> DataFrame:
@@ -172,31 +159,3 @@ def thin_grid(activity: DataFrame, grid: Grid, seed: int = SEED) -> DataFrame:
         .where(is_kept() | (lot < round(rate * RATE_STEPS)))
         .withColumn("weight", F.when(is_kept(), 1.0).otherwise(1 / rate if rate else None))
     )
-
-
-def _cell_count(catalogue: Dimension) -> Column:
-    return F.size("weeks").cast("long") * catalogue.size
-
-
-def _with_negatives(strata: DataFrame, draw: Draw) -> DataFrame:
-    """Add `taken`, the kept cell numbers, and `negatives`, a uniform draw of `quota` others.
-
-    Random cell numbers are tried, and repeats and taken ones rejected. Where that falls short,
-    as for a shopper who bought nearly everything, all free cells are shuffled instead.
-    """
-    n_cells, quota, salt = F.col("n_cells"), F.col("quota").cast("int"), F.col("salt")
-    tries = F.transform(
-        F.sequence(F.lit(0), 2 * quota + 16), lambda n: F.pmod(F.xxhash64(salt, n), n_cells)
-    )
-    free = F.array_except(F.sequence(F.lit(0), n_cells - 1), "taken")
-    lots = F.transform(
-        free, lambda cell: F.struct(F.xxhash64(cell, salt).alias("lot"), cell.alias("cell"))
-    )
-    in_order = F.when(F.size("hits") >= quota, F.col("hits")).otherwise(F.sort_array(lots)["cell"])
-    return (
-        strata.where(n_cells > 0)
-        .withColumn("salt", F.xxhash64(F.lit(draw.seed), *draw.stratum))
-        .withColumn("taken", or_empty("facts.cell"))
-        .withColumn("hits", F.array_except(tries, "taken"))
-        .withColumn("negatives", F.slice(in_order, 1, quota))
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import PREDICTION_WEEK, SPANS
 from tillwise.operators import events
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue
 
 # HyperLogLog with 2**14 registers: a standard error of 0.8%, and next to exact for small counts.
 REGISTER_BITS = 14
@@ -19,7 +19,7 @@ HASH_BITS = 13
 PERCENTILE_ACCURACY = 2_000
 
 
-def estimated_variety(baskets: DataFrame, catalogue: Dimension) -> DataFrame:
+def estimated_variety(baskets: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each shopper's distinct products, categories and weeks, straight from the raw rows."""
 
     def distinct(column: str) -> Column:

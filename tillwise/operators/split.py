@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.periods import chunk_of
 from tillwise.functions.values import or_empty
 from tillwise.operators import events
-from tillwise.operators.dimension import Dimension
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.layout import attach
 
 
@@ -61,7 +61,7 @@ class Split:
 
 
 def split_events(
-    baskets: DataFrame, coupons: DataFrame, shoppers: DataFrame, catalogue: Dimension, split: Split
+    baskets: DataFrame, coupons: DataFrame, shoppers: DataFrame, catalogue: Catalogue, split: Split
 ) -> dict[str, TrainTest]:
     """The listed shoppers' training and test purchases ('baskets') and offers ('coupons')."""
     tables = {"baskets": events.purchases(baskets), "coupons": events.offers(coupons)}
@@ -87,7 +87,7 @@ def grid_weeks(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def training_roster(baskets: DataFrame, shoppers: DataFrame, split: Split) -> DataFrame:
-    """The listed shoppers, each with the training `weeks` of their scope."""
+    """The listed shoppers, each with the `split_week` and the training `weeks` of their scope."""
     calendar = grid_weeks(split.scoped(split.training(baskets)), split.scope)
     roster = attach(split.scoped(shoppers.select("shopper")), calendar, split.scope)
-    return roster.withColumn("weeks", or_empty("weeks"))
+    return roster.withColumns({"split_week": F.lit(split.week), "weeks": or_empty("weeks")})

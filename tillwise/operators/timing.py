@@ -4,125 +4,138 @@ Both features count grid weeks and see only purchases before the row's own week.
 earlier purchase, recency counts from the start of the calendar. A rolling count is 0 until its
 whole span fits into the calendar.
 
-They are needed for three shapes of table, and none of them sorts a dense grid: all cells
-(`dense_timing`), a sample of cells (`with_cell_timing`) and the test week (`closing_timing`).
+No window runs over the grid. The purchases become an array of running counts, from which any
+cell reads its values in constant time.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.columns import LEVELS, count_name, count_names, recency_name
 from tillwise.config import SPANS
-from tillwise.functions.values import or_empty, or_zero
+from tillwise.functions.values import or_empty
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.dimension import Dimension
 from tillwise.operators.grid import Grid
 from tillwise.operators.split import Split
+from tillwise.operators.timeline import Timelines
 
+# Where a cell or an event notes its number at each level.
+POSITIONS = {"product": "position", "category": "category_position"}
 
-def dense_timing(purchases: DataFrame, grid: Grid, members: Dimension) -> DataFrame:
-    """Timing and the week's `purchases`, for every grid week, shopper and product or category.
-
-    Each series is reduced to its running purchase count, from which every cell reads its
-    values in constant time.
-    """
-    bought_in = F.sort_array(F.collect_list("week_no")).alias("bought_in")
-    series = members.summarize(grid.numbered(purchases), grid.shoppers, bought_in)
-
-    # The weeks after edges[n], up to and including edges[n + 1], have n purchases before them.
-    edges, before = F.col("edges"), F.col("before")
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size(edges) - 2),
-        lambda n: F.array_repeat(n, edges[n + 1] - edges[n]),
-    )
-    last_edge = F.array(F.size(grid.weeks) + 1)
-    cells = (
-        series.withColumn("edges", F.concat(F.array(F.lit(0)), or_empty("bought_in"), last_edge))
-        .withColumn("before", F.flatten(runs))
-        .select("*", F.posexplode(grid.weeks).alias("index", "week"))
-    )
 
-    index, level = F.col("index"), members.key
-    counts = {
-        count_name(level, span): _if_full(index + 1, span, before[index] - before[index - span])
-        for span in SPANS
-    }
-    return cells.withColumns(counts).select(
+def dense_timing(purchases: DataFrame, grid: Grid, members: Dimension) -> DataFrame:
+    """Timing and the week's `purchases`, for every grid week, shopper and product or category."""
+    level, index = members.key, F.col("index")
+    slots = F.collect_list("index").alias("slots")
+    series = members.summarize(grid.numbered(purchases), grid.shoppers, slots)
+    series = _with_running_counts(series, level, or_empty("slots"), F.size(grid.weeks))
+    cells = series.select("*", F.posexplode(grid.weeks).alias("index", "week"))
+    in_week = _before(level, index + 1) - F.col(f"{level}_so_far")
+    return _read_timing(_with_lags(cells), level, start=F.lit(0)).select(
         "week",
         "shopper",
         level,
-        (before[index + 1] - before[index]).cast("long").alias("purchases"),
-        (index + 1 - edges[before[index]]).alias(recency_name(level)),
-        *counts,
+        in_week.cast("long").alias("purchases"),
+        recency_name(level),
+        *count_names(level),
     )
 
 
-def with_cell_timing(cells: DataFrame) -> DataFrame:
-    """Add timing and `<level>_purchases` to training cells that include every purchase.
+def index_purchases(timelines: Timelines) -> Timelines:
+    """Prepare timelines so that their cells can be given `with_timing`.
 
-    Range frames over `week_no` give the values that the dense grid would have, because the
-    absent cells would add nothing to them.
+    Each product, and each category, gets a series of slots: one for every week.
     """
-    week_no = F.col("week_no")
-    last_purchase = F.max(F.when(F.col("target") == 1, week_no))
-    purchases = F.sum("target")
+    rows = timelines.rows.withColumn("bought", F.filter("events", lambda event: event.target == 1))
+    for members in (timelines.catalogue, timelines.catalogue.categories):
+        n_slots = members.size * F.size("weeks")
+        rows = _with_running_counts(rows, members.key, _purchase_slots(members.key), n_slots)
+    return timelines.with_rows(rows)
+
+
+def with_timing(cells: DataFrame) -> DataFrame:
+    """Add timing, and `<level>_purchases` over all weeks, to the cells of training timelines."""
+    cells = _with_lags(cells)
     for level in LEVELS:
-        series = Window.partitionBy("shopper", level).orderBy("week_no")
-        earlier = series.rangeBetween(Window.unboundedPreceding, -1)
-        whole = series.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        features = {
-            f"{level}_purchases": purchases.over(whole),
-            recency_name(level): week_no - or_zero(last_purchase.over(earlier)),
-        }
-        for span in SPANS:
-            recent = or_zero(purchases.over(series.rangeBetween(-span, -1)))
-            features[count_name(level, span)] = _if_full(week_no, span, recent)
-        cells = cells.withColumns(features)
+        start = F.col(f"{level}_start")
+        total = _before(level, start + F.size("weeks")) - _before(level, start)
+        cells = _read_timing(cells, level, _series_start(F.col(POSITIONS[level])))
+        cells = cells.withColumn(f"{level}_purchases", total)
     return cells
 
 
-def closing_timing(
-    activity: DataFrame, roster: DataFrame, catalogue: Dimension, split: Split, *extra: Column
+def split_week_cells(
+    activity: DataFrame, roster: DataFrame, catalogue: Catalogue, split: Split
 ) -> DataFrame:
-    """Timing and `<level>_purchases` in the test week, for every roster shopper and product.
+    """Every roster shopper and product in the split week, with timing and `<level>_purchases`.
 
-    `roster` gives each shopper's training `weeks`; its columns and the `extra` aggregates of the
-    activity come along. Recency is null without training weeks. The counts are null unless the
-    week just before the test week is a grid week.
+    `roster` has each shopper's training `weeks` and the `split_week`. Recency is null without
+    training weeks. The counts are null unless the week just before the split week is one of them.
     """
-    pairs = catalogue.summarize(activity, roster, *_closing_totals(split), *extra)
     n_weeks = F.size("weeks")
-    last_no = or_zero(F.array_position("weeks", F.col("last_week")))
-    is_current = _weeks_back(1) == split.week - 1
-    of_product = {
-        "product_purchases": or_zero("product_purchases"),
-        recency_name("product"): F.when(n_weeks > 0, n_weeks + 1 - last_no).cast("int"),
-        **{name: F.when(is_current, or_zero(name)) for name in count_names("product")},
-    }
-    of_category = {
-        "category_purchases": F.sum("product_purchases"),
-        recency_name("category"): F.min(recency_name("product")),
-        **{count_name("category", span): F.sum(count_name("product", span)) for span in SPANS},
-    }
-    category = Window.partitionBy("shopper", "category")
-    return pairs.withColumns(of_product).withColumns(
-        {name: total.over(category) for name, total in of_category.items()}
+    # The split week follows the training weeks, so all its cells share their lags.
+    is_current = F.try_element_at("weeks", F.lit(-1)) == F.col("split_week") - 1
+    extended = _with_lags(roster, F.when(is_current, n_weeks)).withColumns(
+        {
+            "unseen": F.when(n_weeks > 0, 0 if split.reset_recency else 1),
+            "weeks": F.array_append("weeks", F.col("split_week")),
+        }
     )
+    cells = index_purchases(Timelines.of(activity, extended, catalogue)).last_week_cells()
+    for level in LEVELS:
+        cells = _read_timing(cells, level, _series_start(F.col(POSITIONS[level])), F.col("unseen"))
+        total = F.col(f"{level}_so_far") - _before(level, F.col(f"{level}_start"))
+        cells = cells.withColumn(f"{level}_purchases", total)
+    return cells
+
+
+def _with_running_counts(rows: DataFrame, level: str, slots: Column, n_slots: Column) -> DataFrame:
+    """Add `<level>_edges`, the purchases' ascending slots, and the counts that `_before` reads."""
+    edges = F.col(f"{level}_edges")
+    # The slots after edges[n], up to and including edges[n + 1], have n purchases before them.
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size(edges) - 2),
+        lambda n: F.array_repeat(n, edges[n + 1] - edges[n]),
+    )
+    bounded = F.concat(F.array(F.lit(-1)), F.sort_array(slots), F.array(n_slots))
+    return rows.withColumn(f"{level}_edges", bounded).withColumn(f"{level}_before", F.flatten(runs))
+
+
+def _before(level: str, slot: Column) -> Column:
+    """The number of purchases in all earlier slots."""
+    return F.get(f"{level}_before", slot)
+
 
+def _with_lags(rows: DataFrame, weeks_before: Column | None = None) -> DataFrame:
+    """Add how far back each span reaches: all the way if it fits, else not at all."""
+    available = F.col("index") if weeks_before is None else weeks_before
+    return rows.withColumns({f"lag_{n}": (available >= n).cast("int") * n for n in SPANS})
 
-def _closing_totals(split: Split) -> list[Column]:
-    week = F.when((F.col("target") == 1) & split.is_training(), F.col("week"))
-    resetting = week if split.reset_recency else F.when(week < _weeks_back(1), week)
-    return [
-        F.count(week).alias("product_purchases"),
-        F.max(resetting).alias("last_week"),
-        *[F.count_if(week >= _weeks_back(n)).alias(count_name("product", n)) for n in SPANS],
-    ]
+
+def _read_timing(
+    cells: DataFrame, level: str, start: Column, unseen: Column | None = None
+) -> DataFrame:
+    """Read cells' timing from the series at `start`. Recency ignores the last `unseen` weeks."""
+    first, slot, so_far = (F.col(f"{level}_{name}") for name in ("start", "slot", "so_far"))
+    seen = so_far if unseen is None else _before(level, slot - unseen)
+    latest = F.get(f"{level}_edges", seen)
+    features = {recency_name(level): slot - F.when(latest < first, first - 1).otherwise(latest)}
+    for span in SPANS:
+        recent = so_far - _before(level, slot - F.col(f"lag_{span}"))
+        features[count_name(level, span)] = recent.cast("long")
+    return (
+        cells.withColumn(f"{level}_start", start)
+        .withColumn(f"{level}_slot", first + F.col("index"))
+        .withColumn(f"{level}_so_far", _before(level, slot))
+        .withColumns(features)
+    )
 
 
-def _weeks_back(n: int) -> Column:
-    """The nth training week from the end; null if there are fewer."""
-    return F.try_element_at("weeks", F.lit(-n))
+def _purchase_slots(level: str) -> Column:
+    position = POSITIONS[level]
+    return F.transform("bought", lambda event: _series_start(event[position]) + event["index"])
 
 
-def _if_full(week_no: Column, span: int, count: Column) -> Column:
-    return F.when(week_no > span, count).otherwise(0).cast("long")
+def _series_start(position: Column) -> Column:
+    return position.cast("int") * F.size("weeks")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.learning.clustering import cluster
 from tillwise.learning.embedding import learn_vectors
-from tillwise.operators.features import Panel
+from tillwise.operators.panel import Panel
 from tillwise.sources.inputs import Inputs
 from tillwise.sources.stored import Workspace
 

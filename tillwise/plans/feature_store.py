@@ -44,8 +44,8 @@ def build_feature_tables(
     families = [
         history.product_history(bought, split),
         history.category_history(bought, catalogue, split),
-        history.spending(bought, grid_weeks(bought).scalar(), split),
-        history.variety(bought, catalogue, split),
+        history.spending(bought, grid_weeks(bought).scalar()),
+        history.variety(bought, catalogue),
     ]
     tables = {}
     for family in in_parallel(baskets.sparkSession, materialize, families):

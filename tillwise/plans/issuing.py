@@ -41,7 +41,7 @@ class CouponRun:
 
     @cached_property
     def builder(self) -> FeatureBuilder:
-        return FeatureBuilder(self.assortment.panel(), self.split)
+        return FeatureBuilder.at(self.assortment.panel(), self.split)
 
     def training_set(self) -> DataFrame:
         """`final_training_set`: the balanced sample of all history weeks."""

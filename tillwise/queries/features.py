@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.columns import KEY, RECENCY, ROLLING_COUNTS, count_names, recency_name
 from tillwise.config import CHUNK_SIZE, FIRST_SPLIT_WEEK
 from tillwise.operators import events, hindsight, history, offers, timing
-from tillwise.operators.catalogue import (
-    categories_of,
-    listed_products,
-    original_prices,
-    priced_products,
-)
+from tillwise.operators.catalogue import listed_products, original_prices, priced_products
 from tillwise.operators.grid import Grid
 from tillwise.operators.layout import union_all
 from tillwise.operators.split import Split, grid_weeks, split_events, training_roster
@@ -69,14 +64,14 @@ def shopper_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def shopper_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's mean price and mean weekly basket size in the training weeks."""
     baskets = SPLIT.training(Inputs(spark, data_dir).baskets)
-    return history.spending(events.purchases(baskets), grid_weeks(baskets).scalar(), SPLIT)
+    return history.spending(events.purchases(baskets), grid_weeks(baskets).scalar())
 
 
 def shopper_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's distinct products and categories, and the shares bought more than once."""
     inputs = Inputs(spark, data_dir)
-    purchases = events.purchases(inputs.baskets)
-    return history.variety(purchases, listed_products(inputs.products), SPLIT)
+    purchases = events.purchases(SPLIT.training(inputs.baskets))
+    return history.variety(purchases, listed_products(inputs.products))
 
 
 def coupon_in_same_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +130,7 @@ def rolling_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weeks_since_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product and category recency, carried from the last training week into the test week."""
-    pairs = _test_timing(Inputs(spark, data_dir)).where(F.size("weeks") > 0)
+    pairs = _test_timing(Inputs(spark, data_dir)).dropna(subset=RECENCY)
     return pairs.select("shopper", "product", "category", *RECENCY)
 
 
@@ -160,7 +155,7 @@ def _category_discounts(inputs: Inputs, split: Split) -> DataFrame:
 def _training_timing(inputs: Inputs, level: str) -> DataFrame:
     baskets = SPLIT.training(inputs.baskets)
     grid = Grid.of(baskets, inputs.shoppers, listed_products(inputs.products))
-    members = grid.catalogue if level == "product" else categories_of(grid.catalogue)
+    members = grid.catalogue if level == "product" else grid.catalogue.categories
     purchases = grid.catalogue.label(events.purchases(baskets), "category")
     return timing.dense_timing(purchases, grid, members)
 
@@ -168,4 +163,4 @@ def _training_timing(inputs: Inputs, level: str) -> DataFrame:
 def _test_timing(inputs: Inputs) -> DataFrame:
     purchases = events.purchases(SPLIT.training(inputs.baskets))
     roster = training_roster(inputs.baskets, inputs.shoppers, SPLIT)
-    return timing.closing_timing(purchases, roster, listed_products(inputs.products), SPLIT)
+    return timing.split_week_cells(purchases, roster, listed_products(inputs.products), SPLIT)

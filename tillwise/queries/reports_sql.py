@@ -3,7 +3,8 @@
 from tillwise.queries.common_sql import WITH_EVENTS
 
 _WITH = f"""{WITH_EVENTS},
-calendar AS (SELECT week, row_number() OVER (ORDER BY week) AS week_no FROM purchases GROUP BY week),
+calendar AS (
+    SELECT week, row_number() OVER (ORDER BY week) AS week_no FROM purchases GROUP BY week),
 cells AS (
     SELECT week_no, shopper, product, category, coalesce(target, 0) AS target,
         coalesce(coupon, 'No') AS coupon, coalesce(discount, 0) AS discount

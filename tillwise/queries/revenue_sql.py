@@ -37,7 +37,8 @@ def _holding(coupons: str) -> str:
     """All pairs, with the discount `held` and whether their category is `covered`."""
     return f"""(
     SELECT *, count(held) OVER (PARTITION BY shopper, category) > 0 AS covered
-    FROM pairs LEFT JOIN (SELECT shopper, product, max(discount) AS held FROM {coupons} GROUP BY ALL)
+    FROM pairs
+    LEFT JOIN (SELECT shopper, product, max(discount) AS held FROM {coupons} GROUP BY ALL)
         USING (shopper, product))"""
 
 
@@ -135,8 +136,7 @@ LEFT JOIN products USING (product)"""
 REVENUE_BACKTEST = f"""{WITH_SCORED_PRODUCTS},
 visits AS (SELECT week::INT AS week, shopper FROM range(86, 90) AS weeks(week) CROSS JOIN shoppers),
 cells AS (
-    SELECT *, count(discount) FILTER (coupon = 'Yes') OVER (PARTITION BY week, shopper, category) > 0
-            AS covered,
+    SELECT *, bool_or(coupon = 'Yes') OVER (PARTITION BY week, shopper, category) AS covered,
         if(coupon = 'Yes', discount, NULL) AS held,
         (SELECT count(*) FROM purchases AS earlier
             WHERE (earlier.shopper, earlier.product) = (visits.shopper, scored_products.product)

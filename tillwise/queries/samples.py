@@ -10,6 +10,7 @@ from tillwise.operators.catalogue import listed_products
 from tillwise.operators.grid import Grid
 from tillwise.operators.sampling import Draw
 from tillwise.operators.split import Split, training_roster
+from tillwise.operators.timeline import Timelines
 from tillwise.sources.inputs import Inputs
 
 LABELLED = [*KEY, "target", "coupon"]
@@ -17,20 +18,16 @@ LABELLED = [*KEY, "target", "coupon"]
 
 def negative_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many negatives each shopper contributes to the training set of their chunk."""
-    inputs, split = Inputs(spark, data_dir), Split(FIRST_SPLIT_WEEK, CHUNK_SIZE)
-    activity = split.training(events.activity(inputs.baskets, inputs.coupons))
-    roster = training_roster(inputs.baskets, inputs.shoppers, split)
-    catalogue = listed_products(inputs.products)
-    quotas = sampling.grid_quotas(activity, roster, catalogue, Draw.within(split))
+    split = Split(FIRST_SPLIT_WEEK, CHUNK_SIZE)
+    timelines = _training_timelines(Inputs(spark, data_dir), split)
+    quotas = sampling.timeline_quotas(timelines, Draw.within(split))
     return quotas.select("shopper", "chunk", "kept", "negatives", "quota")
 
 
 def downsample_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bought or couponed training cells, and as many negatives, stratified by shopper."""
-    inputs, split = Inputs(spark, data_dir), Split(FIRST_SPLIT_WEEK)
-    activity = split.training(events.activity(inputs.baskets, inputs.coupons))
-    roster = training_roster(inputs.baskets, inputs.shoppers, split)
-    cells = sampling.sample_grid(activity, roster, listed_products(inputs.products), Draw())
+    timelines = _training_timelines(Inputs(spark, data_dir), Split(FIRST_SPLIT_WEEK))
+    cells = sampling.sampled_cells(sampling.with_negatives(timelines, Draw()))
     return events.with_labels(cells).select(*LABELLED)
 
 
@@ -49,3 +46,9 @@ def approx_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets, coupons = split.training(inputs.baskets), split.training(inputs.coupons)
     grid = Grid.of(baskets, inputs.shoppers, listed_products(inputs.products))
     return sampling.thin_grid(events.activity(baskets, coupons), grid).select(*LABELLED, "weight")
+
+
+def _training_timelines(inputs: Inputs, split: Split) -> Timelines:
+    activity = split.training(events.activity(inputs.baskets, inputs.coupons))
+    roster = training_roster(inputs.baskets, inputs.shoppers, split)
+    return Timelines.of(activity, roster, listed_products(inputs.products))

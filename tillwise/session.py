@@ -19,6 +19,8 @@ def start_session(
         SparkSession.builder.appName("tillwise")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Noting a call site for every column costs more than building the wide feature plans does.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

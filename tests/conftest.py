@@ -1,5 +1,8 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import Any
 
 import pytest
 
@@ -56,3 +59,27 @@ def awkward_folds(spark, awkward, tmp_path_factory) -> FoldSet:
     folds = FoldSet(Assortment.shelved(awkward), output)
     folds.build()
     return folds
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes) -> Callable[[Callable[..., Any]], Any]:
+    """Call a function with the parameters of this test, and of all its selected siblings at once.
+
+    Spark jobs on tiny tables mostly wait, so this takes a fraction of the time. Each test still
+    gets its own result or failure.
+    """
+
+    def run(check: Callable[..., Any]) -> Any:
+        if request.node.nodeid not in outcomes:
+            siblings = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(8) as pool:
+                for item in siblings:
+                    outcomes[item.nodeid] = pool.submit(check, **item.callspec.params)
+        return outcomes[request.node.nodeid].result()
+
+    return run

@@ -25,7 +25,7 @@ from tillwise.plans.assortment import Assortment
 from tillwise.queries import revenue, revenue_sql
 
 
-def brute_force_search(revenue_of, products, converge):
+def brute_force_search(revenue_of, products):
     """The final coupons, their revenue and the number of sweeps."""
     coupons, sweeps = list(zip(products, START_DISCOUNTS)), 0
     while True:
@@ -37,7 +37,7 @@ def brute_force_search(revenue_of, products, converge):
             }
             leaders = [c for c, amount in earned.items() if amount >= max(earned.values()) - 1e-6]
             coupons[slot] = current if current in leaders else leaders[0]
-        if coupons == previous or not converge:
+        if coupons == previous:
             return coupons, revenue_of(coupons), sweeps
 
 
@@ -66,7 +66,7 @@ def test_the_converged_search_matches_brute_force(spark, awkward_dir):
     for shopper in {row["shopper"] for row in pairs}:
         rows = [row for row in pairs if row["shopper"] == shopper]
         products = [row["product"] for row in rows]
-        coupons, earned, sweeps = brute_force_search(partial(logistic_revenue, rows), products, True)
+        coupons, earned, sweeps = brute_force_search(partial(logistic_revenue, rows), products)
         slots = [row for row in plan if row.shopper == shopper]
         assert [(row.product, row.discount) for row in slots] == coupons
         assert [row.expected_revenue for row in slots] == pytest.approx([earned] * 5)
@@ -168,4 +168,5 @@ def test_the_saved_model_reproduces_the_revenues_of_its_plan(awkward, workspace)
         ("start_revenue", start_coupons(awkward.shoppers, priced)),
         ("expected_revenue", plan),
     ]:
-        assert_same_rows(plan.selectExpr("shopper", f"{column} AS revenue").distinct(), earned(held))
+        claimed = plan.selectExpr("shopper", f"{column} AS revenue").distinct()
+        assert_same_rows(claimed, earned(held))

@@ -23,7 +23,7 @@ def test_nearest_products_match_brute_force(spark, block_products):
     vectors = np.random.default_rng(0).normal(size=(40, 6))
     vectors[7] = 0
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    found = affinity.nearest_products(table, 5, block_products).orderBy("product", "place").collect()
+    found = sorted(affinity.nearest_products(table, 5, block_products).collect())
 
     def cosine(a, b):
         return a @ b / (np.linalg.norm(a) * np.linalg.norm(b) or 1)
@@ -73,7 +73,7 @@ def test_learned_neighbours_and_categories_are_bought_together(spark, medium_dir
     lifts = [lift.get(tuple(sorted((row.product, row.neighbour))), 0) for row in nearest]
     assert np.mean(lifts) > 2 * usual
 
-    category = {row.product: row.category for row in products.category_table(spark, medium_dir).collect()}
+    category = dict(products.category_table(spark, medium_dir).drop("squared_distance").collect())
     assert set(category.values()) == set(range(25))
     assert np.mean([lift[a, b] for a, b in lift if category[a] == category[b]]) > 2 * usual
 

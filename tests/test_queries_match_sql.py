@@ -1,5 +1,6 @@
 """Every query whose result is fixed returns what its plain SQL returns."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -26,15 +27,15 @@ def assert_matches_sql(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(spark, name, awkward_dir)
+def test_awkward_tables(spark, awkward_dir, side_by_side, name):
+    side_by_side(partial(assert_matches_sql, spark, data_dir=awkward_dir))
 
 
 @pytest.mark.parametrize(
     "name", ["merge_features", "featured_test", "coupon_plan_cost", "score_calibration"]
 )
-def test_supplied_tables(spark, small_dir, name):
-    assert_matches_sql(spark, name, small_dir)
+def test_supplied_tables(spark, small_dir, side_by_side, name):
+    side_by_side(partial(assert_matches_sql, spark, data_dir=small_dir))
 
 
 @pytest.mark.parametrize(
@@ -51,14 +52,18 @@ def test_supplied_tables(spark, small_dir, name):
         ("stream_basket_lists", "baskets"),
     ],
 )
-def test_one_empty_table(spark, tmp_path, name, empty):
-    assert_matches_sql(spark, name, write_tables(tmp_path, **{**awkward_tables(), empty: []}))
+def test_one_empty_table(spark, tmp_path, side_by_side, name, empty):
+    def check(name, empty):
+        folder = write_tables(tmp_path / name, **{**awkward_tables(), empty: []})
+        assert_matches_sql(spark, name, folder)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
     "name", ["full_table", "featured_test", "greedy_coupons", "point_in_time_features"]
 )
-def test_tables_too_large_to_broadcast(spark, awkward_dir, monkeypatch, name):
+def test_tables_too_large_to_broadcast(spark, awkward_dir, monkeypatch, side_by_side, name):
     monkeypatch.setattr(layout, "BROADCAST_ROWS", 2)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(spark, name, awkward_dir)
+        side_by_side(partial(assert_matches_sql, spark, data_dir=awkward_dir))

@@ -62,8 +62,11 @@ def test_quotas_are_exact_where_products_of_counts_exceed_64_bits(spark):
     ],
     ids=["labels", "validation", "features", "final features"],
 )
-def test_samples_are_balanced_subsets_of_the_dense_grid(spark, awkward_dir, query, cells_sql, by):
-    sample, cells = query(spark, awkward_dir).toArrow(), run_sql(awkward_dir, cells_sql)
+def test_samples_are_balanced_subsets_of_the_dense_grid(
+    spark, awkward_dir, side_by_side, query, cells_sql, by
+):
+    sample = side_by_side(lambda query, **_: query(spark, awkward_dir).toArrow())
+    cells = run_sql(awkward_dir, cells_sql)
     assert_drawn_from(sample, cells, KEY)
     assert_balanced(sample, cells, by)
 
@@ -102,7 +105,7 @@ def test_thinning_keeps_negatives_at_one_rate(spark, small_dir):
     assert sample["weight"][~is_negative(sample)].tolist() == [1] * n_kept
     np.testing.assert_allclose(drawn["weight"], 1 / rate)
     for column in KEY:
-        expected = pool[column].value_counts() * rate
+        expected = pool[column].value_counts().sort_index() * rate
         error = drawn[column].value_counts().sub(expected, fill_value=0).abs()
         assert (error <= 5 * np.sqrt(expected) + 5).all()
 

@@ -1,5 +1,7 @@
 """A stream-fed table ends up the same, however its rows are batched and whenever it is stopped."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -35,26 +37,30 @@ def deliver(folder, feeds, late: bool) -> None:
 
 @pytest.mark.parametrize("kind", TABLES, ids=lambda kind: kind.name)
 def test_late_rows_and_a_replayed_batch_count_once(
-    spark, awkward, workspace, tmp_path, monkeypatch, kind
+    spark, awkward, workspace, tmp_path, monkeypatch, side_by_side, kind
 ):
-    folder = tmp_path / "landing"
-    landing = Inputs(spark, str(folder))
-    deliver(folder, kind.feeds, late=False)
-    assert not catch_up(kind(awkward, workspace), landing).isEmpty()
-
-    commit = StoredOutput._commit
+    commit, doomed = StoredOutput._commit, set()
 
-    def commit_and_die(output, **record):
+    def commit_and_maybe_die(output, **record):
         commit(output, **record)
-        raise OSError("made-up failure before the stream could note its progress")
+        if Path(output.path).parent.name in doomed:
+            raise OSError("made-up failure before the stream could note its progress")
+
+    def follow_through_a_failure(kind):
+        folder = tmp_path / kind.name
+        landing = Inputs(spark, str(folder))
+        deliver(folder, kind.feeds, late=False)
+        assert not catch_up(kind(awkward, workspace), landing).isEmpty()
 
-    deliver(folder, kind.feeds, late=True)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredOutput, "_commit", commit_and_die)
-        catch_up(kind(awkward, workspace), landing)
+        deliver(folder, kind.feeds, late=True)
+        doomed.add(kind.name)
+        with pytest.raises(StreamingQueryException):
+            catch_up(kind(awkward, workspace), landing)
+        doomed.remove(kind.name)
+        return catch_up(kind(awkward, workspace), landing)
 
-    result = catch_up(kind(awkward, workspace), landing)
-    assert_same_rows(result, run_sql(awkward.folder, TABLES[kind]))
+    monkeypatch.setattr(StoredOutput, "_commit", commit_and_maybe_die)
+    assert_same_rows(side_by_side(follow_through_a_failure), run_sql(awkward.folder, TABLES[kind]))
 
 
 def test_keyless_rows_are_quarantined_once(spark, awkward, workspace):

@@ -43,7 +43,10 @@ def cluster(rows: DataFrame, key: str, k: int = N_CATEGORIES, seed: int = SEED)
         return points.select(key, F.lit(0).alias("category"), F.lit(0.0).alias("squared_distance"))
 
     tasks = max(ceil(n_points / TASK_VECTORS), MIN_TASKS)
-    k_means = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, predictionCol="category")
+    # MLlib's other solver, 'block', fails if there are fewer than k distinct vectors.
+    k_means = KMeans(
+        k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, solver="row", predictionCol="category"
+    )
     with cached(points.repartition(tasks, key).sortWithinPartitions(key)) as in_order:
         model = k_means.fit(in_order)
     assigned = model.transform(points)

@@ -21,7 +21,7 @@ class TreeSettings:
     """
 
     learning_rate: float = 0.2
-    max_depth: int = 4
+    max_depth: int = 3
     min_leaf_rows: int = 20
     row_fraction: float = 1.0
     feature_fraction: float = 1.0

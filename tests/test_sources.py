@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,9 +41,10 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=Mock())
     named = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:/shared"})
     assert checkpoint_root(named) == "hdfs:/shared"
+    context.setCheckpointDir.assert_called_once_with("hdfs:/shared")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
 

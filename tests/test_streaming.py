@@ -1,5 +1,6 @@
 """A stream-fed table ends up the same, however its rows are batched and whenever it is stopped."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -28,11 +29,15 @@ LATE_WEEKS = {-1, 0, 7, 40, 87, None}
 
 
 def deliver(folder, feeds, late: bool) -> None:
-    """Land every other row of the late weeks, or else all the remaining rows."""
+    """Land every other row of the late weeks in a months-old file, or else all the rest."""
     for table in feeds:
         numbered = enumerate(awkward_tables()[table])
         rows = [row for n, row in numbered if late == (n % 2 == 0 and row[0] in LATE_WEEKS)]
-        write_file(folder / f"{table}.parquet" / f"late-{late}.parquet", table, rows)
+        path = folder / f"{table}.parquet" / f"late-{late}.parquet"
+        write_file(path, table, rows)
+        if late:
+            written = path.stat().st_mtime - 90 * 24 * 3600
+            os.utime(path, (written, written))
 
 
 @pytest.mark.parametrize("kind", TABLES, ids=lambda kind: kind.name)

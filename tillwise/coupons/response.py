@@ -66,11 +66,11 @@ class ResponseModel:
         highest one held on the product, or null.
         """
         discount = F.col("discount")
-        past = self.purchases.where(F.col("week") < self.week).withColumn("discount", _no_coupon())
+        past = self._past().withColumn("discount", _no_coupon())
         pairs = self.catalogue.summarize(
             past if held is None else union_all([past, held]),
             self.shoppers,
-            (F.count("target") / self.week).alias("history"),
+            self._history(),
             F.max(discount).alias("discount"),
         )
         in_category = F.count(discount).over(Window.partitionBy("shopper", "category")) > 0
@@ -148,19 +148,29 @@ class ResponseModel:
 
     def cost(self, plan: DataFrame) -> DataFrame:
         """Expected redemptions, revenue and cost of a plan's coupons, per product and discount."""
-        chance, discount = F.col("probability"), F.col("discount")
+        pair, discount, covered = ["shopper", "product"], F.col("discount"), F.lit(True)
+        held = plan.groupBy(*pair).agg(F.max(discount).alias("discount"))
+        histories = self._past().groupBy(*pair).agg(self._history())
+        # A coupon covers its own category, so the shopper's other coupons cannot change its chance.
+        chance = probability(discount, covered)
         return (
-            self.score(plan.select("shopper", "product", "discount"))
-            .where(discount.isNotNull())
+            held.join(histories, pair, "left")
+            .join(self.catalogue.lookup(), "product")
             .groupBy("product", "discount")
             .agg(
                 F.count("*").alias("n_shoppers"),
                 F.sum(chance).alias("expected_redemptions"),
-                F.sum(F.col("price") * chance).alias("expected_revenue"),
+                F.sum(revenue(discount, covered)).alias("expected_revenue"),
                 F.sum(discount_value(discount) * chance).alias("expected_discount_cost"),
             )
         )
 
+    def _past(self) -> DataFrame:
+        return self.purchases.where(F.col("week") < self.week)
+
+    def _history(self) -> Column:
+        return (F.count("target") / self.week).alias("history")
+
 
 def backtest(
     activity: DataFrame, shoppers: DataFrame, catalogue: Catalogue, weeks: Sequence[int]

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import FLAGS, IDS, NOT_FEATURES
+from tillwise.columns import FLAGS, IDS, KEY, NOT_FEATURES
 from tillwise.learning.embedding import VECTOR_SIZE
 from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.layout import broadcast_if_small, union_all, with_position
@@ -106,10 +106,15 @@ class FeatureCoding:
         vectors = spark.read.parquet(files.join(folder, "vectors")) if has_vectors else None
         return cls._of(outline["features"], outline["n_rows"], outline["rate"], rates, vectors)
 
-    def with_lookups(self, rows: DataFrame) -> DataFrame:
-        """Join the rates and vectors that `numbers` refers to."""
+    def with_lookups(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Join the rates and vectors that `numbers` refers to.
+
+        With `tasks`, the rows are spread evenly over that many partitions, in a repeatable order.
+        """
         for name, table in self.rates.items():
             rows = rows.join(table, name, "left")
+        if tasks:
+            rows = rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
         return rows if self.vectors is None else rows.join(self.vectors, "product", "left")
 
     def numbers(self) -> dict[str, Column]:
@@ -121,10 +126,10 @@ class FeatureCoding:
         missing = F.lit(MISSING)
         return {name: F.coalesce(values.get(name, name), missing) for name in self.features}
 
-    def assemble(self, rows: DataFrame, *keep: str) -> DataFrame:
+    def assemble(self, rows: DataFrame, *keep: str, tasks: int | None = None) -> DataFrame:
         """The `keep` columns and `features`, the vector that MLlib takes."""
         features = array_to_vector(F.array(*self.numbers().values()))
-        return self.with_lookups(rows).select(*keep, features.alias("features"))
+        return self.with_lookups(rows, tasks).select(*keep, features.alias("features"))
 
     @classmethod
     def _of(

@@ -23,6 +23,9 @@ ship(__name__)
 # Mean number of products along one side of a tile.
 BLOCK_PRODUCTS = 1_024
 
+# Enough tiles to share out the neighbour search of a small catalogue, too.
+MIN_BLOCKS = 4
+
 # Baskets per multiplication. With the tile size, this bounds a task's memory.
 BASKETS_PER_STEP = 8_192
 
@@ -60,7 +63,7 @@ def nearest_products(
 
     The search is exact: every tile nominates its best `n`, and the best of those win.
     """
-    n_blocks = max(ceil(vectors.count() / block_products), 1)
+    n_blocks = max(ceil(vectors.count() / block_products), MIN_BLOCKS)
     blocked = vectors.select("product", "vector", _block(n_blocks))
     partners = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     tile = [F.least("block", "partner"), F.greatest("block", "partner")]

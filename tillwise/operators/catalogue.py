@@ -13,13 +13,15 @@ class Catalogue(Dimension):
 
     @cached_property
     def categories(self) -> Dimension:
+        if self.is_small:
+            distinct = self.local.group_by("category").aggregate([])
+            return Dimension.of_local(self.rows.sparkSession, distinct, "category")
         return Dimension.of(self.rows.select("category").distinct(), "category")
 
-    @cached_property
-    def placed(self) -> Dimension:
-        """The same products, each with its `category_position`."""
-        positions = self.categories.lookup().withColumnRenamed("position", "category_position")
-        return Dimension.of(self.rows.drop("position").join(positions, "category"), "product")
+    def place(self, rows: DataFrame, on: str) -> DataFrame:
+        """Add all product columns and `category_position`, by `product` or by `position`."""
+        categories = self.categories.lookup().withColumnRenamed("position", "category_position")
+        return rows.join(self.lookup(), on).join(categories, "category")
 
 
 def original_prices(baskets: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.values import counting, or_empty
@@ -24,19 +24,27 @@ class Dimension:
     key: str
     rows: DataFrame
     size: int
-    is_small: bool
+    # The same rows in memory, if they proved few enough to broadcast.
+    local: pa.Table | None
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> Self:
         """Number a table with unique keys. It is broadcast if it proves small, else shuffled."""
-        head = fetch_if_small(table)
-        if head is None:
-            numbered = materialize(with_position(table, key))
-            return cls(key, numbered, numbered.count(), is_small=False)
-        positions = pa.array(range(head.num_rows), pa.int64())
-        numbered = head.sort_by(key).append_column("position", positions)
-        rows = table.sparkSession.createDataFrame(numbered).coalesce(1)
-        return cls(key, rows, head.num_rows, is_small=True)
+        local = fetch_if_small(table)
+        if local is not None:
+            return cls.of_local(table.sparkSession, local, key)
+        numbered = materialize(with_position(table, key))
+        return cls(key, numbered, numbered.count(), None)
+
+    @classmethod
+    def of_local(cls, spark: SparkSession, table: pa.Table, key: str) -> Self:
+        positions = pa.array(range(table.num_rows), pa.int64())
+        numbered = table.sort_by(key).append_column("position", positions)
+        return cls(key, spark.createDataFrame(numbered), table.num_rows, numbered)
+
+    @property
+    def is_small(self) -> bool:
+        return self.local is not None
 
     def lookup(self, *columns: str) -> DataFrame:
         """The given columns, or all, as the side of a join."""

@@ -101,43 +101,29 @@ def repurchase(activity: DataFrame, grid: Grid) -> DataFrame:
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     index, bought = F.col("index"), F.col("target") == 1
     latest = F.max(F.when(bought, index))
-    kinds = (
-        grid.restrict(activity)
-        .withColumn("since", index - latest.over(earlier))
-        .withColumn("is_last", index == latest.over(whole))
-        .withColumn("weeks_left", F.when(F.col("is_last"), F.size(grid.weeks) - 1 - index))
-        .groupBy("category", "target", "offered", "since", "weeks_left")
-        .count()
-    )
-
-    def entry(weeks_since: Column, offered: Column, cells: Column, purchases: Column) -> Column:
-        return F.struct(
-            weeks_since.alias("weeks_since"),
-            yes_no(offered).alias("coupon"),
-            (cells * F.col("count")).alias("cells"),
-            (purchases * F.col("count")).alias("purchases"),
-        )
-
-    def wait(length: Column) -> Column:
-        recencies = F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array())
-        return F.transform(recencies, lambda n: entry(n, F.lit(False), F.lit(1), F.lit(0)))
+    gaps = {
+        "since": index - latest.over(earlier),
+        "weeks_left": F.when(index == latest.over(whole), F.size(grid.weeks) - 1 - index),
+    }
 
     # A wait counts all its cells as uneventful. Each event then takes its own cell out again.
-    since = F.col("since")
-    entries = F.concat(
-        wait(F.when(bought, since)),
-        wait(F.col("weeks_left")),
-        F.array(
-            entry(since, F.lit(False), F.lit(-1), F.lit(0)),
-            entry(since, F.col("offered"), F.lit(1), F.col("target")),
-        ),
-    )
+    stretches = F.expr("""stack(4,
+        1,     if(target = 1, since, NULL), false,    1, 0,
+        1,     weeks_left,                  false,    1, 0,
+        since, since,                       false,   -1, 0,
+        since, since,                       offered,  1, target
+    )""").alias("first", "last", "has_coupon", "cells", "purchases")
+    sums = [F.sum("cells").alias("cells"), F.sum("purchases").alias("purchases")]
     return _with_rate(
-        kinds.withColumn("entries", entries)
-        .select("category", F.inline("entries"))
-        .where(F.col("weeks_since").isNotNull())
-        .groupBy("category", "weeks_since", "coupon")
-        .agg(F.sum("cells").alias("cells"), F.sum("purchases").alias("purchases"))
+        grid.restrict(activity)
+        .withColumns(gaps)
+        .select("category", stretches)
+        .where(F.col("last") >= 1)
+        .groupBy("category", "first", "last", "has_coupon")
+        .agg(*sums)
+        .withColumn("weeks_since", F.explode(F.sequence("first", "last")))
+        .groupBy("category", "weeks_since", yes_no(F.col("has_coupon")).alias("coupon"))
+        .agg(*sums)
     )
 
 

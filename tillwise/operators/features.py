@@ -17,9 +17,8 @@ from tillwise.operators import events, history, offers, timing
 from tillwise.operators.grid import facts_by_week, with_facts
 from tillwise.operators.layout import by_shopper, join_in_place, union_all
 from tillwise.operators.panel import Panel
-from tillwise.operators.sampling import Draw, sampled_cells, with_negatives
+from tillwise.operators.sampling import Draw, draw_negatives, sampled_cells
 from tillwise.operators.split import Split
-from tillwise.operators.timeline import Timelines
 
 
 @dataclass(frozen=True)
@@ -77,8 +76,8 @@ class FeatureBuilder:
         panel, split = self.panel, self.split
         calendar = F.transform("weeks", _counted_coupons)
         roster = self._roster(split.training(panel.offers)).withColumn("calendar", calendar)
-        timelines = Timelines.of(split.training(panel.activity), roster, panel.catalogue)
-        drawn = with_negatives(timelines, Draw.within(split, seed))
+        draw = Draw.within(split, seed)
+        drawn = draw_negatives(split.training(panel.activity), roster, panel.catalogue, draw)
         cells = timing.with_timing(sampled_cells(timing.index_purchases(drawn)))
         added = {**self._history(), "coupons": F.get("calendar", F.col("index"))}
         return self._finish(cells.withColumns(added), FEATURED)

@@ -12,12 +12,13 @@ from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.layout import broadcast_if_small
 
 
-def point_in_time(activity: DataFrame, catalogue: Catalogue) -> DataFrame:
+def point_in_time(baskets: DataFrame, coupons: DataFrame, catalogue: Catalogue) -> DataFrame:
     """History features of every purchase and offer, from strictly earlier weeks only.
 
     The windows run over weekly totals, so none is longer than the calendar times the categories,
     however popular a product or busy a shopper is.
     """
+    activity = events.activity(baskets, coupons)
     # A struct is never null, so the unlisted products can be joined on like one more category.
     shelved = catalogue.label(activity, "category").withColumn("shelf", F.struct("category"))
     weekly = shelved.groupBy("shopper", "shelf", "week").agg(
@@ -32,7 +33,8 @@ def point_in_time(activity: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
     prices = (
-        activity.groupBy("product", "week")
+        events.fact_rows(baskets, coupons)
+        .groupBy("product", "week")
         .agg(F.max("price").alias("highest"))
         .withColumn("known_price", F.max("highest").over(_earlier_weeks("product")))
     )

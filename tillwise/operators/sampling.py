@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillwise.columns import KEY
 from tillwise.config import SEED
-from tillwise.functions.periods import whole_div
-from tillwise.functions.values import or_empty
+from tillwise.functions.periods import week_index, whole_div
+from tillwise.functions.values import or_empty, or_zero
+from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.grid import Grid
 from tillwise.operators.layout import attach, broadcast_if_small, join_in_place, running_totals
 from tillwise.operators.split import Split
@@ -85,20 +86,35 @@ def with_quota(strata: DataFrame, draw: Draw) -> DataFrame:
     return ranked.select(*strata.columns, quota.alias("quota"))
 
 
-def timeline_quotas(timelines: Timelines, draw: Draw) -> DataFrame:
-    """`kept`, `negatives` and `quota` of each timeline's grid."""
-    kept = F.size("events").cast("long")
-    sizes = [kept.alias("kept"), (timelines.n_cells - kept).alias("negatives")]
-    return with_quota(timelines.rows.select(*draw.stratum, *sizes), draw)
+def grid_quotas(
+    activity: DataFrame, roster: DataFrame, catalogue: Catalogue, draw: Draw
+) -> DataFrame:
+    """`kept`, `negatives` and `quota` of each roster row, whose cells are `weeks` by products."""
+    weekly = catalogue.label(activity, how="inner").groupBy("shopper", "week").count()
+    kept = or_zero(F.sum(F.when(week_index(F.col("weeks")) >= 0, F.col("count"))))
+    n_cells = F.max(F.size("weeks")).cast("long") * catalogue.size
+    strata = (
+        roster.join(weekly, "shopper", "left")
+        .groupBy(*draw.stratum)
+        .agg(kept.alias("kept"), (n_cells - kept).alias("negatives"))
+    )
+    return with_quota(strata, draw)
 
 
-def with_negatives(timelines: Timelines, draw: Draw) -> Timelines:
-    """Add `negatives`: each shopper's quota of empty cells, drawn without building their grid.
+def draw_negatives(
+    activity: DataFrame,
+    roster: DataFrame,
+    catalogue: Catalogue,
+    draw: Draw,
+    key: Sequence[str] = ("shopper",),
+) -> Timelines:
+    """The roster's timelines with `negatives`: their quota of empty cells, drawn without a grid.
 
     Random cell numbers are tried, and repeats and events rejected, so the work follows the size
     of the sample. Where that falls short, as for a shopper who bought nearly everything, all
     empty cells are shuffled instead.
     """
+    timelines = Timelines.of(activity, roster, catalogue, key)
     n_cells, quota, salt = timelines.n_cells, F.col("quota").cast("int"), F.col("salt")
     tries = F.transform(
         F.sequence(F.lit(0), 2 * quota + 16), lambda n: F.pmod(F.xxhash64(salt, n), n_cells)
@@ -108,17 +124,17 @@ def with_negatives(timelines: Timelines, draw: Draw) -> Timelines:
         empty, lambda cell: F.struct(F.xxhash64(cell, salt).alias("lot"), cell.alias("cell"))
     )
     in_order = F.when(F.size("hits") >= quota, F.col("hits")).otherwise(F.sort_array(lots)["cell"])
-    quotas = timeline_quotas(timelines, draw).select(*timelines.key, "quota")
+    quotas = grid_quotas(activity, roster, catalogue, draw).select(*key, "quota")
     return timelines.with_rows(
-        join_in_place(timelines.rows, quotas, timelines.key)
-        .withColumn("salt", F.xxhash64(F.lit(draw.seed), *timelines.key))
+        join_in_place(timelines.rows, quotas, key)
+        .withColumn("salt", F.xxhash64(F.lit(draw.seed), *key))
         .withColumn("hits", or_empty(F.when(quota > 0, F.array_except(tries, "events.cell"))))
         .withColumn("negatives", F.slice(in_order, 1, quota))
     )
 
 
 def sampled_cells(timelines: Timelines) -> DataFrame:
-    """The balanced sample: all events and the drawn cells of timelines `with_negatives`."""
+    """The balanced sample: all events, and the cells that `draw_negatives` drew."""
     return timelines.cells(F.col("events"), F.col("negatives"))
 
 
@@ -127,8 +143,7 @@ def sample_weeks(activity: DataFrame, grid: Grid, seed: int = SEED) -> DataFrame
     draw = Draw(["fold"], seed=seed)
     roster = grid.shoppers.withColumn("fold", F.explode(grid.weeks))
     roster = roster.withColumn("weeks", F.array("fold"))
-    timelines = Timelines.of(activity, roster, grid.catalogue, draw.stratum)
-    return sampled_cells(with_negatives(timelines, draw))
+    return sampled_cells(draw_negatives(activity, roster, grid.catalogue, draw, draw.stratum))
 
 
 def sample_rows(rows: DataFrame, draw: Draw) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.config import PREDICTION_WEEK, SPANS
 from tillwise.operators import events
 from tillwise.operators.catalogue import Catalogue
+from tillwise.operators.layout import task_count
 
 # HyperLogLog with 2**14 registers: a standard error of 0.8%, and next to exact for small counts.
 REGISTER_BITS = 14
@@ -47,15 +48,13 @@ def estimated_reach(
     weekly = (
         events.keyed(baskets)
         .where(F.col("week").between(1 - max(spans), last_week - 1))
-        .groupBy("product", "week")
+        .groupBy("product", F.col("week").alias("sold_in"))
         .agg(F.theta_sketch_agg("shopper", HASH_BITS).alias("buyers"))
     )
-    sketches = weekly.groupBy("product").agg(
-        F.collect_list(F.struct(F.col("week").alias("sold_in"), "buyers")).alias("sketches")
-    )
     sold_in, span = F.col("sold_in"), F.col("span_weeks")
     return (
-        sketches.select("product", F.inline("sketches"))
+        # With a product's sketches in one task, their many copies need no shuffle.
+        weekly.repartition(task_count(weekly), "product")
         .withColumn("span_weeks", F.explode(F.lit(list(spans))))
         .withColumn("week", F.explode(F.sequence(sold_in + 1, sold_in + span)))
         .where(F.col("week").between(1, last_week))

@@ -43,7 +43,7 @@ class Timelines:
         facts = [name for name in activity.columns if name not in KEY]
         event = F.struct("cell", "index", "position", "category_position", *facts)
         packed = (
-            by_shopper(activity.join(catalogue.placed.lookup(), "product"))
+            by_shopper(catalogue.place(activity, "product"))
             .join(roster.select(*key, "weeks"), "shopper")
             .withColumn("index", week_index(F.col("weeks")))
             .withColumn("cell", F.col("index").cast("long") * catalogue.size + F.col("position"))
@@ -76,12 +76,12 @@ class Timelines:
         }
         # Generated code hands a timeline on by pointer, so it is never copied per cell.
         cells = self.rows.withColumn("picks", picks).select("*", F.inline_outer("picks"))
-        cells, products = cells.withColumns(own), self.catalogue.placed
-        if products.is_small:
-            cells = cells.join(products.lookup(), "position")
+        cells = cells.withColumns(own)
+        if self.catalogue.is_small:
+            cells = self.catalogue.place(cells, "position")
         else:
             # A shuffle would copy it, so the cells leave it behind and meet it again afterwards.
-            bare = cells.select(*self.key, *own).join(products.lookup(), "position")
+            bare = self.catalogue.place(cells.select(*self.key, *own), "position")
             cells = join_in_place(bare, self.rows, self.key)
         return cells.withColumn("week", F.get("weeks", F.col("index")))
 

@@ -143,8 +143,7 @@ def rolling_test_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features of every purchase and offer that use nothing from its week or later."""
     inputs = Inputs(spark, data_dir)
-    activity = events.activity(inputs.baskets, inputs.coupons)
-    return hindsight.point_in_time(activity, listed_products(inputs.products))
+    return hindsight.point_in_time(inputs.baskets, inputs.coupons, listed_products(inputs.products))
 
 
 def _category_discounts(inputs: Inputs, split: Split) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tillwise.columns import KEY
 from tillwise.config import CHUNK_SIZE, FIRST_SPLIT_WEEK, SPLIT_WEEKS
 from tillwise.operators import events, sampling
-from tillwise.operators.catalogue import listed_products
+from tillwise.operators.catalogue import Catalogue, listed_products
 from tillwise.operators.grid import Grid
 from tillwise.operators.sampling import Draw
 from tillwise.operators.split import Split, training_roster
-from tillwise.operators.timeline import Timelines
 from tillwise.sources.inputs import Inputs
 
 LABELLED = [*KEY, "target", "coupon"]
@@ -19,16 +18,15 @@ LABELLED = [*KEY, "target", "coupon"]
 def negative_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many negatives each shopper contributes to the training set of their chunk."""
     split = Split(FIRST_SPLIT_WEEK, CHUNK_SIZE)
-    timelines = _training_timelines(Inputs(spark, data_dir), split)
-    quotas = sampling.timeline_quotas(timelines, Draw.within(split))
+    quotas = sampling.grid_quotas(*_training_grid(spark, data_dir, split), Draw.within(split))
     return quotas.select("shopper", "chunk", "kept", "negatives", "quota")
 
 
 def downsample_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bought or couponed training cells, and as many negatives, stratified by shopper."""
-    timelines = _training_timelines(Inputs(spark, data_dir), Split(FIRST_SPLIT_WEEK))
-    cells = sampling.sampled_cells(sampling.with_negatives(timelines, Draw()))
-    return events.with_labels(cells).select(*LABELLED)
+    split = Split(FIRST_SPLIT_WEEK)
+    drawn = sampling.draw_negatives(*_training_grid(spark, data_dir, split), Draw.within(split))
+    return events.with_labels(sampling.sampled_cells(drawn)).select(*LABELLED)
 
 
 def downsample_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +46,10 @@ def approx_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.thin_grid(events.activity(baskets, coupons), grid).select(*LABELLED, "weight")
 
 
-def _training_timelines(inputs: Inputs, split: Split) -> Timelines:
+def _training_grid(
+    spark: SparkSession, data_dir: str, split: Split
+) -> tuple[DataFrame, DataFrame, Catalogue]:
+    inputs = Inputs(spark, data_dir)
     activity = split.training(events.activity(inputs.baskets, inputs.coupons))
     roster = training_roster(inputs.baskets, inputs.shoppers, split)
-    return Timelines.of(activity, roster, listed_products(inputs.products))
+    return activity, roster, listed_products(inputs.products)

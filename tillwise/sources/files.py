@@ -24,14 +24,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def stamp(spark: SparkSession, location: str) -> str:
-    """File count, total size and modification time of a file or folder, as one string."""
-    system, path = _locate(spark, location)
-    content = system.getContentSummary(path)
-    modified = system.getFileStatus(path).getModificationTime()
-    return f"{content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
-
-
 def read_json(spark: SparkSession, location: str) -> Any:
     system, path = _locate(spark, location)
     stream = system.open(path)

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.sources import files
 from tillwise.sources.schemas import SCHEMAS, check_schema
@@ -10,6 +11,9 @@ from tillwise.sources.schemas import SCHEMAS, check_schema
 # A stream works off its backlog in batches of about this size, each committed on its own.
 BATCH_BYTES = 64 * 2**30
 
+# By default a stream ignores a late file that was written over a week before the newest one.
+ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a table with its declared schema.
@@ -38,11 +42,14 @@ class Inputs:
         reader = self.spark.readStream.schema(self.read(table).schema)
         # A stream takes a folder or a pattern, and this pattern also fits a table of one file.
         pattern = files.join(self.folder, f"{{{table}.parquet}}")
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(pattern)
 
-    def fingerprint(self, *tables: str) -> dict[str, str]:
+    def fingerprint(self, *tables: str) -> dict[str, int]:
         """Changes when the tables' files do, which tells a stale result from a reusable one."""
-        return {table: files.stamp(self.spark, self.path(table)) for table in tables}
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        listing = reader.load([self.path(table) for table in tables])
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return listing.agg(F.count("*").alias("files"), digest.alias("digest")).first().asDict()
 
     @cached_property
     def baskets(self) -> DataFrame:

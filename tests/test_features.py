@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.checks import assert_same_rows
 from tests.tables import on_time, write_tables
+from tillwise.columns import count_name
 from tillwise.operators import events
 from tillwise.operators.catalogue import priced_products
 from tillwise.operators.features import FeatureBuilder
@@ -74,6 +75,12 @@ def test_the_test_week_with_reset_recency_and_its_own_coupons(example):
     assert [rows[2, product].coupon_in_same_category for product in (2, 3)] == ["Yes", "No"]
 
 
+def test_a_filled_calendar_counts_the_empty_weeks(example):
+    row = by_pair(FeatureBuilder.at(example, Split(86, fill_calendar=True)).test_rows())[1, 1]
+    assert row.average_basket_size == pytest.approx(3 / 16)
+    assert [row[count_name("product", span)] for span in (3, 15, 30)] == [1, 3, 0]
+
+
 def test_prediction_rows_take_any_coupon_set_per_shopper(spark, example):
     coupons = [(1, 1, 15), (1, 1, 30), (1, 2, 20), (2, 3, 25), (2, 99, 25), (77, 1, 25)]
     held = spark.createDataFrame(coupons, "shopper long, product long, discount int")
@@ -98,6 +105,6 @@ def test_later_weeks_do_not_leak_into_training_rows(awkward):
     )
 
 
-def test_splits_that_are_built_together_must_share_their_chunks(example):
-    with pytest.raises(ValueError, match="same chunk size"):
+def test_splits_that_are_built_together_must_be_alike(example):
+    with pytest.raises(ValueError, match="only in their week"):
         FeatureBuilder.at_each(example, [Split(86), Split(87, chunk_size=100)])

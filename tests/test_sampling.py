@@ -58,9 +58,10 @@ def test_quotas_are_exact_where_products_of_counts_exceed_64_bits(spark):
         (samples.downsample_train, samples_sql.TRAINING_LABELS, []),
         (samples.downsample_validation, samples_sql.VALIDATION_LABELS, ["week"]),
         (datasets.featured_train, datasets_sql.TRAINING_CELLS, []),
+        (datasets.featured_train_strict, datasets_sql.STRICT_TRAINING_CELLS, []),
         (datasets.prediction_train, datasets_sql.FINAL_TRAINING_CELLS, ["chunk"]),
     ],
-    ids=["labels", "validation", "features", "final features"],
+    ids=["labels", "validation", "features", "strict features", "final features"],
 )
 def test_samples_are_balanced_subsets_of_the_dense_grid(
     spark, awkward_dir, side_by_side, query, cells_sql, by

@@ -64,6 +64,13 @@ def test_a_failed_write_leaves_the_last_version_current(spark, workspace):
     assert table.is_built_from("old") and not table.is_built_from("new")
 
 
+def test_readers_follow_the_newest_of_many_versions(workspace):
+    document = workspace.document("counter")
+    for number in range(10):
+        document.write(number)
+        assert document.read() == number
+
+
 def test_a_table_is_rebuilt_only_for_a_new_basis(spark, workspace):
     table = workspace.table("numbers")
     assert table.ensure(lambda: spark.range(1), {"size": 1}).count() == 1

@@ -8,9 +8,10 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from tillwise.config import FIRST_SPLIT_WEEK, HOLDOUT_WEEK
+from tillwise.config import CHUNK_SIZE, FIRST_SPLIT_WEEK, HOLDOUT_WEEK, PREDICTION_WEEK
 from tillwise.coupons.search import SearchRules
 from tillwise.learning.settings import saved_settings
+from tillwise.operators.split import Split
 from tillwise.plans import feature_store, issuing, loading, training
 from tillwise.plans.assortment import Assortment
 from tillwise.plans.folds import FoldSet
@@ -62,14 +63,13 @@ def features(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
 
 def folds(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Build or resume the cross-validation set."""
-    built = FoldSet(_assortment(inputs, workspace, options), workspace).build()
-    _report(built_folds=built)
+    _report(built_folds=_fold_set(inputs, workspace, options).build())
 
 
 def tune(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Choose tree settings on the stored folds, and store the best with their model."""
     candidates = [] if options.stepwise else saved_settings(inputs.read("param_sets"))
-    _show(training.tune(FoldSet(_assortment(inputs, workspace, options), workspace), candidates))
+    _show(training.tune(_fold_set(inputs, workspace, options), candidates))
 
 
 def train(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
@@ -77,7 +77,7 @@ def train(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     if options.report_only:
         _report(settings=asdict(training.best_settings(workspace)))
     else:
-        result = training.run_training(inputs, workspace)
+        result = training.run_training(inputs, workspace, _split(options))
         _report(auc=result.auc, settings=asdict(result.settings))
 
 
@@ -91,13 +91,14 @@ def coupons(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Run or resume the coupon stage: fit the final model and choose every shopper's coupons."""
     tuned = training.best_settings(workspace) if options.tuned else None
     rules = SearchRules(converge=options.converge, allow_repeats=not options.distinct)
-    stage = issuing.CouponRun(_assortment(inputs, workspace, options), workspace)
+    split = _split(options, PREDICTION_WEEK)
+    stage = issuing.CouponRun(_assortment(inputs, workspace, options), workspace, split)
     _show(stage.coupons(tuned or training.settings_in_use(inputs), rules))
 
 
 def run(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Run or resume both stages, and hand the tuned settings from the first to the second."""
-    result, plan = issuing.run_both_stages(inputs, workspace)
+    result, plan = issuing.run_both_stages(inputs, workspace, _split(options))
     _report(auc=result.auc, settings=asdict(result.settings), training_reused=result.reused)
     _show(plan)
 
@@ -131,6 +132,9 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwise", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
 
+    def add_flag(command: ArgumentParser, name: str, purpose: str) -> None:
+        command.add_argument(name, action="store_true", help=purpose)
+
     def add(job: Callable[..., None]) -> ArgumentParser:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -140,11 +144,10 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if job in (folds, tune, coupons):
             command.add_argument("--categories", choices=["learned", "shelf"], default="learned")
+        if job in (folds, tune, coupons, train, run):
+            add_flag(command, "--strict-past", "keep a row's own purchase out of its features")
         return command
 
-    def add_flag(command: ArgumentParser, name: str, purpose: str) -> None:
-        command.add_argument(name, action="store_true", help=purpose)
-
     add(load)
     add(merge_delivery).add_argument("--number", type=int, required=True)
     add(roll_history).add_argument("--week", type=int, required=True)
@@ -180,6 +183,14 @@ def _assortment(inputs: Inputs, workspace: Workspace, options: Namespace) -> Ass
     return Assortment.learned(inputs, workspace)
 
 
+def _split(options: Namespace, week: int = FIRST_SPLIT_WEEK) -> Split:
+    return Split(week, CHUNK_SIZE, strict_past=options.strict_past)
+
+
+def _fold_set(inputs: Inputs, workspace: Workspace, options: Namespace) -> FoldSet:
+    return FoldSet(_assortment(inputs, workspace, options), workspace, template=_split(options))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=False)
 

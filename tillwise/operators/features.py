@@ -44,6 +44,8 @@ class FeatureBuilder:
     def all_cells(self) -> DataFrame:
         """Every cell up to and including the test week, with all features but the timing."""
         panel, split = self.panel, self.split
+        if split.strict_past:
+            raise ValueError("the dense table has one history per shopper, so it cannot be strict")
         purchases = F.count_if((F.col("target") == 1) & split.is_training())
         pairs = panel.catalogue.summarize(
             split.through_test(panel.activity),
@@ -78,8 +80,9 @@ class FeatureBuilder:
         roster = self._roster(split.training(panel.offers)).withColumn("calendar", calendar)
         draw = Draw.within(split, seed)
         drawn = draw_negatives(split.training(panel.activity), roster, panel.catalogue, draw)
-        cells = timing.with_timing(sampled_cells(timing.index_purchases(drawn)))
-        added = {**self._history(), "coupons": F.get("calendar", F.col("index"))}
+        cells = timing.with_timing(sampled_cells(timing.index_purchases(drawn)), split)
+        added = self._history("week" if split.strict_past else "split_week")
+        added["coupons"] = F.get("calendar", F.col("index"))
         return self._finish(cells.withColumns(added), FEATURED)
 
     def test_rows(self) -> DataFrame:
@@ -111,13 +114,13 @@ class FeatureBuilder:
         weekly = offers.coupons_by_week(held, self.panel.catalogue)
         return join_in_place(by_shopper(self.profiles), weekly)
 
-    def _history(self) -> dict[str, Column]:
-        """The features that are the same in all weeks of a shopper and product."""
+    def _history(self, until: str = "split_week") -> dict[str, Column]:
+        """The category's discount, and the frequencies of purchases counted `until` a week."""
         discount = F.try_element_at("category_discounts", F.col("category"))
         features = {"avg_categorical_discount": discount}
         for level in LEVELS:
             purchases = or_zero(f"{level}_purchases")
-            features |= history.frequency_features(level, purchases, F.col("split_week"))
+            features |= history.frequency_features(level, purchases, F.greatest(until, F.lit(1)))
         return features
 
     def _finish(
@@ -125,8 +128,9 @@ class FeatureBuilder:
     ) -> DataFrame:
         """Add the labels, the week's `coupons`, and the price that was paid or would have been."""
         is_offered = F.array_contains("offered_categories", F.col("category"))
+        asked = discounted_price(F.col("discount"))
         last = {
-            "price": F.coalesce("price", discounted_price(F.col("discount"))),
+            "price": asked if self.split.strict_past else F.coalesce("price", asked),
             "coupon_in_same_category": yes_no(F.lit(may_flag) & is_offered),
         }
         # A generator, unlike `coupons.*`, makes Spark start a new method. In a single one, these

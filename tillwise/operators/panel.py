@@ -1,12 +1,11 @@
 """The prepared inputs of a feature build, and what is known about each shopper at a split."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.values import or_empty
 from tillwise.operators import events, history, offers
 from tillwise.operators.catalogue import Catalogue, priced_products
 from tillwise.operators.split import Split, distinct_weeks
@@ -49,8 +48,8 @@ class Panel:
         shopper has coupon counts: the scope's offer weeks, or none if they never had an offer.
         """
         first = splits[0]
-        if any(split.chunk_size != first.chunk_size for split in splits):
-            raise ValueError("splits that are built together need the same chunk size")
+        if any(replace(split, week=first.week) != first for split in splits):
+            raise ValueError("splits that are built together may differ only in their week")
         scope, visitor = ["split_week", *first.scope], ["split_week", "shopper"]
         is_past, is_bought = F.col("week") < F.col("split_week"), F.col("target") == 1
 
@@ -84,7 +83,6 @@ class Panel:
         )
         variety = history.variety(seen.where(is_bought & is_past), self.catalogue, visitor)
         derived = {
-            "weeks": or_empty("weeks"),
             "counted_weeks": F.when(F.col("has_offers"), F.col("offer_weeks")),
             "average_basket_size": history.basket_size(F.col("weeks")),
         }
@@ -94,6 +92,7 @@ class Panel:
             .join(variety, visitor, "left")
             # Without chunks, the shared statistics are one row per split.
             .join(shared if first.scope else F.broadcast(shared), scope, "left")
+            .withColumn("weeks", first.training_weeks(F.col("weeks")))
             .withColumns(derived)
             .drop("offer_weeks", "has_offers", "n_purchases")
         )

@@ -31,12 +31,19 @@ class Split:
             even after a purchase in that week. If set, such a purchase resets it to 1.
         flag_test_coupons: By default `coupon_in_same_category` sees training coupons only, and
             is 'No' throughout the test week. If set, it sees the test week's coupons too.
+        strict_past: By default a training row's frequency features cover all training weeks, its
+            own included, and a purchase has the price that was paid. Both give the label away.
+            If set, frequencies cover earlier weeks only, and every row has the offered price.
+        fill_calendar: By default weeks without any purchase are skipped. If set, the training
+            weeks run without gaps from the first purchase to the test week.
     """
 
     week: int
     chunk_size: int | None = None
     reset_recency: bool = False
     flag_test_coupons: bool = False
+    strict_past: bool = False
+    fill_calendar: bool = False
 
     @property
     def scope(self) -> list[str]:
@@ -47,6 +54,11 @@ class Split:
         """Add the columns of `scope`."""
         return rows.withColumn("chunk", chunk_of(self.chunk_size)) if self.chunk_size else rows
 
+    def training_weeks(self, sold_in: Column) -> Column:
+        """The calendar, given the ascending training weeks with a purchase, or null for none."""
+        unbroken = F.sequence(F.get(sold_in, 0), F.col("split_week") - 1)
+        return or_empty(unbroken if self.fill_calendar else sold_in)
+
     def is_training(self) -> Column:
         return F.col("week") < self.week
 
@@ -90,4 +102,5 @@ def training_roster(baskets: DataFrame, shoppers: DataFrame, split: Split) -> Da
     """The listed shoppers, each with the `split_week` and the training `weeks` of their scope."""
     calendar = grid_weeks(split.scoped(split.training(baskets)), split.scope)
     roster = attach(split.scoped(shoppers.select("shopper")), calendar, split.scope)
-    return roster.withColumns({"split_week": F.lit(split.week), "weeks": or_empty("weeks")})
+    weeks = split.training_weeks(F.col("weeks"))
+    return roster.withColumn("split_week", F.lit(split.week)).withColumn("weeks", weeks)

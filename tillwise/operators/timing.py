@@ -4,8 +4,15 @@ Both features count grid weeks and see only purchases before the row's own week.
 earlier purchase, recency counts from the start of the calendar. A rolling count is 0 until its
 whole span fits into the calendar.
 
-No window runs over the grid. The purchases become an array of running counts, from which any
-cell reads its values in constant time.
+No window runs over the grid. Every week of a series has a slot, and the purchases become two
+arrays from which any cell reads its values in constant time. For purchases in slots 2, 4 and 5:
+
+    slot    0  1  2  3  4  5  6  7
+    before  0  0  0  1  1  2  3  3     purchases in earlier slots
+    edges  -1  2  4  5  7              the purchases' slots, between two bounds
+
+Slot 6 has before[6] - before[3] = 2 purchases in its last three weeks, and its latest purchase
+lies 6 - edges[before[6]] = 1 week back.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +39,7 @@ def dense_timing(purchases: DataFrame, grid: Grid, members: Dimension) -> DataFr
     series = _with_running_counts(series, level, or_empty("slots"), F.size(grid.weeks))
     cells = series.select("*", F.posexplode(grid.weeks).alias("index", "week"))
     in_week = _before(level, index + 1) - F.col(f"{level}_so_far")
-    return _read_timing(_with_lags(cells), level, start=F.lit(0)).select(
+    return _read_timing(_with_lags(cells, index), level, start=F.lit(0)).select(
         "week",
         "shopper",
         level,
@@ -54,12 +61,13 @@ def index_purchases(timelines: Timelines) -> Timelines:
     return timelines.with_rows(rows)
 
 
-def with_timing(cells: DataFrame) -> DataFrame:
-    """Add timing, and `<level>_purchases` over all weeks, to the cells of training timelines."""
-    cells = _with_lags(cells)
+def with_timing(cells: DataFrame, split: Split) -> DataFrame:
+    """Add timing and `<level>_purchases` to the cells of training timelines."""
+    counted_weeks = F.col("index") if split.strict_past else F.size("weeks")
+    cells = _with_lags(cells, F.col("index"))
     for level in LEVELS:
         start = F.col(f"{level}_start")
-        total = _before(level, start + F.size("weeks")) - _before(level, start)
+        total = _before(level, start + counted_weeks) - _before(level, start)
         cells = _read_timing(cells, level, _series_start(F.col(POSITIONS[level])))
         cells = cells.withColumn(f"{level}_purchases", total)
     return cells
@@ -107,10 +115,11 @@ def _before(level: str, slot: Column) -> Column:
     return F.get(f"{level}_before", slot)
 
 
-def _with_lags(rows: DataFrame, weeks_before: Column | None = None) -> DataFrame:
+def _with_lags(rows: DataFrame, weeks_before: Column) -> DataFrame:
     """Add how far back each span reaches: all the way if it fits, else not at all."""
-    available = F.col("index") if weeks_before is None else weeks_before
-    return rows.withColumns({f"lag_{n}": (available >= n).cast("int") * n for n in SPANS})
+    return rows.withColumns(
+        {f"lag_{n}": F.when(weeks_before >= n, n).when(weeks_before < n, 0) for n in SPANS}
+    )
 
 
 def _read_timing(

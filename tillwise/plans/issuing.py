@@ -1,6 +1,6 @@
 """The coupon run: the final model, each shopper's best coupons, and their publication."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from tillwise.learning.training import fit_model
 from tillwise.operators.features import FeatureBuilder
 from tillwise.operators.split import Split
 from tillwise.plans.assortment import Assortment
+from tillwise.plans.folds import FoldSet
 from tillwise.plans.training import TrainingResult, run_training
 from tillwise.sources.inputs import Inputs
 from tillwise.sources.stored import Workspace
@@ -71,10 +72,13 @@ class CouponRun:
         return self.workspace.table("coupon_plan").ensure(search, basis)
 
 
-def run_both_stages(inputs: Inputs, workspace: Workspace) -> tuple[TrainingResult, DataFrame]:
+def run_both_stages(
+    inputs: Inputs, workspace: Workspace, template: Split = FoldSet.template
+) -> tuple[TrainingResult, DataFrame]:
     """The training run, then the coupon run with its categories, vectors and best settings."""
-    training = run_training(inputs, workspace)
-    run = CouponRun(Assortment.learned(inputs, workspace), workspace)
+    training = run_training(inputs, workspace, template)
+    split = replace(template, week=PREDICTION_WEEK)
+    run = CouponRun(Assortment.learned(inputs, workspace), workspace, split)
     return training, run.coupons(training.settings)
 
 

@@ -21,6 +21,22 @@ FEATURED_TEST = f"{with_features(86)} SELECT {_FEATURED} FROM featured WHERE wee
 
 TRAINING_CELLS = f"{with_features(86)} SELECT {_FEATURED} FROM featured WHERE week < 86"
 
+_STRICT = ", ".join(
+    f"""{earlier} / greatest(week, 1) AS ratio_{level}_count,
+    ({earlier} > 1)::INT AS reordered_{level}"""
+    for level, earlier in {
+        "product": "count(*) FILTER (target = 1) OVER of_product",
+        "category": "count(*) FILTER (target = 1) OVER of_category",
+    }.items()
+)
+_EARLIER = "ORDER BY week RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+STRICT_TRAINING_CELLS = f"""
+SELECT * REPLACE (original_price * (1 - discount / 100) AS price, {_STRICT})
+FROM ({TRAINING_CELLS})
+WINDOW of_product AS (PARTITION BY shopper, product {_EARLIER}),
+    of_category AS (PARTITION BY shopper, category {_EARLIER})"""
+
 FINAL_TRAINING_CELLS = f"""{with_features(90, chunked=True)}
 SELECT chunk, {", ".join(FINAL)} FROM featured WHERE week < 90"""
 

@@ -30,6 +30,14 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("table_name", *KEY, "role", "category", "price", "discount", "target")
 
 
+def chunk_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chunk's training grid weeks, numbered from 1. A gap shifts all its timing features."""
+    split = Split(FIRST_SPLIT_WEEK, CHUNK_SIZE)
+    baskets = split.scoped(split.training(Inputs(spark, data_dir).baskets))
+    weeks = grid_weeks(baskets, split.scope).select("chunk", F.posexplode("weeks"))
+    return weeks.selectExpr("chunk", "col AS week", "pos + 1 AS week_no")
+
+
 def basket_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's purchases of one week as a sorted product list."""
     purchases = events.purchases(Inputs(spark, data_dir).baskets)

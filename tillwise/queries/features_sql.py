@@ -14,6 +14,10 @@ FROM (
 LEFT JOIN shelves USING (product)
 WHERE week <= 86 AND shopper IN (SELECT shopper FROM shoppers)"""
 
+CHUNK_CALENDAR = f"""{with_features(86, chunked=True)}
+SELECT chunk, week, row_number() OVER (PARTITION BY chunk ORDER BY week)::INT AS week_no
+FROM past GROUP BY chunk, week"""
+
 BASKET_LISTS = f"""{WITH_EVENTS}
 SELECT week, shopper, list(product::VARCHAR ORDER BY product) AS products,
     count(*)::INT AS basket_size

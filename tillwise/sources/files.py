@@ -16,11 +16,13 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it doesn't exist."""
     system, path = _locate(spark, folder)
-    if not system.exists(path):
-        return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
@@ -57,5 +59,5 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,6 +5,7 @@ Every write goes to a new subfolder. Once it has succeeded, a small numbered JSO
 folder that nobody reads, a rerun doubles nothing, and no earlier file is ever changed or removed.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -29,14 +30,14 @@ class StoredOutput:
         self.path = path
 
     def exists(self) -> bool:
-        return bool(self._record_names())
+        return files.exists(self.spark, self._record_path(1))
 
     def record(self) -> dict[str, Any]:
         """What was noted with the newest finished version."""
-        names = self._record_names()
-        if not names:
+        number = self._newest_number()
+        if not number:
             raise FileNotFoundError(f"nothing finished is stored in {self.path}")
-        return files.read_json(self.spark, self.locate("_versions", names[-1]))
+        return files.read_json(self.spark, self._record_path(number))
 
     @property
     def version(self) -> str:
@@ -62,13 +63,21 @@ class StoredOutput:
         self._commit(version=version, **notes)
 
     def _commit(self, **record: Any) -> None:
-        names = self._record_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        files.create_json(self.spark, self.locate("_versions", f"{number:010d}.json"), record)
+        files.create_json(self.spark, self._record_path(self._newest_number() + 1), record)
 
-    def _record_names(self) -> list[str]:
-        names = files.list_names(self.spark, self.locate("_versions"))
-        return [name for name in names if name.endswith(".json")]
+    def _newest_number(self) -> int:
+        """Records are numbered from 1 without gaps. A stream leaves too many of them to list."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._record_path(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
+
+    def _record_path(self, number: int) -> str:
+        return self.locate("_versions", f"{number:010d}.json")
 
 
 class StoredDocument(StoredOutput):

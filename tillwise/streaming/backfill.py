@@ -37,7 +37,7 @@ def replay(live: LiveTable, cutoffs: Sequence[str] | None = None) -> DataFrame:
         day = history[live.feeds[0]].select(median).first()[0] or WEEK_ZERO
         cutoffs = [str(day + timedelta(days=1))]
     landing = Inputs(live.inputs.spark, live.workspace.locate(live.name, "landing"))
-    if files.list_names(landing.spark, landing.folder):
+    if files.exists(landing.spark, landing.folder):
         raise FileExistsError(f"the history was already delivered to {landing.folder}")
     for parts in zip(*[deliveries(rows, cutoffs) for rows in history.values()]):
         for table, part in zip(history, parts):

@@ -32,7 +32,9 @@ def test_reach_beyond_the_size_of_a_sketch(spark):
 
 def test_basket_percentiles_are_real_values_of_the_right_rank(spark, medium_dir):
     baskets = run_sql(medium_dir, streams_sql.STREAM_BASKET_LISTS).to_pandas().groupby("week")
-    found = reports.approx_basket_quantiles(spark, medium_dir).collect()
+    estimates = reports.approx_basket_quantiles(spark, medium_dir)
+    assert [kind for _, kind in estimates.dtypes] == ["int", "int", "bigint", "bigint", "bigint"]
+    found = estimates.collect()
     assert len(found) == 3 * baskets.ngroups
     for row in found:
         week = baskets.get_group(row.week)

@@ -4,13 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.columns import FLAGS, IDS, KEY, NOT_FEATURES
 from tillwise.learning.embedding import VECTOR_SIZE
 from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.layout import broadcast_if_small, union_all, with_position
+from tillwise.session import in_parallel
 from tillwise.sources import files
 from tillwise.sources.scratch import materialize
 
@@ -30,10 +31,9 @@ def numeric_features(rows: DataFrame) -> list[str]:
     return sorted(set(rows.columns) - {*IDS, *FLAGS, *NOT_FEATURES})
 
 
-def vector_columns() -> dict[str, Column]:
-    """A product's `vector`, spread over `vec_0`, `vec_1` and so on."""
-    vector = F.col("vector")
-    return {name: vector[index] for index, name in enumerate(VECTOR_FEATURES)}
+def vector_elements() -> dict[str, str]:
+    """SQL for each number of a product's `vector`, by its name: `vec_0`, `vec_1` and so on."""
+    return {name: f"vector[{index}]" for index, name in enumerate(VECTOR_FEATURES)}
 
 
 def with_feature_list(rows: DataFrame, shoppers: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -117,18 +117,15 @@ class FeatureCoding:
             rows = rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
         return rows if self.vectors is None else rows.join(self.vectors, "product", "left")
 
-    def numbers(self) -> dict[str, Column]:
-        """Each feature as a double that is never null, over rows `with_lookups`."""
-        values = {name: F.coalesce(f"{name}_rate", F.lit(self.overall_rate)) for name in IDS}
-        values |= {name: (F.col(name) == "Yes").cast("double") for name in FLAGS}
-        if self.vectors is not None:
-            values |= vector_columns()
-        missing = F.lit(MISSING)
-        return {name: F.coalesce(values.get(name, name), missing) for name in self.features}
+    def numbers(self) -> dict[str, str]:
+        """SQL for each feature as a double that is never null, over rows `with_lookups`."""
+        values = {name: f"coalesce({name}_rate, {self.overall_rate}D)" for name in IDS}
+        values |= {name: f"double({name} = 'Yes')" for name in FLAGS} | vector_elements()
+        return {name: f"coalesce({values.get(name, name)}, {MISSING}D)" for name in self.features}
 
     def assemble(self, rows: DataFrame, *keep: str, tasks: int | None = None) -> DataFrame:
         """The `keep` columns and `features`, the vector that MLlib takes."""
-        features = array_to_vector(F.array(*self.numbers().values()))
+        features = array_to_vector(F.expr(f"array({', '.join(self.numbers().values())})"))
         return self.with_lookups(rows, tasks).select(*keep, features.alias("features"))
 
     @classmethod
@@ -140,10 +137,8 @@ class FeatureCoding:
         rates: DataFrame,
         vectors: DataFrame | None,
     ) -> "FeatureCoding":
-        lookups = {
-            name: broadcast_if_small(rates.selectExpr(name, f"rate AS {name}_rate").dropna())
-            for name in IDS
-        }
+        tables = [rates.selectExpr(name, f"rate AS {name}_rate").dropna() for name in IDS]
+        lookups = dict(zip(IDS, in_parallel(rates.sparkSession, broadcast_if_small, tables)))
         if vectors is not None:
             vectors = broadcast_if_small(vectors.select("product", "vector"), BROADCAST_VECTORS)
         return cls(features, n_rows, overall_rate, lookups, vectors)

@@ -136,7 +136,7 @@ class FeatureBuilder:
         # A generator, unlike `coupons.*`, makes Spark start a new method. In a single one, these
         # rows come close to the size beyond which the JVM interprets code instead of compiling it.
         labelled = events.with_labels(cells.select("*", F.inline(F.array("coupons"))))
-        return labelled.withColumns(last).select(*self.split.scope, *columns)
+        return labelled.withColumns(last).selectExpr(*self.split.scope, *columns)
 
 
 def _counted_coupons(week: Column) -> Column:

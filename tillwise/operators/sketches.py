@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import PREDICTION_WEEK, SPANS
+from tillwise.functions.values import or_zero
 from tillwise.operators import events
 from tillwise.operators.catalogue import Catalogue
 from tillwise.operators.layout import task_count
@@ -70,7 +71,8 @@ def basket_quantiles(purchases: DataFrame, percentiles: Sequence[int] = (50, 90,
     levels = [percentile / 100 for percentile in percentiles]
     measures = ["basket_size", "basket_value"]
     weekly = (
-        events.basket_contents(purchases)
+        purchases.groupBy("week", "shopper")
+        .agg(F.count("*").alias("basket_size"), or_zero(F.sum("price")).alias("basket_value"))
         .groupBy("week")
         .agg(
             F.count("*").alias("n_baskets"),

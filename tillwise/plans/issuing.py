@@ -20,7 +20,7 @@ from tillwise.plans.assortment import Assortment
 from tillwise.plans.folds import FoldSet
 from tillwise.plans.training import TrainingResult, run_training
 from tillwise.sources.inputs import Inputs
-from tillwise.sources.stored import Workspace
+from tillwise.sources.stored import StoredOutput, Workspace
 
 
 class CouponRun:
@@ -52,25 +52,27 @@ class CouponRun:
 
     def model(self, settings: TreeSettings) -> PurchaseModel:
         """`final_model`: fitted on the whole training set, saved, and loaded again."""
-        saved = self.workspace.output("final_model")
-        basis = {**self.basis, "settings": asdict(settings)}
-        if not saved.is_built_from(basis):
-            model = fit_model(self.training_set(), settings, self.assortment.vectors)
-            saved.publish(model.save, basis=basis)
-        return PurchaseModel.load(self.workspace.spark, saved.folder)
+        return PurchaseModel.load(self.workspace.spark, self._saved_model(settings).folder)
 
     def coupons(self, settings: TreeSettings, rules: SearchRules = SearchRules()) -> DataFrame:
         """`coupon_plan`: each shopper's coupons, and their revenue before and after the search."""
-        model = self.model(settings)
 
         def search() -> DataFrame:
-            plan = search_with_model(model, self.builder, rules)
+            plan = search_with_model(self.model(settings), self.builder, rules)
             earned = F.col("final_revenue").alias("expected_revenue")
             return plan.select("shopper", "slot", "product", "discount", "start_revenue", earned)
 
-        basis = {"model": self.workspace.output("final_model").version, "rules": repr(rules)}
+        basis = {"model": self._saved_model(settings).version, "rules": repr(rules)}
         return self.workspace.table("coupon_plan").ensure(search, basis)
 
+    def _saved_model(self, settings: TreeSettings) -> StoredOutput:
+        saved = self.workspace.output("final_model")
+        basis = {**self.basis, "settings": asdict(settings)}
+        if not saved.is_built_from(basis):
+            model = fit_model(self.training_set(), settings, self.assortment.vectors)
+            saved.publish(model.save, basis=basis)
+        return saved
+
 
 def run_both_stages(
     inputs: Inputs, workspace: Workspace, template: Split = FoldSet.template

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.learning.clustering import cluster, usable_vectors
-from tillwise.learning.coding import vector_columns
+from tillwise.learning.coding import vector_elements
 from tillwise.learning.embedding import learn_vectors
 from tillwise.operators import affinity, events
 from tillwise.plans.assortment import learn_categories
@@ -24,8 +24,8 @@ def product_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_vector_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product vectors with one column per number, as the purchase model sees them."""
-    vectors = product_vectors(spark, data_dir)
-    return vectors.withColumns(vector_columns()).drop("n_baskets", "vector")
+    columns = [f"{element} AS {name}" for name, element in vector_elements().items()]
+    return product_vectors(spark, data_dir).selectExpr("product", *columns)
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:

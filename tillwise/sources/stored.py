@@ -5,6 +5,7 @@ Every write goes to a new subfolder. Once it has succeeded, a small numbered JSO
 folder that nobody reads, a rerun doubles nothing, and no earlier file is ever changed or removed.
 """
 
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
@@ -17,6 +18,8 @@ from tillwise.functions.periods import floor_div
 from tillwise.sources import files
 from tillwise.sources.scratch import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Shard numbers wrap around here, which bounds the size of a version record.
 MAX_SHARDS = 256
 WEEKS_PER_SHARD = 8
@@ -64,6 +67,7 @@ class StoredOutput:
 
     def _commit(self, **record: Any) -> None:
         files.create_json(self.spark, self._record_path(self._newest_number() + 1), record)
+        log.info("stored %s", self.path)
 
     def _newest_number(self) -> int:
         """Records are numbered from 1 without gaps. A stream leaves too many of them to list."""

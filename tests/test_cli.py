@@ -37,7 +37,7 @@ def test_both_stages_resume_and_their_plan_is_published(job, awkward, workspace,
     result, coupons = issuing.run_both_stages(awkward, workspace)
     assert (result.auc, plan.version, coupons.count()) == (report["auc"], version, 13 * 5)
 
-    job("coupons", "--tuned", "--distinct", "--converge")
+    job("coupons", "--tuned", "--distinct", "--converge", "--calibrated")
     assert plan.read().select("shopper", "product").distinct().count() == 13 * 5
     job("publish")
     issued = workspace.weekly_table("issued_coupons").read()

@@ -118,7 +118,7 @@ TREES = st.recursive(
 )
 
 
-def tree_revenue(trees, held) -> float:
+def tree_revenue(trees, negative_rate, held) -> float:
     total = 0
     for category, price, habit, discount in zip(CATEGORIES, PRICES, HABITS, held):
         couponed = [shelf for shelf, off in zip(CATEGORIES, held) if off]
@@ -130,20 +130,22 @@ def tree_revenue(trees, held) -> float:
             while isinstance(node, tuple):
                 node = node[2] if row[node[0]] <= node[1] else node[3]
             log_odds += node
-        total += row["price"] / (1 + exp(-log_odds))
+        odds = exp(log_odds) * (1 if discount else negative_rate)
+        total += row["price"] * odds / (1 + odds)
     return total
 
 
 @settings(database=None, deadline=None)
 @given(
     st.lists(TREES, min_size=1, max_size=4),
+    st.sampled_from([1.0, 0.04]),
     st.lists(st.sampled_from([0, 0, *DISCOUNTS]), min_size=6, max_size=6),
 )
-def test_scoring_trees_by_category_equals_scoring_each_candidate(trees, held):
+def test_scoring_trees_by_category_equals_scoring_each_candidate(trees, negative_rate, held):
     columns = {"category": CATEGORIES, "original_price": PRICES, f"{CODED}habit": HABITS}
-    model = TreeRevenue(trees, {name: np.array([values]) for name, values in columns.items()})
+    model = TreeRevenue(trees, negative_rate, {name: np.array([columns[name]]) for name in columns})
     expected = [
-        tree_revenue(trees, [*held[:n], max(held[n], discount), *held[n + 1 :]])
+        tree_revenue(trees, negative_rate, [*held[:n], max(held[n], discount), *held[n + 1 :]])
         for n, discount in every_pair(range(6), DISCOUNTS)
     ]
     found = model.with_one_more(np.array([held], float), np.array(DISCOUNTS))

@@ -81,6 +81,11 @@ def test_a_filled_calendar_counts_the_empty_weeks(example):
     assert [row[count_name("product", span)] for span in (3, 15, 30)] == [1, 3, 0]
 
 
+def test_the_negative_rate_is_the_share_of_empty_cells_that_was_drawn(example):
+    builder = FeatureBuilder.at(example, Split(86))
+    assert builder.negative_rate(builder.training_rows()) == pytest.approx(10 / (7 * 2 * 3 - 10))
+
+
 def test_prediction_rows_take_any_coupon_set_per_shopper(spark, example):
     coupons = [(1, 1, 15), (1, 1, 30), (1, 2, 20), (2, 3, 25), (2, 99, 25), (77, 1, 25)]
     held = spark.createDataFrame(coupons, "shopper long, product long, discount int")

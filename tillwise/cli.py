@@ -93,7 +93,7 @@ def coupons(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     rules = SearchRules(converge=options.converge, allow_repeats=not options.distinct)
     split = _split(options, PREDICTION_WEEK)
     stage = issuing.CouponRun(_assortment(inputs, workspace, options), workspace, split)
-    _show(stage.coupons(tuned or training.settings_in_use(inputs), rules))
+    _show(stage.coupons(tuned or training.settings_in_use(inputs), rules, options.calibrated))
 
 
 def run(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
@@ -160,6 +160,7 @@ def build_parser() -> ArgumentParser:
     add_flag(choosing, "--tuned", "use the stored best settings instead of the newest saved ones")
     add_flag(choosing, "--converge", "search until no change of one slot earns more")
     add_flag(choosing, "--distinct", "give each slot a different product")
+    add_flag(choosing, "--calibrated", "correct the probabilities for the balanced training set")
     add(run)
     add_flag(add(publish), "--response-model", "choose coupons by the stored response model")
     following = add(follow)

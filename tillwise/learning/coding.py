@@ -1,7 +1,8 @@
 """Turning feature rows into numbers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwise.columns import FLAGS, IDS, KEY, NOT_FEATURES
 from tillwise.learning.embedding import VECTOR_SIZE
 from tillwise.operators.catalogue import Catalogue
-from tillwise.operators.layout import broadcast_if_small, union_all, with_position
+from tillwise.operators.layout import broadcast_if_small, with_position
 from tillwise.session import in_parallel
 from tillwise.sources import files
 from tillwise.sources.scratch import materialize
@@ -63,12 +64,13 @@ class FeatureCoding:
     Ids are unordered, so each is replaced by its smoothed purchase rate in the training rows.
     That is the order in which a tree would try its levels anyway. Unlike MLlib's own nominal
     features it needs no histogram bin per shopper, and an unseen id simply gets the overall rate.
+    A row of `rates` has a value in one of the id columns, and that id's `rate`.
     """
 
     features: Sequence[str]
     n_rows: int
     overall_rate: float
-    rates: Mapping[str, DataFrame]
+    rates: DataFrame
     vectors: DataFrame | None
 
     @classmethod
@@ -88,15 +90,14 @@ class FeatureCoding:
         features = [*IDS, *FLAGS, *numeric_features(rows)]
         if vectors is not None:
             features += VECTOR_FEATURES
-        return cls._of(features, n_rows, overall, levels.withColumn("rate", rate), vectors)
+        return cls(features, n_rows, overall, levels.withColumn("rate", rate), vectors)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         outline = {"features": self.features, "n_rows": self.n_rows, "rate": self.overall_rate}
         files.create_json(spark, files.join(folder, "outline.json"), outline)
-        rates = union_all(table.toDF(name, "rate") for name, table in self.rates.items())
-        rates.hint("rebalance").write.parquet(files.join(folder, "rates"))
+        self.rates.write.parquet(files.join(folder, "rates"))
         if self.vectors is not None:
-            self.vectors.hint("rebalance").write.parquet(files.join(folder, "vectors"))
+            self.vectors.write.parquet(files.join(folder, "vectors"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureCoding":
@@ -104,18 +105,18 @@ class FeatureCoding:
         rates = spark.read.parquet(files.join(folder, "rates"))
         has_vectors = VECTOR_FEATURES[0] in outline["features"]
         vectors = spark.read.parquet(files.join(folder, "vectors")) if has_vectors else None
-        return cls._of(outline["features"], outline["n_rows"], outline["rate"], rates, vectors)
+        return cls(outline["features"], outline["n_rows"], outline["rate"], rates, vectors)
 
     def with_lookups(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Join the rates and vectors that `numbers` refers to.
 
         With `tasks`, the rows are spread evenly over that many partitions, in a repeatable order.
         """
-        for name, table in self.rates.items():
+        for name, table in self._rate_lookups.items():
             rows = rows.join(table, name, "left")
         if tasks:
             rows = rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
-        return rows if self.vectors is None else rows.join(self.vectors, "product", "left")
+        return rows if self.vectors is None else rows.join(self._vector_lookup, "product", "left")
 
     def numbers(self) -> dict[str, str]:
         """SQL for each feature as a double that is never null, over rows `with_lookups`."""
@@ -128,17 +129,11 @@ class FeatureCoding:
         features = array_to_vector(F.expr(f"array({', '.join(self.numbers().values())})"))
         return self.with_lookups(rows, tasks).select(*keep, features.alias("features"))
 
-    @classmethod
-    def _of(
-        cls,
-        features: Sequence[str],
-        n_rows: int,
-        overall_rate: float,
-        rates: DataFrame,
-        vectors: DataFrame | None,
-    ) -> "FeatureCoding":
-        tables = [rates.selectExpr(name, f"rate AS {name}_rate").dropna() for name in IDS]
-        lookups = dict(zip(IDS, in_parallel(rates.sparkSession, broadcast_if_small, tables)))
-        if vectors is not None:
-            vectors = broadcast_if_small(vectors.select("product", "vector"), BROADCAST_VECTORS)
-        return cls(features, n_rows, overall_rate, lookups, vectors)
+    @cached_property
+    def _rate_lookups(self) -> dict[str, DataFrame]:
+        tables = [self.rates.selectExpr(name, f"rate AS {name}_rate").dropna() for name in IDS]
+        return dict(zip(IDS, in_parallel(self.rates.sparkSession, broadcast_if_small, tables)))
+
+    @cached_property
+    def _vector_lookup(self) -> DataFrame:
+        return broadcast_if_small(self.vectors.select("product", "vector"), BROADCAST_VECTORS)

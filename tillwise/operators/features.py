@@ -17,7 +17,7 @@ from tillwise.operators import events, history, offers, timing
 from tillwise.operators.grid import facts_by_week, with_facts
 from tillwise.operators.layout import by_shopper, join_in_place, union_all
 from tillwise.operators.panel import Panel
-from tillwise.operators.sampling import Draw, draw_negatives, sampled_cells
+from tillwise.operators.sampling import Draw, draw_negatives, is_kept, sampled_cells
 from tillwise.operators.split import Split
 
 
@@ -85,6 +85,12 @@ class FeatureBuilder:
         added["coupons"] = F.get("calendar", F.col("index"))
         return self._finish(cells.withColumns(added), FEATURED)
 
+    def negative_rate(self, sample: DataFrame) -> float:
+        """The share of all negative training cells that is in a sample from `training_rows`."""
+        kept, drawn = sample.agg(F.count_if(is_kept()), F.count_if(~is_kept())).first()
+        (n_weeks,) = self.profiles.agg(F.sum(F.size("weeks"))).first()
+        return drawn / (n_weeks * self.panel.catalogue.size - kept) if drawn else 1.0
+
     def test_rows(self) -> DataFrame:
         """Every cell of the test week, in scopes that have purchases both in it and before it."""
         panel, split = self.panel, self.split

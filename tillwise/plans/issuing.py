@@ -54,15 +54,22 @@ class CouponRun:
         """`final_model`: fitted on the whole training set, saved, and loaded again."""
         return PurchaseModel.load(self.workspace.spark, self._saved_model(settings).folder)
 
-    def coupons(self, settings: TreeSettings, rules: SearchRules = SearchRules()) -> DataFrame:
-        """`coupon_plan`: each shopper's coupons, and their revenue before and after the search."""
+    def coupons(
+        self, settings: TreeSettings, rules: SearchRules = SearchRules(), calibrated: bool = False
+    ) -> DataFrame:
+        """`coupon_plan`: each shopper's coupons, and their revenue before and after the search.
+
+        If `calibrated`, probabilities are corrected for the balancing of the training set.
+        """
 
         def search() -> DataFrame:
-            plan = search_with_model(self.model(settings), self.builder, rules)
+            rate = self.builder.negative_rate(self.training_set()) if calibrated else 1.0
+            plan = search_with_model(self.model(settings), self.builder, rules, rate)
             earned = F.col("final_revenue").alias("expected_revenue")
             return plan.select("shopper", "slot", "product", "discount", "start_revenue", earned)
 
-        basis = {"model": self._saved_model(settings).version, "rules": repr(rules)}
+        model = self._saved_model(settings)
+        basis = {"model": model.version, "rules": repr(rules), "calibrated": calibrated}
         return self.workspace.table("coupon_plan").ensure(search, basis)
 
     def _saved_model(self, settings: TreeSettings) -> StoredOutput:

@@ -75,8 +75,10 @@ class Strings:
         """With A to Z in lower case."""
         return Strings(self.data.lower(), self.starts, self.lengths)
 
-    def heads(self, n_bytes: int) -> "Strings":
-        return Strings(self.data, self.starts, np.minimum(self.lengths, n_bytes))
+    def heads(self) -> np.ndarray:
+        """Each string's first eight bytes, padded with zeros, as a little-endian integer."""
+        eight = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
+        return eight[self.starts] & LOW_BYTES[np.minimum(self.lengths, 8)]
 
     def words(self, word_bytes: bytes) -> tuple["Strings", np.ndarray]:
         """Split back-to-back strings. String i has the words `bounds[i]` to `bounds[i + 1]`."""
@@ -90,15 +92,12 @@ class Strings:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each string, read eight bytes at a time."""
-        eight = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
-        totals = eight[self.starts] & LOW_BYTES[np.minimum(self.lengths, 8)]
-        totals += self.lengths.astype(np.uint64) * GOLDEN
+        totals = self.heads() + self.lengths.astype(np.uint64) * GOLDEN
         long = np.flatnonzero(self.lengths > 8)
         counts = (self.lengths[long] - 1) >> 3
         owners, skipped = np.repeat(long, counts), 8 * ranges(1, counts)
-        blocks = eight[self.starts[owners] + skipped]
-        blocks &= LOW_BYTES[np.minimum(self.lengths[owners] - skipped, 8)]
-        np.add.at(totals, owners, mix(blocks + skipped.astype(np.uint64) * GOLDEN))
+        blocks = Strings(self.data, self.starts[owners] + skipped, self.lengths[owners] - skipped)
+        np.add.at(totals, owners, mix(blocks.heads() + skipped.astype(np.uint64) * GOLDEN))
         return mix(totals)
 
     def content(self) -> np.ndarray:

@@ -1,32 +1,39 @@
 """A convolutional toxicity classifier, with decision thresholds calibrated by language.
 
-Words become hashed embeddings, filters of several widths slide over the whole text, and each
-filter's strongest response feeds a logistic output (Kim, 2014). The network is fitted in NumPy on
-a bounded sample. Scoring and calibration cover all rows, on the cluster.
+Words become hashed embeddings, filters of several widths slide over the whole text, and max
+pooling hands each filter's strongest responses to a logistic output (Kim, 2014). The network is
+fitted in NumPy on a bounded sample. Scoring and calibration cover all rows, on the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import fitting
-from tillwise.llm.batches import ALPHANUMERIC, Strings
+from tillwise.llm.batches import ALPHANUMERIC, Strings, mix
 from tillwise.llm.fitting import Adam, Sample, Training, Weights, sigmoid
 from tillwise.llm.frames import lookup, stored, whole_text
 from tillwise.operators.layout import attach
 
-HASH_BITS, DIMENSIONS = 18, 16
+HASH_BITS, DIMENSIONS = 20, 8
 WIDTHS, FILTERS_PER_WIDTH = (1, 2, 3), 8
 
-# A word's embedding is the sum of three rows: two for the word, so that one collision doesn't
-# confuse it with another, and one for its first bytes, which its inflections share.
-ROWS_PER_WORD, STEM_BYTES = 3, 4
+# Pooling keeps this many maxima per filter, which tells a stray word from sustained abuse.
+MAXIMA = 3
+
+# A word's embedding is the sum of one row for the whole word and one for each of these leading
+# stretches, which its inflections share. So no single collision confuses two words.
+STEM_BYTES = (4, 5, 6, 7)
+ROWS_PER_WORD = 1 + len(STEM_BYTES)
 PADDING = 2**HASH_BITS
 
-# A long text is convolved in stretches of this many words.
-WORDS_AT_ONCE = 4096
+# Standard errors by which a word's toxic share is discounted when the embeddings are started.
+CAUTION = 3.0
+
+# A long text is convolved in stretches of this many words, and short ones pooled in groups.
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 4096, 256
 
 # One in this many labelled texts is kept out of the fit, to calibrate on.
 CALIBRATION_FOLDS = 5
@@ -95,9 +102,10 @@ def _best_thresholds(histogram: DataFrame, min_examples: int) -> DataFrame:
 def embedding_rows(texts: Strings) -> list[np.ndarray]:
     """For each text, the embedding rows of its words: a matrix with a column per word."""
     words, bounds = texts.lower().words(ALPHANUMERIC)
-    whole, stem = words.hashes(), words.heads(STEM_BYTES).hashes()
-    hashes = np.stack([whole, whole >> np.uint64(HASH_BITS), stem >> np.uint64(2 * HASH_BITS)])
-    return np.split((hashes & np.uint64(PADDING - 1)).astype(np.int32), bounds[1:-1], axis=1)
+    heads = words.heads()
+    stems = [mix((heads << np.uint64(64 - 8 * size)) + np.uint64(size)) for size in STEM_BYTES]
+    rows = np.stack([words.hashes(), *stems]) >> np.uint64(64 - HASH_BITS)
+    return np.split(rows.astype(np.int32), bounds[1:-1], axis=1)
 
 
 class ConvolutionalNetwork:
@@ -112,7 +120,7 @@ class ConvolutionalNetwork:
         self.weights: Weights = {
             "filters": 0.3 * random.standard_normal(self.reach.shape, np.float32) * self.reach,
             "filter_bias": np.zeros(len(widths), np.float32),
-            "output": np.zeros(len(widths), np.float32),
+            "output": np.zeros((MAXIMA, len(widths)), np.float32),
             "output_bias": np.zeros(1, np.float32),
         }
 
@@ -127,57 +135,70 @@ class ConvolutionalNetwork:
             gradients, word_gradients = network.gradients(windows, sample.targets[batch])
             optimiser.step(gradients)
             # Plain steps: an adaptive one would move a word seen once as far as a common one.
-            for rows in windows:
-                np.subtract.at(network.embeddings, rows, training.learning_rate * word_gradients)
+            steps = training.learning_rate * word_gradients.ravel()
+            for cells in windows[..., None] * DIMENSIONS + np.arange(DIMENSIONS):
+                np.subtract.at(network.embeddings.ravel(), cells.ravel(), steps)
             network.embeddings[PADDING] = 0
         return network
 
     def log_odds(self, texts: Strings) -> np.ndarray:
-        return self.forward(self.strongest_windows(embedding_rows(texts)))[-1]
+        rows = embedding_rows(texts)
+        groups = (rows[at : at + TEXTS_AT_ONCE] for at in range(0, len(rows), TEXTS_AT_ONCE))
+        return np.concatenate([self.forward(self.strongest_windows(own))[-1] for own in groups])
 
     def strongest_windows(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """Max pooling: the embedding rows of the window that excites each filter most.
+        """Max pooling: the embedding rows of the windows that excite each filter most.
 
-        The axes are the word's row, the text, the filter, and the place in the window.
+        The axes are the word's row, the text, the maximum, the filter, and the place in the window.
         """
-        span, filters = max(WIDTHS), self.weights["filters"]
-        padding, each = np.full((ROWS_PER_WORD, span), PADDING, np.int32), np.arange(len(filters))
+        span = max(WIDTHS)
+        padding = np.full((ROWS_PER_WORD, max(span, MAXIMA)), PADDING, np.int32)
         windows = []
         for rows in texts:
-            padded = np.concatenate([padding[:, 1:], rows, padding], axis=1)
-            peaks, places = np.full(len(filters), -np.inf), np.zeros(len(filters), np.int64)
-            for first in range(0, padded.shape[1] - span + 1, WORDS_AT_ONCE):
-                stretch = padded[:, first : first + WORDS_AT_ONCE + span - 1]
-                words = self.embeddings.take(stretch, axis=0).sum(axis=0)
-                count = len(words) - span + 1
-                responses = filters @ np.hstack([words[at : at + count] for at in range(span)]).T
-                best = responses.argmax(axis=1)
-                places = np.where(responses[each, best] > peaks, first + best, places)
-                peaks = np.maximum(peaks, responses[each, best])
-            windows.append(padded[:, places[:, None] + np.arange(span)])
+            padded = np.concatenate([padding, rows, padding], axis=1)
+            firsts = range(0, padded.shape[1] - span + 1, WORDS_AT_ONCE)
+            peaks, places = zip(*[peak for first in firsts for peak in self._peaks(padded, first)])
+            order = np.argsort(-np.array(peaks), axis=0, kind="stable")[:MAXIMA]
+            starts = np.take_along_axis(np.array(places), order, axis=0)
+            windows.append(padded.take(starts[:, :, None] + np.arange(span), axis=1))
         return np.stack(windows, axis=1)
 
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The windows' embeddings, the pooled activations, and each text's log-odds."""
         weights = self.weights
-        inputs = self.embeddings.take(windows, axis=0).sum(axis=0).reshape(-1, *self.reach.shape)
-        pooled = np.maximum((inputs * weights["filters"]).sum(axis=2) + weights["filter_bias"], 0)
-        return inputs, pooled, (pooled * weights["output"]).sum(axis=1) + weights["output_bias"]
+        inputs = self._embedded(windows).reshape(-1, MAXIMA, *self.reach.shape)
+        pooled = np.maximum((inputs * weights["filters"]).sum(axis=3) + weights["filter_bias"], 0)
+        log_odds = (pooled * weights["output"]).sum(axis=(1, 2)) + weights["output_bias"]
+        return inputs, pooled, log_odds
 
     def gradients(self, windows: np.ndarray, targets: np.ndarray) -> tuple[Weights, np.ndarray]:
         """Of the summed log-loss: by each weight, and by the embedding of each window's words."""
         inputs, pooled, log_odds = self.forward(windows)
-        errors = sigmoid(log_odds) - targets
-        responses = (errors[:, None] * self.weights["output"] * (pooled > 0))[:, :, None]
+        errors = (sigmoid(log_odds) - targets)[:, None, None]
+        responses = (errors * self.weights["output"] * (pooled > 0))[..., None]
         by_weight = {
-            "filters": (responses * inputs).sum(axis=0) * self.reach,
-            "filter_bias": responses.sum(axis=(0, 2)),
-            "output": errors @ pooled,
-            "output_bias": errors.sum(keepdims=True),
+            "filters": (responses * inputs).sum(axis=(0, 1)) * self.reach,
+            "filter_bias": responses.sum(axis=(0, 1, 3)),
+            "output": (errors * pooled).sum(axis=0),
+            "output_bias": errors.sum(axis=(0, 1)),
         }
         by_word = (responses * self.weights["filters"]).reshape(*windows.shape[1:], DIMENSIONS)
         return by_weight, by_word
 
+    def _embedded(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(own, axis=0) for own in rows)
+
+    def _peaks(self, rows: np.ndarray, first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Convolve one stretch of a text. Yields each filter's maxima in turn, and their places."""
+        span, filters = max(WIDTHS), self.weights["filters"]
+        words = self._embedded(rows[:, first : first + WORDS_AT_ONCE + span - 1])
+        count, each = len(words) - span + 1, np.arange(len(filters))
+        responses = filters @ np.hstack([words[at : at + count] for at in range(span)]).T
+        for _ in range(MAXIMA):
+            best = responses.argmax(axis=1)
+            yield responses[each, best], first + best
+            responses[each, best] = -np.inf
+
     def _start_from_counts(self, texts: Sequence[np.ndarray], targets: np.ndarray) -> None:
         """Start the first dimension at how surely a row is more common in toxic texts.
 
@@ -190,7 +211,7 @@ class ConvolutionalNetwork:
             # An indexed addition counts a repeated index once.
             seen[rows] += 1
             toxic[rows] += target
-        prior, z = fitting.prior_log_odds(targets), 3.0
+        prior, z = fitting.prior_log_odds(targets), CAUTION
         margin = z * np.sqrt(toxic * (seen - toxic) / np.maximum(seen, 1) + z**2 / 4)
         share = (toxic + z**2 / 2 - margin) / (seen + z**2)
         self.embeddings[:, 0] = np.log(np.maximum(share / sigmoid(prior), 1))

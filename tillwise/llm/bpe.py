@@ -7,6 +7,7 @@ directions are one pass without a shuffle. Only the vocabulary travels to the ta
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
@@ -24,6 +25,23 @@ from tillwise.llm.perfect_hash import PerfectHash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# Letters and digits that Unicode added after version 16. The `regex` module knows them, but to
+# tiktoken they are symbols.
+RECENT_CHARACTERS = (
+    r"\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    r"\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    r"\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    r"\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    r"\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    r"\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff"
+    r"\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+RECENT = re.compile(rf"[^\x00-\u0557](?<=[{RECENT_CHARACTERS}])")
+
 TOKEN_ID = np.dtype("<u4")
 
 # A task remembers the ids of this many merged pre-tokens, each of at most this many bytes.
@@ -47,6 +65,13 @@ class Vocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text: all matches of the pattern."""
+        masked, n_recent = RECENT.subn("\ufffd", text)
+        if n_recent or self.pattern.groups:
+            return [text[slice(*match.span())] for match in self.pattern.finditer(masked)]
+        return self.pattern.findall(text, concurrent=False)
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, and the whole text's `tokens`.
@@ -122,8 +147,7 @@ class _Encoder:
         self.memo: dict[bytes, bytes] = {}
 
     def __call__(self, texts: Strings) -> list:
-        split = self.vocabulary.pattern.findall
-        pieces = [split(text, concurrent=False) for text in texts.decoded()]
+        pieces = [self.vocabulary.split(text) for text in texts.decoded()]
         coded = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
         distinct = Strings.of(coded.dictionary)
 

@@ -143,18 +143,20 @@ def _cuts(line: _Line, n_shards: int) -> list[int]:
     # confirm the capacity that fitted.
     line.doubts.clear()
 
-    # Filling greedily from the far end tells how early each cut may come.
-    earliest = [line.total]
+    # Filling greedily from the far end tells how early each cut may come. Leaving one group for
+    # each later shard tells how late.
+    earliest, latest = [line.total], [line.total]
     for _ in range(n_shards - 1):
         earliest.append(line.around(earliest[-1] - capacity)[1])
+        latest.append(line.around(latest[-1] - 1)[0])
 
-    # Between that and the greedy cut, aim at an even share, so that the last shards aren't starved.
+    # Short of the greedy cut, aim at an even share, so that the last shards aren't starved.
     cuts = [0]
-    for remaining in range(n_shards, 0, -1):
+    for later in reversed(range(n_shards)):
         begin = cuts[-1]
-        aim = begin + max((line.total - begin) // remaining, 1)
+        aim = begin + (line.total - begin) // (later + 1)
         before, after = line.around(aim)
-        even = before if before > begin and aim - before < after - aim else after
-        greedy, _ = line.around(begin + capacity)
-        cuts.append(min(max(even, earliest[remaining - 1]), greedy))
+        even = before if aim - before < after - aim else after
+        (greedy, _), (_, one_group) = line.around(begin + capacity), line.around(begin + 1)
+        cuts.append(max(min(even, greedy, latest[later]), earliest[later], one_group))
     return cuts

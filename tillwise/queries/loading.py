@@ -26,15 +26,15 @@ def load_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many basket and coupon rows break each rule on keys, ids and amounts."""
     inputs = Inputs(spark, data_dir)
-    catalogue = listed_products(inputs.products)
-    return quality.input_faults(inputs.baskets, inputs.coupons, inputs.shoppers, catalogue)
+    baskets, coupons = (inputs.read(table, thorough=True) for table in ("baskets", "coupons"))
+    return quality.input_faults(baskets, coupons, inputs.shoppers, listed_products(inputs.products))
 
 
 def merge_late_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's current price, after merging the basket deliveries one by one."""
     prices = loading.CurrentPrices(Workspace.temporary(spark))
-    parts = loading.deliveries(Inputs(spark, data_dir).baskets, DELIVERY_CUTOFFS)
-    for number, delivery in enumerate(parts, start=1):
+    baskets = Inputs(spark, data_dir).read("baskets", thorough=True)
+    for number, delivery in enumerate(loading.deliveries(baskets, DELIVERY_CUTOFFS), start=1):
         prices.merge(delivery, number)
     return prices.read()
 
@@ -54,4 +54,4 @@ def history_weekly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history features that late rows proved wrong, for every split week."""
-    return hindsight.restatements(Inputs(spark, data_dir).baskets)
+    return hindsight.restatements(Inputs(spark, data_dir).read("baskets", thorough=True))

@@ -41,5 +41,5 @@ def category_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories for ready-made vectors, of a catalogue of any size."""
-    rows = Inputs(spark, data_dir).read("embeddings").withColumnRenamed("embedding", "vector")
-    return cluster(usable_vectors(rows), "vec_id")
+    rows = Inputs(spark, data_dir).read("embeddings", thorough=True)
+    return cluster(usable_vectors(rows.withColumnRenamed("embedding", "vector")), "vec_id")

@@ -21,6 +21,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
+    return system.isDirectory(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute one, with its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _locate(spark, folder)
     return sorted(status.getPath().getName() for status in system.listStatus(path))

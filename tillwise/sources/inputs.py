@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources import files
+from tillwise.sources import file_checks, files
 from tillwise.sources.schemas import SCHEMAS, check_schema
 
 # A stream works off its backlog in batches of about this size, each committed on its own.
@@ -15,41 +15,63 @@ BATCH_BYTES = 64 * 2**30
 ANY_AGE = "36500d"
 
 
-def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+def read_table(spark: SparkSession, table: str, path: str, thorough: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
-    The files are checked first, because Spark would silently read a missing column as nulls.
+    All files are checked first, because Spark would silently read a missing column as nulls.
+    Timestamp and array columns take a scan to check, so beyond the first file that is done only
+    if `thorough`. Jobs that load tables or use those columns ask for it.
     """
+    if files.is_folder(spark, path):
+        file_checks.check_files(spark, table, path, thorough)
     check_schema(table, spark.read.parquet(path).schema)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 class Inputs:
-    """The tables of an input folder. A table need only exist if a job asks for it."""
+    """The tables of an input folder. A table need only exist if a job asks for it.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With `before_week`, `baskets` and `coupons` hold only the rows of earlier weeks.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, before_week: int | None = None):
         self.spark = spark
         self.folder = folder
+        self.before_week = before_week
+
+    def before(self, week: int | None) -> "Inputs":
+        """The same folder without the purchases and offers from a week on, if one is given."""
+        if week is None or (self.before_week is not None and self.before_week <= week):
+            return self
+        return Inputs(self.spark, self.folder, week)
 
     def path(self, table: str) -> str:
         return files.join(self.folder, f"{table}.parquet")
 
-    def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, table, self.path(table))
+    def read(self, table: str, thorough: bool = False) -> DataFrame:
+        rows = read_table(self.spark, table, self.path(table), thorough)
+        if self.before_week is not None and table in ("baskets", "coupons"):
+            return rows.where(F.col("week") < self.before_week)
+        return rows
 
     def stream(self, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        """The table's present and future files as a stream, with the declared schema."""
-        reader = self.spark.readStream.schema(self.read(table).schema)
+        """The table's present and future files as a stream, with the declared schema.
+
+        A file that lacks or mistypes a column fails its batch, whenever it arrives.
+        """
+        self.read(table)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
         # A stream takes a folder or a pattern, and this pattern also fits a table of one file.
         pattern = files.join(self.folder, f"{{{table}.parquet}}")
-        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(pattern)
+        return file_checks.guarded_stream(reader, table, pattern)
 
     def fingerprint(self, *tables: str) -> dict[str, int]:
-        """Changes when the tables' files do, which tells a stale result from a reusable one."""
+        """Changes when the tables' rows may, which tells a stale result from a reusable one."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         listing = reader.load([self.path(table) for table in tables])
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return listing.agg(F.count("*").alias("files"), digest.alias("digest")).first().asDict()
+        found = listing.agg(F.count("*").alias("files"), digest.alias("digest")).first().asDict()
+        return found if self.before_week is None else {**found, "before_week": self.before_week}
 
     @cached_property
     def baskets(self) -> DataFrame:

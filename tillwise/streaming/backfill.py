@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.config import WEEK_ZERO
 from tillwise.plans.loading import deliveries
 from tillwise.sources import files
+from tillwise.sources.file_checks import schema_errors
 from tillwise.sources.inputs import Inputs
 from tillwise.streaming.live import LiveTable
 
@@ -17,8 +18,9 @@ def catch_up(live: LiveTable, landing: Inputs | None = None) -> DataFrame:
     """Start the table's streams, let them absorb all files that are new to them, and stop."""
     running = live.start(landing)
     try:
-        for query in running:
-            query.awaitTermination()
+        with schema_errors():
+            for query in running:
+                query.awaitTermination()
     finally:
         for query in running:
             query.stop()
@@ -31,7 +33,7 @@ def replay(live: LiveTable, cutoffs: Sequence[str] | None = None) -> DataFrame:
     The history is delivered to a landing folder up to each cutoff in turn, by default up to its
     median day. After each delivery the streams are started, and stopped once they have caught up.
     """
-    history = {table: live.inputs.read(table) for table in live.feeds}
+    history = {table: live.inputs.read(table, thorough=True) for table in live.feeds}
     if cutoffs is None:
         median = F.percentile_approx(F.col("loaded_at").cast("date"), 0.5)
         day = history[live.feeds[0]].select(median).first()[0] or WEEK_ZERO

@@ -34,6 +34,17 @@ def test_the_history_refuses_to_skip_a_week(awkward, workspace):
         history.merge_week(awkward.baskets, 87)
 
 
+def test_late_purchases_count_once_when_their_week_is_merged_again(awkward, workspace):
+    history = loading.PairHistory(workspace)
+    punctual = awkward.baskets.where("shopper <> 0 OR week NOT IN (40, 86)")
+    history.build(punctual, 86)
+    for week in (86, 87, 88, 89):
+        history.merge_week(punctual, week)
+    for week in (86, 40, 86):
+        history.merge_week(awkward.baskets, week)
+    assert_same_rows(history.read(), run_sql(awkward.folder, loading_sql.HISTORY_WEEKLY_UPSERT))
+
+
 def test_a_rerun_replaces_the_feature_tables(awkward, workspace):
     feature_store.store_feature_tables(awkward, workspace, 40)
     assert len(feature_store.store_feature_tables(awkward, workspace, 86)) == 13

@@ -3,11 +3,12 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.checks import assert_same_rows, run_sql
-from tests.tables import awkward_tables, write_file
+from tests.tables import awkward_tables, on_time, write_file
 from tillwise.queries import streams_sql
 from tillwise.sources.inputs import Inputs
 from tillwise.sources.stored import StoredOutput
@@ -24,7 +25,7 @@ TABLES = {
     offers.LiveOfferScores: streams_sql.STREAM_OFFER_SCORING,
 }
 
-# The ends of two shards, the start of one, and the weeks on either side of 0.
+# Weeks from all over the history, and those on either side of 0.
 LATE_WEEKS = {-1, 0, 7, 40, 87, None}
 
 
@@ -68,6 +69,27 @@ def test_late_rows_and_a_replayed_batch_count_once(
     assert_same_rows(side_by_side(follow_through_a_failure), run_sql(awkward.folder, TABLES[kind]))
 
 
+@pytest.mark.parametrize("kind", TABLES, ids=lambda kind: kind.name)
+def test_a_small_batch_writes_few_rows(spark, awkward, workspace, tmp_path, side_by_side, kind):
+    def rows_written_for_one_row(kind):
+        def rows_on_disk():
+            stored = Path(workspace.locate(kind.name)).rglob("part-*.parquet")
+            return sum(pq.read_metadata(path).num_rows for path in stored)
+
+        landing = tmp_path / kind.name
+        deliver(landing, kind.feeds, late=False)
+        live = kind(awkward, workspace)
+        catch_up(live, Inputs(spark, str(landing)))
+        before, feed = rows_on_disk(), kind.feeds[0]
+        write_file(landing / f"{feed}.parquet" / "one.parquet", feed, on_time((40, 500, 2, 20)))
+        catch_up(live, Inputs(spark, str(landing)))
+        return rows_on_disk() - before
+
+    # Baskets and windows also store the purchase. Prices are one row per product.
+    expected = {"live_baskets": 2, "live_category_windows": 6, "live_prices": 12}
+    assert side_by_side(rows_written_for_one_row) == expected.get(kind.name, 1)
+
+
 def test_keyless_rows_are_quarantined_once(spark, awkward, workspace):
     live = purchases.LivePurchases(awkward, workspace)
     catch_up(live)

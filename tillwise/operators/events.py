@@ -15,6 +15,9 @@ from tillwise.operators.layout import union_all
 # What is known about a key beyond the key itself.
 FACTS = ["target", "price", "offered", "discount"]
 
+# SQL that joins several results of `purchase_weeks`, in which a repeated purchase counts once.
+MERGE_WEEKS = {"weeks": "sort_array(array_distinct(flatten(collect_list(weeks))))"}
+
 
 def has_key() -> Column:
     return F.col("week").isNotNull() & F.col("shopper").isNotNull() & F.col("product").isNotNull()

@@ -9,17 +9,18 @@ from tillwise.columns import KEY
 from tillwise.operators import events
 from tillwise.operators.history import frequency_features
 from tillwise.sources.inputs import Inputs
+from tillwise.sources.merged import MergedTable
 from tillwise.sources.stored import Workspace
 
 
 def store_purchases(inputs: Inputs, workspace: Workspace) -> DataFrame:
     """Store `purchases`, and the rows without a complete key in `rejected_purchases`."""
-    return _store_events(inputs.baskets, "price", workspace, "purchases")
+    return _store_events(inputs.read("baskets", thorough=True), "price", workspace, "purchases")
 
 
 def store_offers(inputs: Inputs, workspace: Workspace) -> DataFrame:
     """Store `offers`, and the rows without a complete key in `rejected_offers`."""
-    return _store_events(inputs.coupons, "discount", workspace, "offers")
+    return _store_events(inputs.read("coupons", thorough=True), "discount", workspace, "offers")
 
 
 def _store_events(raw: DataFrame, amount: str, workspace: Workspace, name: str) -> DataFrame:
@@ -68,47 +69,40 @@ class CurrentPrices:
 
 
 class PairHistory:
-    """Purchase counts per shopper and product, rolled forward by the week instead of rebuilt."""
+    """Purchase counts per shopper and product, rolled forward by the week instead of rebuilt.
+
+    It stores the weeks in which each pair was bought, and a merge writes only that week's pairs.
+    """
+
+    key = ("shopper", "product")
 
     def __init__(self, workspace: Workspace):
-        self.table = workspace.table("pair_history")
+        self.table = MergedTable.at(workspace, "pair_weeks")
 
     def build(self, baskets: DataFrame, split_week: int) -> None:
         """Store the history of all weeks before `split_week`."""
-        rows = self._entries(baskets.where(F.col("week") < split_week))
-        self._store(rows, built_at=split_week, split_week=split_week)
+        pairs = events.purchase_weeks(baskets.where(F.col("week") < split_week))
+        state = {"built_at": split_week, "split_week": split_week}
+        self.table.replace(pairs, self.key, events.MERGE_WEEKS, **state)
 
     def merge_week(self, baskets: DataFrame, week: int) -> None:
-        """Add the next week's purchases. A week that is already in the history is ignored."""
+        """Add the next week, or the late purchases of an earlier one. Each purchase counts once."""
         state = self.table.record()
         if week > state["split_week"]:
             raise ValueError(f"week {state['split_week']} has to be merged before week {week}")
-        if week == state["split_week"]:
-            added = self._entries(baskets.where(F.col("week") == week))
-            rows = self.table.read().unionByName(added)
-            self._store(rows, built_at=state["built_at"], split_week=week + 1)
+        pairs = events.purchase_weeks(baskets.where(F.col("week") == week))
+        state = {"built_at": state["built_at"], "split_week": max(state["split_week"], week + 1)}
+        self.table.upsert(pairs, self.key, events.MERGE_WEEKS, **state)
 
     def read(self) -> DataFrame:
         """The history, with each pair's `status` compared with the last full build."""
         state = self.table.record()
+        purchases, last_week = F.size("weeks").cast("long"), F.array_max("weeks")
         status = (
-            F.when(F.col("first_week") >= state["built_at"], "inserted")
-            .when(F.col("last_week") < state["built_at"], "kept")
+            F.when(F.array_min("weeks") >= state["built_at"], "inserted")
+            .when(last_week < state["built_at"], "kept")
             .otherwise("updated")
         )
-        features = frequency_features("product", F.col("purchases"), state["split_week"])
-        return self.table.read().withColumns({**features, "status": status}).drop("first_week")
-
-    @staticmethod
-    def _entries(baskets: DataFrame) -> DataFrame:
-        return events.purchases(baskets).selectExpr(
-            "shopper", "product", "1L AS purchases", "week AS first_week", "week AS last_week"
-        )
-
-    def _store(self, entries: DataFrame, built_at: int, split_week: int) -> None:
-        pairs = entries.groupBy("shopper", "product").agg(
-            F.sum("purchases").alias("purchases"),
-            F.min("first_week").alias("first_week"),
-            F.max("last_week").alias("last_week"),
-        )
-        self.table.write(pairs, built_at=built_at, split_week=split_week)
+        features = frequency_features("product", purchases, state["split_week"])
+        added = {"purchases": purchases, "last_week": last_week, **features, "status": status}
+        return self.table.read().withColumns(added).drop("weeks")

@@ -1,9 +1,9 @@
 """What all stream-fed tables have in common.
 
 Rows may be late by any amount and none may be dropped, so no watermark could ever release
-state. The state therefore lives in the stored table itself, and each batch is merged into it.
-A table notes its last batch in the same step that stores it, so a batch that Spark replays after
-a failure counts once.
+state. The state therefore lives in the stored table itself, to which a batch adds only the keys
+that it changes. A table notes its last batch in the same step that stores it, so a batch that
+Spark replays after a failure counts once.
 """
 
 from abc import ABC, abstractmethod
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwise.sources.inputs import Inputs
+from tillwise.sources.merged import MergedTable
 from tillwise.sources.stored import StoredOutput, Workspace
 
 
@@ -27,6 +28,10 @@ class LiveTable(ABC):
         self.inputs = inputs
         self.workspace = workspace
 
+    def part(self, name: str) -> MergedTable:
+        """One of the stored tables that this result consists of."""
+        return MergedTable.at(self.workspace, self.name, name)
+
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The stream whose batches `absorb` takes."""

@@ -7,8 +7,8 @@ from tillwise.columns import KEY
 from tillwise.coupons import response
 from tillwise.functions.values import or_zero
 from tillwise.operators import events
+from tillwise.operators.layout import by_shopper, join_in_place, store_by_shopper
 from tillwise.sources.inputs import Inputs
-from tillwise.sources.scratch import materialize
 from tillwise.sources.stored import Workspace
 from tillwise.streaming.live import LiveTable, lacks
 
@@ -21,8 +21,7 @@ class LiveRedemptions(LiveTable):
 
     def __init__(self, inputs: Inputs, workspace: Workspace):
         super().__init__(inputs, workspace)
-        self.activity = workspace.weekly_table(self.name, "activity")
-        self.table = workspace.weekly_table(self.name, "offers")
+        self.activity = self.part("activity")
 
     def changes(self, baskets: DataFrame, coupons: DataFrame) -> DataFrame:
         return events.fact_rows(baskets, coupons)
@@ -30,14 +29,12 @@ class LiveRedemptions(LiveTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # Purchases without an offer stay in `activity`, since their offer may yet come.
         if lacks(self.activity, batch_id):
-            self.activity.upsert(batch, KEY, events.merge_facts(), batch_id=batch_id)
-        if lacks(self.table, batch_id):
-            offers = self.activity.read(self.activity.shards_of(batch)).where("offered")
-            matched = offers.selectExpr(*KEY, "discount", "target = 1 AS redeemed", "price")
-            self.table.replace_shards(matched, batch_id=batch_id)
+            merge = {name: f"max({name})" for name in events.FACTS}
+            self.activity.upsert(batch, KEY, merge, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        offers = self.activity.read().where("offered")
+        return offers.selectExpr(*KEY, "discount", "target = 1 AS redeemed", "price")
 
 
 class LiveOfferScores(LiveTable):
@@ -50,34 +47,38 @@ class LiveOfferScores(LiveTable):
         super().__init__(inputs, workspace)
         weights = inputs.read("response_model")
         self.catalogue = response.scored_products(inputs.products, weights, inputs.baskets)
-        self.history = materialize(events.purchase_weeks(inputs.baskets))
-        self.offers = workspace.weekly_table(self.name, "offers")
-        self.table = workspace.weekly_table(self.name, "scores")
+        self.history = store_by_shopper(events.purchase_weeks(inputs.baskets))
+        self.table = self.part("scores")
 
     def changes(self, coupons: DataFrame) -> DataFrame:
         return self.catalogue.label(events.keyed(coupons), how="inner").select(*KEY, "discount")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if lacks(self.offers, batch_id):
-            self.offers.upsert(batch, KEY, [F.max("discount").alias("discount")], batch_id=batch_id)
         if lacks(self.table, batch_id):
-            touched = self.offers.read(self.offers.shards_of(batch))
-            self.table.replace_shards(self._score(touched), batch_id=batch_id)
+            # Of an offer's scores, the one for its highest discount wins.
+            scores = self._score(events.offers(batch))
+            self.table.upsert(scores, KEY, {"score": "max(score)"}, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        scores = self.table.read().select(*KEY, "score.*")
+        return scores.withColumn("discount", or_zero("discount"))
 
     def _score(self, offers: DataFrame) -> DataFrame:
+        """The offers travel to their shoppers' stored history, which is never shuffled again."""
         week, discount, covered = F.col("week"), or_zero("discount"), F.lit(True)
-        earlier = F.array_size(F.filter("weeks", lambda bought: bought < week))
+        entries = F.collect_list(F.struct("product", "weeks"))
+        concerned = self.history.join(by_shopper(offers), "shopper", "left_semi")
+        histories = concerned.groupBy("shopper").agg(F.map_from_entries(entries).alias("bought"))
+        weeks = F.try_element_at("bought", F.col("product"))
+        earlier = F.array_size(F.filter(weeks, lambda bought: bought < week))
+        score = F.struct(
+            "discount",
+            response.probability(discount, covered).alias("probability"),
+            response.revenue(discount, covered).alias("expected_revenue"),
+        )
         return (
-            offers.join(self.history, ["shopper", "product"], "left")
+            join_in_place(by_shopper(offers), histories)
             .withColumn("history", or_zero(F.when(week >= 1, earlier / week)))
             .join(self.catalogue.lookup(), "product")
-            .select(
-                *KEY,
-                discount.alias("discount"),
-                response.probability(discount, covered).alias("probability"),
-                response.revenue(discount, covered).alias("expected_revenue"),
-            )
+            .select(*KEY, score.alias("score"))
         )

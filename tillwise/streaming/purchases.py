@@ -22,7 +22,7 @@ class LivePurchases(LiveTable):
 
     def __init__(self, inputs: Inputs, workspace: Workspace):
         super().__init__(inputs, workspace)
-        self.table = workspace.weekly_table(self.name, "purchases")
+        self.table = self.part("purchases")
         self.quarantine = workspace.locate(self.name, "rejected")
 
     def changes(self, baskets: DataFrame) -> DataFrame:
@@ -33,11 +33,11 @@ class LivePurchases(LiveTable):
         return {**super().writers(baskets), "rejected": rejects.option("path", self.quarantine)}
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        merge = [
-            F.max("price").alias("price"),
-            F.sum("source_rows").alias("source_rows"),
-            F.min("loaded_at").alias("loaded_at"),
-        ]
+        merge = {
+            "price": "max(price)",
+            "source_rows": "sum(source_rows)",
+            "loaded_at": "min(loaded_at)",
+        }
         if lacks(self.table, batch_id):
             self.table.upsert(batch, KEY, merge, batch_id=batch_id)
 
@@ -81,21 +81,24 @@ class LiveBaskets(LiveTable):
 
     def __init__(self, inputs: Inputs, workspace: Workspace):
         super().__init__(inputs, workspace)
-        self.purchases = workspace.weekly_table(self.name, "purchases")
-        self.table = workspace.weekly_table(self.name, "baskets")
+        self.purchases = self.part("purchases")
+        self.table = self.part("baskets")
 
     def changes(self, baskets: DataFrame) -> DataFrame:
         return events.keyed(baskets).select(*KEY, "price")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if lacks(self.purchases, batch_id):
-            self.purchases.upsert(batch, KEY, [F.max("price").alias("price")], batch_id=batch_id)
+            self.purchases.upsert(batch, KEY, {"price": "max(price)"}, batch_id=batch_id)
         if lacks(self.table, batch_id):
-            touched = self.purchases.read(self.purchases.shards_of(batch))
-            self.table.replace_shards(events.basket_contents(touched), batch_id=batch_id)
+            key = ["week", "shopper"]
+            baskets = events.basket_contents(self.purchases.matching(batch.select(*key)))
+            newest = {name: f"max_by({name}, batch)" for name in baskets.drop(*key).columns}
+            revised = baskets.withColumn("batch", F.lit(batch_id).cast("long"))
+            self.table.upsert(revised, key, newest | {"batch": "max(batch)"}, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("batch")
 
 
 class LiveProductHistory(LiveTable):
@@ -106,21 +109,16 @@ class LiveProductHistory(LiveTable):
     def __init__(self, inputs: Inputs, workspace: Workspace, split_week: int = PREDICTION_WEEK):
         super().__init__(inputs, workspace)
         self.split_week = split_week
-        self.table = workspace.table(self.name, "history")
+        self.table = self.part("history")
 
     def changes(self, baskets: DataFrame) -> DataFrame:
         return events.keyed(baskets).where(F.col("week") < self.split_week).select(*KEY)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if not lacks(self.table, batch_id):
-            return
-        # The set of weeks, which the calendar bounds, is what makes a repeated row count once.
-        pairs = events.purchase_weeks(batch)
-        if self.table.exists():
-            weeks = F.sort_array(F.array_distinct(F.flatten(F.collect_list("weeks"))))
-            both = pairs.unionByName(self.table.read())
-            pairs = both.groupBy("shopper", "product").agg(weeks.alias("weeks"))
-        self.table.write(pairs, batch_id=batch_id)
+        if lacks(self.table, batch_id):
+            # The set of weeks, which the calendar bounds, is what makes a repeated row count once.
+            pairs = events.purchase_weeks(batch)
+            self.table.upsert(pairs, ["shopper", "product"], events.MERGE_WEEKS, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         purchases, last_week = F.size("weeks"), F.element_at("weeks", -1)
@@ -139,38 +137,40 @@ class LiveCategoryWindows(LiveTable):
     """Each shopper's purchases per category in the 3 and 5 calendar weeks before every week."""
 
     name = "live_category_windows"
+    key = ("week", "shopper", "category")
     spans = (3, 5)
 
     def __init__(self, inputs: Inputs, workspace: Workspace):
         super().__init__(inputs, workspace)
         self.catalogue = listed_products(inputs.products)
-        self.purchases = workspace.weekly_table(self.name, "purchases")
-        self.table = workspace.weekly_table(self.name, "windows")
+        self.purchases = self.part("purchases")
+        self.table = self.part("windows")
 
     def changes(self, baskets: DataFrame) -> DataFrame:
         return self.catalogue.label(events.keyed(baskets).select(*KEY), "category", how="inner")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if lacks(self.purchases, batch_id):
-            merge = [F.max("category").alias("category")]
-            self.purchases.upsert(batch, KEY, merge, batch_id=batch_id)
+            noted = batch.withColumn("first_batch", F.lit(batch_id).cast("long"))
+            merge = {"category": "max(category)", "first_batch": "min(first_batch)"}
+            self.purchases.upsert(noted, KEY, merge, batch_id=batch_id)
         if lacks(self.table, batch_id):
-            # A shard is longer than any span, so a window draws on its own and the one before.
-            revised = self.table.shards_of(self._into_later_weeks(batch.select("week").distinct()))
-            sources = self.purchases.read({*revised, *[shard - 1 for shard in revised]})
-            windows = self.table.within(self._windows(sources), revised)
-            self.table.replace_shards(windows, batch_id=batch_id)
+            # Counts add up, so a batch contributes the windows of the purchases that are new in it.
+            touched = self.purchases.matching(batch.select(*KEY))
+            windows = self._windows(touched.where(F.col("first_batch") == batch_id))
+            sums = {name: f"sum({name})" for name in windows.drop(*self.key).columns}
+            self.table.upsert(windows, self.key, sums, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _windows(self, purchases: DataFrame) -> DataFrame:
-        key = ["week", "shopper", "category"]
         sums = [
             or_zero(F.sum(F.when(F.col("age") <= span, F.col("count")))).alias(f"last_{span}_weeks")
             for span in self.spans
         ]
-        return self._into_later_weeks(purchases.groupBy(*key).count()).groupBy(*key).agg(*sums)
+        weekly = purchases.groupBy(*self.key).count()
+        return self._into_later_weeks(weekly).groupBy(*self.key).agg(*sums)
 
     def _into_later_weeks(self, rows: DataFrame) -> DataFrame:
         """Move a copy of each row into every week whose windows can see it."""

@@ -14,11 +14,12 @@ from tillwise.sources.scratch import materialize
 VECTOR_SIZE = 100
 CONTEXT_SIZE = 20
 
-# Baskets are read again, up to MAX_PASSES times, until the mean product has been seen this often.
-SIGHTINGS_PER_PRODUCT = 2_000
-MAX_PASSES = 5
+# All baskets are read this often, however many there are.
+PASSES = 5
 
-# Each task trains a copy of the vectors on its baskets, and the copies are averaged.
+# Each task trains a copy of the vectors on its baskets, and the copies are averaged. Their number
+# depends on the data alone, so that the size of the cluster doesn't change what is learned.
+MIN_TASKS = 8
 MIN_TASK_PURCHASES = 5_000
 MAX_TASK_PURCHASES = 10_000_000
 
@@ -29,6 +30,7 @@ def learn_vectors(
     """`product`, `n_baskets` and `vector` of every product that is in some basket.
 
     No product is dropped for being rare or frequent. With `shoppers`, only their baskets count.
+    MLlib counts a product's baskets in 32 bits; should it lose a product that way, this raises.
     """
     spark = baskets.sparkSession
     sentences = materialize(_sentences(baskets, shoppers, seed))
@@ -37,18 +39,23 @@ def learn_vectors(
     if not n_products:
         return spark.createDataFrame([], "product long, n_baskets long, vector array<double>")
 
-    tasks = min(spark.sparkContext.defaultParallelism, n_purchases // MIN_TASK_PURCHASES)
+    tasks = min(MIN_TASKS, n_purchases // MIN_TASK_PURCHASES)
+    tasks = max(tasks, ceil(n_purchases / MAX_TASK_PURCHASES))
     skip_gram = Word2Vec(
         inputCol="words",
         vectorSize=VECTOR_SIZE,
         windowSize=CONTEXT_SIZE,
         minCount=1,
         maxSentenceLength=n_products,
-        maxIter=min(ceil(SIGHTINGS_PER_PRODUCT * n_products / n_purchases), MAX_PASSES),
-        numPartitions=max(tasks, ceil(n_purchases / MAX_TASK_PURCHASES)),
+        maxIter=PASSES,
+        numPartitions=tasks,
         seed=seed,
     )
-    return counts.join(skip_gram.fit(sentences).getVectors(), "word").select(
+    in_order = sentences.repartition(tasks, "lot").sortWithinPartitions("lot")
+    vectors = skip_gram.fit(in_order).getVectors()
+    if (n_learned := vectors.count()) != n_products:
+        raise RuntimeError(f"only {n_learned} of {n_products} products got a vector")
+    return counts.join(vectors, "word").select(
         F.col("word").cast("long").alias("product"),
         F.col("count").alias("n_baskets"),
         vector_to_array("vector").alias("vector"),
@@ -67,4 +74,5 @@ def _sentences(baskets: DataFrame, shoppers: DataFrame | None, seed: int) -> Dat
             F.xxhash64(F.lit(seed), "week", "shopper", product).alias("lot"), product.alias("id")
         ),
     )
-    return contents.select(F.sort_array(lots)["id"].cast("array<string>").alias("words"))
+    words = F.sort_array(lots)["id"].cast("array<string>").alias("words")
+    return contents.select(F.xxhash64(F.lit(seed), "week", "shopper").alias("lot"), words)

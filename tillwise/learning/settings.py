@@ -25,7 +25,7 @@ class TreeSettings:
     min_leaf_rows: int = 20
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
-    max_rounds: int = 15
+    max_rounds: int = 100
     param_set: int | None = None
 
     @classmethod

@@ -5,6 +5,10 @@ import re
 import pytest
 
 from tests.checks import session_settings
+from tillwise.learning.coding import FeatureCoding
+from tillwise.operators import layout
+from tillwise.operators.features import FeatureBuilder
+from tillwise.operators.split import Split
 from tillwise.queries import all_queries
 
 QUERIES = all_queries()
@@ -52,3 +56,45 @@ def test_filters_and_projections_reach_the_scan(plan_of):
 
 def test_purchases_meet_offers_in_a_single_shuffle(plan_of):
     assert plan_of("combine_basket_coupon").count("hashpartitioning") == 1
+
+
+@pytest.fixture
+def shuffles_of(spark, monkeypatch, capsys):
+    """The columns of each shuffle of a plan, when shoppers are too many to broadcast."""
+
+    def explain(build) -> list[set[str]]:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            with monkeypatch.context() as patch:
+                patch.setattr(layout, "BROADCAST_ROWS", 2)
+                build().explain("formatted")
+        moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in moved]
+
+    return explain
+
+
+def n_wide(shuffles: list[set[str]]) -> int:
+    return sum("ratio_product_count" in columns for columns in shuffles)
+
+
+def test_a_fit_shuffles_its_rows_once_and_scoring_not_at_all(awkward_folds, shuffles_of):
+    rows = awkward_folds.training_rows()
+    coding = FeatureCoding.fit(rows)
+    builder = FeatureBuilder.at(awkward_folds.assortment.panel(), Split(89))
+    assert n_wide(shuffles_of(lambda: coding.assemble(rows, "target", tasks=5))) == 1
+    assert n_wide(shuffles_of(lambda: coding.assemble(awkward_folds.test_week(89)))) == 0
+    assert n_wide(shuffles_of(lambda: coding.assemble(builder.test_rows()))) == 0
+
+
+def test_balancing_a_validation_week_shuffles_no_cells(awkward_folds, shuffles_of):
+    shuffles = shuffles_of(lambda: awkward_folds.validation_week(86))
+    assert shuffles and not any("product" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("strict_past", [False, True])
+def test_folds_never_shuffle_the_stored_history(awkward_folds, shuffles_of, strict_past):
+    split = Split(86, chunk_size=100, strict_past=strict_past)
+    builder = FeatureBuilder.at(awkward_folds.assortment.panel(), split)
+    for part in (builder.training_rows, builder.test_rows):
+        shuffles = shuffles_of(part)
+        assert shuffles and not any(columns & {"week", "product"} for columns in shuffles)

@@ -1,14 +1,17 @@
 from math import inf, nan
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Word2Vec
 
 from tests.checks import assert_same_rows, run_sql, session_settings
 from tests.tables import write_tables
+from tillwise.columns import FEATURED
 from tillwise.learning.clustering import cluster
 from tillwise.learning.embedding import learn_vectors
 from tillwise.operators import affinity, events
-from tillwise.queries import products, products_sql
+from tillwise.queries import datasets, products, products_sql
 
 VECTORS = "product long, vector array<double>"
 
@@ -52,10 +55,35 @@ def test_vectors_can_be_learned_from_some_shoppers_only(awkward):
     assert [(row.product, row.n_baskets) for row in vectors.collect()] == [(777, 2)]
 
 
-def test_vector_columns_are_named_in_order(spark, awkward_dir):
+def test_vector_columns_hold_the_vector_in_order(spark, awkward_dir):
+    names = [f"vec_{index}" for index in range(100)]
+    vectors = products.product_vectors(spark, awkward_dir).collect()
+    vectors = {row.product: pytest.approx(row.vector) for row in vectors}
     wide = products.product_vector_columns(spark, awkward_dir)
-    assert wide.columns == ["product", *[f"vec_{index}" for index in range(100)]]
-    assert wide.dropna().count() == 12
+    assert wide.columns == ["product", *names]
+    assert {product: numbers for product, *numbers in wide.collect()} == vectors
+    assert len(vectors) == 12
+
+    featured = datasets.featured_test_vectors(spark, awkward_dir)
+    assert featured.columns == [*FEATURED, *names]
+    cells = featured.select("product", *names).collect()
+    assert len(cells) == 13 * 10
+    assert all(numbers == vectors[product] for product, *numbers in cells)
+
+
+@pytest.mark.parametrize(("n_purchases", "tasks"), [(100, 1), (20_000, 4), (400_000, 8)])
+def test_passes_are_fixed_tasks_follow_the_data_and_a_lost_product_is_noticed(
+    spark, monkeypatch, n_purchases, tasks
+):
+    def lose_a_product(skip_gram, _):
+        assert (skip_gram.getMaxIter(), skip_gram.getNumPartitions()) == (5, tasks)
+        return SimpleNamespace(getVectors=lambda: spark.range(9))
+
+    monkeypatch.setattr(Word2Vec, "fit", lose_a_product)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    baskets = spark.range(n_purchases).selectExpr("1 week", "id div 10 shopper", "id % 10 product")
+    with pytest.raises(RuntimeError, match="only 9 of 10 products"):
+        learn_vectors(baskets)
 
 
 def test_no_baskets_give_no_vectors_neighbours_or_categories(spark, tmp_path):

@@ -7,10 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import on_time, write_file, write_tables
+from tests.tables import in_week, on_time, write_file, write_tables
+from tillwise.queries import loading
+from tillwise.sources import merged
+from tillwise.sources.clustered import Buckets
 from tillwise.sources.inputs import Inputs
+from tillwise.sources.merged import MergedTable
 from tillwise.sources.schemas import SchemaError
 from tillwise.sources.scratch import CHECKPOINT_SETTING, checkpoint_root, materialize
+from tillwise.sources.stored import Workspace
+from tillwise.streaming.backfill import catch_up
+from tillwise.streaming.purchases import LiveProductHistory
 
 
 def rows_of(table) -> list[tuple]:
@@ -26,6 +33,48 @@ def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path):
             read("baskets")
 
 
+def write_odd_file(folder: Path, table: str, **changes) -> None:
+    """Add a deliberately broken file to a table. A column that is changed to None is left out."""
+    week, amount = pa.array([1], pa.int32()), pa.array([5], pa.int32())
+    columns = {"week": week, "shopper": [2], "product": [1], "price": [5], "discount": amount}
+    columns |= {"loaded_at": [in_week(1)], **changes}
+    rows = pa.table({name: values for name, values in columns.items() if values is not None})
+    pq.write_table(rows, folder / f"{table}.parquet" / "part-1.parquet")
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "changes", "complaint"),
+    [
+        (loading.load_baskets, "baskets", {"price": None}, "price is missing in .*part-1"),
+        (loading.load_baskets, "baskets", {"price": ["5"]}, "part-1.* mistypes .*price"),
+        (loading.load_coupons, "coupons", {"discount": None}, "discount is missing in .*part-1"),
+        (loading.load_coupons, "coupons", {"discount": [5]}, "part-1.* mistypes .*discount"),
+        (loading.validate_inputs, "coupons", {"loaded_at": None}, "loaded_at is missing"),
+        (loading.validate_inputs, "baskets", {"loaded_at": ["now"]}, "mistypes .*loaded_at"),
+        (loading.history_weekly_upsert, "baskets", {"week": None}, "week is missing"),
+        (loading.history_weekly_upsert, "baskets", {"shopper": [2.0]}, "mistypes .*shopper"),
+    ],
+)
+def test_a_bad_second_file_is_named(spark, tmp_path, query, table, changes, complaint):
+    good = on_time((1, 1, 1, None))
+    folder = write_tables(tmp_path, baskets=good, coupons=good)
+    write_odd_file(tmp_path, table, **changes)
+    with pytest.raises(SchemaError, match=complaint):
+        query(spark, folder)
+
+
+@pytest.mark.parametrize("price", [None, ["5"]])
+def test_a_bad_file_that_reaches_a_stream_later_is_caught(spark, tmp_path, workspace, price):
+    inputs = Inputs(spark, write_tables(tmp_path, baskets=on_time((1, 1, 1, None))))
+    live = LiveProductHistory(inputs, workspace)
+    catch_up(live)
+    opened = inputs.stream("baskets")
+    write_odd_file(tmp_path, "baskets", price=price)
+    with pytest.raises(SchemaError, match="part-1"):
+        catch_up(live, SimpleNamespace(stream=lambda _: opened))
+    assert live.read().count() == 1
+
+
 def test_fingerprint_changes_when_a_file_arrives(spark, tmp_path):
     inputs = Inputs(spark, write_tables(tmp_path))
     before = inputs.fingerprint("baskets")
@@ -93,3 +142,26 @@ def test_put_replaces_by_key_and_keeps_the_rest(spark, workspace):
     table.put(spark.createDataFrame([(1, "a"), (2, "b"), (40, "c")], schema), ["week"])
     table.put(spark.createDataFrame([(2, None), (3, "d")], schema), ["week"])
     assert rows_of(table) == [(1, "a"), (2, None), (3, "d"), (40, "c")]
+
+
+def test_small_segments_are_compacted_and_a_large_one_is_left_alone(spark, workspace, monkeypatch):
+    monkeypatch.setattr(merged, "FAN_IN", 3)
+    table, merge = MergedTable.at(workspace, "totals"), {"n": "sum(n)"}
+    table.upsert(spark.range(50_000).selectExpr("id AS week", "1L AS n"), ["week"], merge)
+    (large,) = table.record()["segments"]
+    for batch in range(5):
+        table.upsert(spark.range(batch + 1).selectExpr("id AS week", "10L AS n"), ["week"], merge)
+        assert large in table.record()["segments"] and len(table.record()["segments"]) <= 3
+    wanted = spark.createDataFrame([(0,), (0,), (4,), (5,)], "week long")
+    assert sorted(map(tuple, table.matching(wanted).collect())) == [(0, 51), (4, 11), (5, 1)]
+    assert table.read().count() == 50_000
+
+
+def test_bucketed_rows_come_back_partitioned_and_leave_no_table_behind(spark, tmp_path, capsys):
+    table = Workspace(spark, str(tmp_path / "it's an odd name")).table("numbers")
+    table.write(spark.range(100).selectExpr("id % 10 AS shopper"), Buckets("shopper", 3))
+    counts = table.read(bucketed=True).groupBy("shopper").count()
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert dict(counts.collect()) == dict.fromkeys(range(10), 10)
+    assert spark.sql("SHOW TABLES LIKE 'tillwise*'").isEmpty()

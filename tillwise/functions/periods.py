@@ -1,6 +1,6 @@
 """Whole-number buckets of ids and of time."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.config import WEEK_ZERO
@@ -37,3 +37,8 @@ def week_index(weeks: Column) -> Column:
         .when(F.get(weeks, from_end) == week, from_end)
         .otherwise(F.array_position(weeks, week).cast("int") - 1)
     )
+
+
+def earlier_weeks(*by: str) -> WindowSpec:
+    """The rows of a group that lie in strictly earlier weeks."""
+    return Window.partitionBy(*by).orderBy("week").rangeBetween(Window.unboundedPreceding, -1)

@@ -8,10 +8,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.columns import FLAGS, IDS, KEY, NOT_FEATURES
+from tillwise.columns import FLAGS, IDS, KEY, LEVELS, NOT_FEATURES
 from tillwise.learning.embedding import VECTOR_SIZE
 from tillwise.operators.catalogue import Catalogue
-from tillwise.operators.layout import broadcast_if_small, with_position
+from tillwise.operators.layout import (
+    BROADCAST_CATALOGUE_ROWS,
+    broadcast_if_small,
+    fetch_if_small,
+    with_position,
+)
 from tillwise.session import in_parallel
 from tillwise.sources import files
 from tillwise.sources.scratch import materialize
@@ -37,6 +42,13 @@ def vector_elements() -> dict[str, str]:
     return {name: f"vector[{index}]" for index, name in enumerate(VECTOR_FEATURES)}
 
 
+def with_vector_columns(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add a column for each number of the product's vector."""
+    lookup = broadcast_if_small(vectors.select("product", "vector"), BROADCAST_VECTORS)
+    columns = [f"{element} AS {name}" for name, element in vector_elements().items()]
+    return rows.join(lookup, "product", "left").selectExpr(*rows.columns, *columns)
+
+
 def with_feature_list(rows: DataFrame, shoppers: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add `features`, for export to any learner: ids, flags, then the other features by name.
 
@@ -110,12 +122,17 @@ class FeatureCoding:
     def with_lookups(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Join the rates and vectors that `numbers` refers to.
 
-        With `tasks`, the rows are spread evenly over that many partitions, in a repeatable order.
+        Rows that are partitioned by shopper stay where they are, however many shoppers there are.
+        With `tasks`, they are first shuffled so, and then put in a repeatable order.
         """
-        for name, table in self._rate_lookups.items():
+        for name, table in self._catalogue_lookups.items():
             rows = rows.join(table, name, "left")
         if tasks:
-            rows = rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
+            shoppers = self._rates_of("shopper").repartition(tasks, "shopper").hint("shuffle_hash")
+            rows = rows.repartition(tasks, "shopper").join(shoppers, "shopper", "left")
+            rows = rows.sortWithinPartitions(*KEY)
+        else:
+            rows = rows.join(self._shopper_lookup, "shopper", "left")
         return rows if self.vectors is None else rows.join(self._vector_lookup, "product", "left")
 
     def numbers(self) -> dict[str, str]:
@@ -129,10 +146,21 @@ class FeatureCoding:
         features = array_to_vector(F.expr(f"array({', '.join(self.numbers().values())})"))
         return self.with_lookups(rows, tasks).select(*keep, features.alias("features"))
 
+    def _rates_of(self, name: str) -> DataFrame:
+        return self.rates.selectExpr(name, f"rate AS {name}_rate").dropna()
+
     @cached_property
-    def _rate_lookups(self) -> dict[str, DataFrame]:
-        tables = [self.rates.selectExpr(name, f"rate AS {name}_rate").dropna() for name in IDS]
-        return dict(zip(IDS, in_parallel(self.rates.sparkSession, broadcast_if_small, tables)))
+    def _shopper_lookup(self) -> DataFrame:
+        """Too many shoppers for a broadcast are joined by hash, which spares the rows a sort."""
+        rates = self._rates_of("shopper")
+        return rates.hint("shuffle_hash" if fetch_if_small(rates) is None else "broadcast")
+
+    @cached_property
+    def _catalogue_lookups(self) -> dict[str, DataFrame]:
+        def lookup(name: str) -> DataFrame:
+            return broadcast_if_small(self._rates_of(name), BROADCAST_CATALOGUE_ROWS)
+
+        return dict(zip(LEVELS, in_parallel(self.rates.sparkSession, lookup, LEVELS)))
 
     @cached_property
     def _vector_lookup(self) -> DataFrame:

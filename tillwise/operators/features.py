@@ -6,14 +6,16 @@ last, in the task that holds their shopper.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.columns import FEATURED, FINAL, KEY, LEVELS, MERGED
+from tillwise.columns import FEATURED, FINAL, KEY, LEVELS, MERGED, SPENDING, VARIETY
 from tillwise.config import SEED
 from tillwise.functions.values import discounted_price, or_zero, yes_no
-from tillwise.operators import events, history, offers, timing
+from tillwise.operators import events, history, offers, past, timing
+from tillwise.operators.dimension import Dimension
 from tillwise.operators.grid import facts_by_week, with_facts
 from tillwise.operators.layout import by_shopper, join_in_place, union_all
 from tillwise.operators.panel import Panel
@@ -23,11 +25,15 @@ from tillwise.operators.split import Split
 
 @dataclass(frozen=True)
 class FeatureBuilder:
-    """The feature tables of a panel at one split. `profiles` is the split's `Panel.profiles`."""
+    """The feature tables of a panel at one split.
+
+    `profiles` is the split's `Panel.profiles`. A strict split also has the `past.market`.
+    """
 
     panel: Panel
     split: Split
     profiles: DataFrame
+    market: DataFrame | None = None
 
     @classmethod
     def at(cls, panel: Panel, split: Split) -> "FeatureBuilder":
@@ -36,11 +42,24 @@ class FeatureBuilder:
     @classmethod
     def at_each(cls, panel: Panel, splits: Sequence[Split]) -> list["FeatureBuilder"]:
         """One builder per split. Their profiles come from the same passes over the panel."""
-        profiles = panel.profiles(splits)
+        profiles, market = panel.profiles(splits), None
+        if splits[0].strict_past:
+            calendars = profiles.select(F.explode(F.array_append("weeks", F.col("split_week"))))
+            weeks = [week for (week,) in calendars.distinct().collect()]
+            market = past.market(panel.activity, panel.catalogue, weeks)
         return [
-            cls(panel, split, profiles.where(F.col("split_week") == split.week)) for split in splits
+            cls(panel, split, profiles.where(F.col("split_week") == split.week), market)
+            for split in splits
         ]
 
+    @cached_property
+    def priced_products(self) -> Dimension:
+        """The products that have an original price in the split week."""
+        prices = self.panel.catalogue.rows
+        if self.split.strict_past:
+            prices = self.split.apart(self.market).test
+        return Dimension.of(prices.where("original_price IS NOT NULL").select("product"), "product")
+
     def all_cells(self) -> DataFrame:
         """Every cell up to and including the test week, with all features but the timing."""
         panel, split = self.panel, self.split
@@ -59,7 +78,7 @@ class FeatureBuilder:
         with_test_week = F.when(F.col("has_test_week"), F.array_append("weeks", split.week))
         calendar = F.transform(
             with_test_week.otherwise(F.col("weeks")),
-            lambda week: F.struct(week.alias("week"), _counted_coupons(week).alias("coupons")),
+            lambda own: F.struct(own.alias("week"), self._counted_coupons(own).alias("coupons")),
         )
         roster = self._roster(split.through_test(panel.offers)).withColumn("calendar", calendar)
         pairs = join_in_place(pairs, roster).withColumns(self._history())
@@ -76,14 +95,15 @@ class FeatureBuilder:
     def training_rows(self, seed: int = SEED) -> DataFrame:
         """The balanced sample of the training cells. Its features describe the whole grid."""
         panel, split = self.panel, self.split
-        calendar = F.transform("weeks", _counted_coupons)
+        calendar = F.transform("weeks", self._counted_coupons)
         roster = self._roster(split.training(panel.offers)).withColumn("calendar", calendar)
+        roster = self._with_habits(roster, F.transform("weeks", past.habits_before))
         draw = Draw.within(split, seed)
         drawn = draw_negatives(split.training(panel.activity), roster, panel.catalogue, draw)
         cells = timing.with_timing(sampled_cells(timing.index_purchases(drawn)), split)
         added = self._history("week" if split.strict_past else "split_week")
         added["coupons"] = F.get("calendar", F.col("index"))
-        return self._finish(cells.withColumns(added), FEATURED)
+        return self._finish(self._as_known(cells.withColumns(added), F.col("index")), FEATURED)
 
     def negative_rate(self, sample: DataFrame) -> float:
         """The share of all negative training cells that is in a sample from `training_rows`."""
@@ -92,15 +112,18 @@ class FeatureBuilder:
         return drawn / (n_weeks * self.panel.catalogue.size - kept) if drawn else 1.0
 
     def test_rows(self) -> DataFrame:
-        """Every cell of the test week, in scopes that have purchases both in it and before it."""
+        """Every cell of the test week, partitioned by shopper.
+
+        Unless the split is strict, a scope needs purchases both in that week and before it.
+        """
         panel, split = self.panel, self.split
-        coupons = _counted_coupons(F.col("split_week"))
+        coupons = self._counted_coupons(F.col("split_week"))
         roster = self._roster(split.apart(panel.offers).test).withColumn("coupons", coupons)
-        tested = roster.where(F.col("has_test_week") & (F.size("weeks") > 0))
+        if not split.strict_past:
+            roster = roster.where(F.col("has_test_week") & (F.size("weeks") > 0))
         matters = (F.col("target") == 1) | ~split.is_training()
-        activity = split.through_test(panel.activity).where(matters)
-        cells = timing.split_week_cells(activity, tested, panel.catalogue, split)
-        return self._finish(cells.withColumns(self._history()), FEATURED, split.flag_test_coupons)
+        cells = self._split_week_cells(split.through_test(panel.activity).where(matters), roster)
+        return self._finish(cells, FEATURED, split.flag_test_coupons or split.strict_past)
 
     def prediction_rows(self, held: DataFrame | None = None) -> DataFrame:
         """Every cell of the split week, unlabelled, as it would look under the `held` coupons.
@@ -113,8 +136,35 @@ class FeatureBuilder:
         planned = events.offers(coupons.withColumn("week", F.lit(split.week)))
         parts = [split.training(panel.purchases), planned.withColumn("offered", F.lit(True))]
         roster = self._roster(planned).withColumn("coupons", offers.coupons_in(F.col("split_week")))
-        cells = timing.split_week_cells(union_all(parts), roster, panel.catalogue, split)
-        return self._finish(cells.withColumns(self._history()), FINAL).drop("target")
+        return self._finish(self._split_week_cells(union_all(parts), roster), FINAL).drop("target")
+
+    def _split_week_cells(self, activity: DataFrame, roster: DataFrame) -> DataFrame:
+        habits = past.habits_before(F.col("split_week"), F.size("weeks"))
+        roster = self._with_habits(roster, F.array(habits))
+        cells = timing.split_week_cells(activity, roster, self.panel.catalogue, self.split)
+        return self._as_known(cells.withColumns(self._history()), F.lit(0))
+
+    def _with_habits(self, roster: DataFrame, habits: Column) -> DataFrame:
+        """For a strict split, add `habits`: an array of `past.habits_before` some weeks."""
+        if not self.split.strict_past:
+            return roster
+        purchases = self.split.training(self.panel.purchases)
+        joined = join_in_place(roster, past.running_habits(purchases, self.panel.catalogue))
+        return joined.withColumn("habits", habits).drop("milestones")
+
+    def _as_known(self, cells: DataFrame, habits_index: Column) -> DataFrame:
+        """For a strict split, replace the features that look ahead by those of the cell's week."""
+        if not self.split.strict_past:
+            return cells
+        habits = F.get("habits", habits_index)
+        cells = cells.withColumns({name: habits[name] for name in (*SPENDING, *VARIETY)})
+        bare = cells.drop("original_price", "avg_categorical_discount")
+        return bare.join(self.market, ["week", "product"])
+
+    def _counted_coupons(self, week: Column) -> Column:
+        """The shopper's coupons of a week; unless strict, null outside their `counted_weeks`."""
+        is_counted = F.lit(self.split.strict_past) | F.array_contains("counted_weeks", week)
+        return F.when(is_counted, offers.coupons_in(week))
 
     def _roster(self, held: DataFrame) -> DataFrame:
         weekly = offers.coupons_by_week(held, self.panel.catalogue)
@@ -143,8 +193,3 @@ class FeatureBuilder:
         # rows come close to the size beyond which the JVM interprets code instead of compiling it.
         labelled = events.with_labels(cells.select("*", F.inline(F.array("coupons"))))
         return labelled.withColumns(last).selectExpr(*self.split.scope, *columns)
-
-
-def _counted_coupons(week: Column) -> Column:
-    """The shopper's coupons of a week; null outside their `counted_weeks`."""
-    return F.when(F.array_contains("counted_weeks", week), offers.coupons_in(week))

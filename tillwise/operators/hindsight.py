@@ -1,11 +1,11 @@
 """What could be known at the time: features without look-ahead, and the effect of late rows."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.columns import KEY
 from tillwise.config import PREDICTION_WEEK
-from tillwise.functions.periods import week_of
+from tillwise.functions.periods import earlier_weeks, week_of
 from tillwise.functions.values import or_zero
 from tillwise.operators import events
 from tillwise.operators.catalogue import Catalogue
@@ -26,8 +26,8 @@ def point_in_time(baskets: DataFrame, coupons: DataFrame, catalogue: Catalogue)
         F.sum("price").alias("spent"),
         F.count("price").alias("priced"),
     )
-    in_category = or_zero(F.sum("bought").over(_earlier_weeks("shopper", "shelf")))
-    spent, priced = (F.sum(name).over(_earlier_weeks("shopper")) for name in ("spent", "priced"))
+    in_category = or_zero(F.sum("bought").over(earlier_weeks("shopper", "shelf")))
+    spent, priced = (F.sum(name).over(earlier_weeks("shopper")) for name in ("spent", "priced"))
     habits = weekly.withColumn("average_price", F.try_divide(spent, priced)).withColumn(
         "category_purchases", F.when(F.col("shelf.category").isNotNull(), in_category)
     )
@@ -36,9 +36,9 @@ def point_in_time(baskets: DataFrame, coupons: DataFrame, catalogue: Catalogue)
         events.fact_rows(baskets, coupons)
         .groupBy("product", "week")
         .agg(F.max("price").alias("highest"))
-        .withColumn("known_price", F.max("highest").over(_earlier_weeks("product")))
+        .withColumn("known_price", F.max("highest").over(earlier_weeks("product")))
     )
-    pair = _earlier_weeks("shopper", "product")
+    pair = earlier_weeks("shopper", "product")
     last_purchase = F.max(F.when(F.col("target") == 1, F.col("week"))).over(pair)
     return (
         shelved.join(habits, ["shopper", "shelf", "week"])
@@ -91,7 +91,3 @@ def restatements(baskets: DataFrame, last_split_week: int = PREDICTION_WEEK) ->
             ((final > 1) & (known <= 1)).alias("reorder_flipped"),
         )
     )
-
-
-def _earlier_weeks(*by: str) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy("week").rangeBetween(Window.unboundedPreceding, -1)

@@ -8,11 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.scratch import materialize
+from tillwise.sources import files
+from tillwise.sources.clustered import Buckets
+from tillwise.sources.scratch import materialize, scratch_folder
 
 # Most rows of a broadcast table. Callers pass a few numeric columns, so this is some megabytes.
 BROADCAST_ROWS = 100_000
 
+# Tables about products don't grow with the shoppers, and joining them by shuffle would move whole
+# feature rows. They are broadcast up to some tens of megabytes.
+BROADCAST_CATALOGUE_ROWS = 1_000_000
+
 
 def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -28,6 +34,19 @@ def by_shopper(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows), "shopper")
 
 
+def shopper_buckets(rows: DataFrame) -> Buckets:
+    """The stored form of `by_shopper`."""
+    return Buckets("shopper", task_count(rows))
+
+
+def store_by_shopper(rows: DataFrame) -> DataFrame:
+    """Shuffle `by_shopper` once, into the shared folder. No reader has to do so again."""
+    spark, buckets = rows.sparkSession, shopper_buckets(rows)
+    path = files.join(scratch_folder(spark), "rows")
+    buckets.write(by_shopper(rows), path)
+    return buckets.read(spark, path, rows.schema)
+
+
 def join_in_place(
     rows: DataFrame, packed: DataFrame, key: Sequence[str] = ("shopper",)
 ) -> DataFrame:

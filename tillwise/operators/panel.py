@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import events, history, offers
 from tillwise.operators.catalogue import Catalogue, priced_products
+from tillwise.operators.layout import store_by_shopper
 from tillwise.operators.split import Split, distinct_weeks
 from tillwise.sources.scratch import materialize
 
@@ -24,12 +25,11 @@ class Panel:
     def of(
         cls, baskets: DataFrame, coupons: DataFrame, shoppers: DataFrame, products: DataFrame
     ) -> "Panel":
-        """De-duplicate the raw rows and store them with each shopper's rows side by side.
+        """De-duplicate the raw rows and store them in buckets by shopper.
 
-        In that layout, later aggregations by shopper shrink to almost nothing before they shuffle.
+        That is the last shuffle of the history, however many splits and samples are built on it.
         """
-        activity = events.activity(baskets, coupons).repartition("shopper")
-        stored = materialize(activity.sortWithinPartitions("shopper"))
+        stored = store_by_shopper(events.activity(baskets, coupons))
         return cls(stored, shoppers.select("shopper"), priced_products(products, baskets))
 
     @property

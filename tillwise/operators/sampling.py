@@ -147,18 +147,20 @@ def sample_weeks(activity: DataFrame, grid: Grid, seed: int = SEED) -> DataFrame
 
 
 def sample_rows(rows: DataFrame, draw: Draw) -> DataFrame:
-    """The balanced sample of labelled rows that already exist, with all their columns."""
-    strata = rows.groupBy(*draw.stratum).agg(
-        F.count_if(is_kept()).alias("kept"), F.count_if(~is_kept()).alias("negatives")
-    )
-    quotas = with_quota(strata, draw).select(*draw.stratum, "quota")
-    negatives_first = Window.partitionBy(*draw.stratum).orderBy(
-        is_kept(), F.xxhash64(F.lit(draw.seed), *KEY), *KEY
-    )
+    """The balanced sample of labelled rows that already exist, with all their columns.
+
+    The draw is made on the keys, and comes down to each stratum's last winning lot. Rows that are
+    partitioned by stratum are compared with that where they lie, without a shuffle or a sort.
+    """
+    lot = F.struct(F.xxhash64(F.lit(draw.seed), *KEY).alias("lot"), *KEY)
+    strata = rows.groupBy(*draw.stratum)
+    sizes = [F.count_if(is_kept()).alias("kept"), F.count_if(~is_kept()).alias("negatives")]
+    lots = strata.agg(F.sort_array(F.collect_list(F.when(~is_kept(), lot))).alias("lots"))
+    last_lot = F.get("lots", (F.col("quota") - 1).cast("int")).alias("last_lot")
+    quotas = join_in_place(lots, with_quota(strata.agg(*sizes), draw), draw.stratum)
     return (
-        rows.join(quotas, draw.stratum)
-        .withColumn("turn", F.row_number().over(negatives_first))
-        .where(is_kept() | (F.col("turn") <= F.col("quota")))
+        rows.join(quotas.select(*draw.stratum, last_lot).hint("shuffle_hash"), draw.stratum)
+        .where(is_kept() | (lot <= F.col("last_lot")))
         .select(*rows.columns)
     )
 

@@ -31,9 +31,10 @@ class Split:
             even after a purchase in that week. If set, such a purchase resets it to 1.
         flag_test_coupons: By default `coupon_in_same_category` sees training coupons only, and
             is 'No' throughout the test week. If set, it sees the test week's coupons too.
-        strict_past: By default a training row's frequency features cover all training weeks, its
-            own included, and a purchase has the price that was paid. Both give the label away.
-            If set, frequencies cover earlier weeks only, and every row has the offered price.
+        strict_past: By default a training row's frequencies, spending, variety and prices cover
+            all training weeks, its own included, which gives its label away. If set, no feature
+            of any row sees a purchase of its own or a later week, or an offer of a later one. The
+            test week then follows the training rows' rules, and has rows even without purchases.
         fill_calendar: By default weeks without any purchase are skipped. If set, the training
             weeks run without gaps from the first purchase to the test week.
     """
@@ -50,6 +51,11 @@ class Split:
         """The columns that shared statistics are grouped by."""
         return ["chunk"] if self.chunk_size else []
 
+    @property
+    def horizon(self) -> int | None:
+        """The week from which on nothing may be learned, not even product vectors, if any."""
+        return self.week if self.strict_past else None
+
     def scoped(self, rows: DataFrame) -> DataFrame:
         """Add the columns of `scope`."""
         return rows.withColumn("chunk", chunk_of(self.chunk_size)) if self.chunk_size else rows

@@ -80,15 +80,16 @@ def split_week_cells(
 
     `roster` has each shopper's training `weeks` and the `split_week`. Recency is null without
     training weeks. The counts are null unless the week just before the split week is one of them.
+    A strict split has no such exceptions, and treats the split week like a training week.
     """
     n_weeks = F.size("weeks")
     # The split week follows the training weeks, so all its cells share their lags.
     is_current = F.try_element_at("weeks", F.lit(-1)) == F.col("split_week") - 1
+    unseen = F.when(n_weeks > 0, 0 if split.reset_recency else 1)
+    if split.strict_past:
+        is_current, unseen = F.lit(True), F.lit(0)
     extended = _with_lags(roster, F.when(is_current, n_weeks)).withColumns(
-        {
-            "unseen": F.when(n_weeks > 0, 0 if split.reset_recency else 1),
-            "weeks": F.array_append("weeks", F.col("split_week")),
-        }
+        {"unseen": unseen, "weeks": F.array_append("weeks", F.col("split_week"))}
     )
     cells = index_purchases(Timelines.of(activity, extended, catalogue)).last_week_cells()
     for level in LEVELS:

@@ -4,7 +4,7 @@ Which negatives a training set draws is open, so for those sets the SQL gives al
 may hold.
 """
 
-from tillwise.columns import COUPON_COUNTS, FEATURED, FINAL, FLAGS, IDS, MERGED
+from tillwise.columns import COUPON_COUNTS, FEATURED, FINAL, FLAGS, IDS, MERGED, SPENDING, VARIETY
 from tillwise.config import SPLIT_WEEKS
 from tillwise.queries.common_sql import with_features
 
@@ -30,13 +30,52 @@ _STRICT = ", ".join(
     }.items()
 )
 _EARLIER = "ORDER BY week RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-STRICT_TRAINING_CELLS = f"""
-SELECT * REPLACE (original_price * (1 - discount / 100) AS price, {_STRICT})
-FROM ({TRAINING_CELLS})
+_ZEROS = ", ".join(f"coalesce({name}, 0) AS {name}" for name in COUPON_COUNTS)
+_LOOKING_AHEAD = ", ".join(["original_price", "avg_categorical_discount", *SPENDING, *VARIETY])
+
+
+def strict_cells(split_week: int) -> str:
+    """The cells of the weeks before `split_week`, each with features from its own past only."""
+    return f"""{with_features(split_week)},
+weeks AS (SELECT DISTINCT week FROM combined),
+known_prices AS (
+    SELECT weeks.week, product, max(price) AS original_price
+    FROM weeks JOIN purchases ON purchases.week < weeks.week GROUP BY ALL),
+known_discounts AS (
+    SELECT weeks.week, category, avg(original_price * discount / 100) AS avg_categorical_discount
+    FROM weeks JOIN (SELECT * FROM offered JOIN known_prices USING (week, product)) AS made
+        ON made.week < weeks.week
+    GROUP BY ALL),
+known_habits AS (
+    SELECT week, shopper, avg(price) AS average_price_per_shopper,
+        count(*) / max(n_weeks) AS average_basket_size,
+        count(DISTINCT product) AS unique_products_per_shopper,
+        count(DISTINCT category) AS unique_categories_per_shopper,
+        count(DISTINCT product) FILTER (of_product > 1) / count(DISTINCT product)
+            AS ratio_of_reordered_products,
+        count(DISTINCT category) FILTER (of_category > 1) / nullif(count(DISTINCT category), 0)
+            AS ratio_of_reordered_categories
+    FROM (
+        SELECT calendar.*, shopper, product, category, price,
+            count(*) OVER (PARTITION BY calendar.week, shopper, product) AS of_product,
+            count(*) OVER (PARTITION BY calendar.week, shopper, category) AS of_category
+        FROM (
+            SELECT week, row_number() OVER (ORDER BY week) - 1 AS n_weeks FROM past GROUP BY week
+        ) AS calendar JOIN past ON past.week < calendar.week)
+    GROUP BY ALL),
+known AS (
+    SELECT {_FEATURED}
+    FROM (SELECT * EXCLUDE ({_LOOKING_AHEAD}) FROM featured WHERE week < {split_week})
+    LEFT JOIN known_prices USING (week, product) LEFT JOIN known_discounts USING (week, category)
+    LEFT JOIN known_habits USING (week, shopper))
+SELECT * REPLACE (original_price * (1 - discount / 100) AS price, {_STRICT}, {_ZEROS})
+FROM known
 WINDOW of_product AS (PARTITION BY shopper, product {_EARLIER}),
     of_category AS (PARTITION BY shopper, category {_EARLIER})"""
 
+
+STRICT_TRAINING_CELLS = strict_cells(86)
+
 FINAL_TRAINING_CELLS = f"""{with_features(90, chunked=True)}
 SELECT chunk, {", ".join(FINAL)} FROM featured WHERE week < 90"""
 

@@ -8,6 +8,7 @@ from tillwise.config import CHUNK_SIZE, FIRST_SPLIT_WEEK, SPLIT_WEEKS
 from tillwise.operators import events, sampling
 from tillwise.operators.catalogue import Catalogue, listed_products
 from tillwise.operators.grid import Grid
+from tillwise.operators.layout import store_by_shopper
 from tillwise.operators.sampling import Draw
 from tillwise.operators.split import Split, training_roster
 from tillwise.sources.inputs import Inputs
@@ -25,7 +26,8 @@ def negative_quota(spark: SparkSession, data_dir: str) -> DataFrame:
 def downsample_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bought or couponed training cells, and as many negatives, stratified by shopper."""
     split = Split(FIRST_SPLIT_WEEK)
-    drawn = sampling.draw_negatives(*_training_grid(spark, data_dir, split), Draw.within(split))
+    activity, *grid = _training_grid(spark, data_dir, split)
+    drawn = sampling.draw_negatives(store_by_shopper(activity), *grid, Draw.within(split))
     return events.with_labels(sampling.sampled_cells(drawn)).select(*LABELLED)
 
 

@@ -8,6 +8,7 @@ folder that nobody reads, a rerun doubles nothing, and no earlier file is ever c
 import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.periods import floor_div
 from tillwise.sources import files
+from tillwise.sources.clustered import Buckets
 from tillwise.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -97,15 +99,19 @@ class StoredDocument(StoredOutput):
 class StoredTable(StoredOutput):
     """A Parquet table that each write replaces as a whole."""
 
-    def write(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Store the rows and return them as read back."""
-        self.publish(rows.write.parquet, schema=rows.schema.jsonValue(), **notes)
+    def write(self, rows: DataFrame, buckets: Buckets | None = None, **notes: Any) -> DataFrame:
+        """Store the rows, in `buckets` if given, and return them as read back."""
+        write = partial(buckets.write, rows) if buckets else rows.write.parquet
+        self.publish(write, schema=rows.schema.jsonValue(), buckets=buckets, **notes)
         return self.read()
 
-    def read(self) -> DataFrame:
+    def read(self, bucketed: bool = False) -> DataFrame:
+        """The rows. If `bucketed`, each bucket that they were stored in is one partition."""
         record = self.record()
-        schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(self.locate(record["version"]))
+        folder, schema = self.locate(record["version"]), StructType.fromJson(record["schema"])
+        if bucketed and record.get("buckets"):
+            return Buckets(*record["buckets"]).read(self.spark, folder, schema)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def ensure(self, build: Callable[[], DataFrame], basis: Any) -> DataFrame:
         """The stored rows, built first unless a finished version has the same `basis`."""
@@ -119,10 +125,6 @@ class WeeklyTable(StoredOutput):
         """The shards that the rows' weeks fall in: never more than `MAX_SHARDS`."""
         return {row.shard for row in rows.select(_shard()).distinct().collect()}
 
-    def within(self, rows: DataFrame, shards: Iterable[int]) -> DataFrame:
-        """The rows whose weeks fall in the given shards."""
-        return rows.where(_shard().isin(list(shards)))
-
     def read(self, shards: Iterable[int] | None = None) -> DataFrame:
         """The whole table, or only the given shards."""
         record = self.record()
@@ -151,7 +153,7 @@ class WeeklyTable(StoredOutput):
         self.replace_shards(changes.groupBy(*key).agg(*merge), **notes)
 
     def put(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows with unique keys, each in place of any stored row with its key."""
+        """Insert rows, in place of all stored rows that have one of their keys."""
         if self.exists():
             rows = materialize(rows)
             others = self.read(self.shards_of(rows)).join(rows, list(key), "left_anti")

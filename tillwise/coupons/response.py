@@ -7,19 +7,22 @@ probability over all scored products.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.columns import KEY
 from tillwise.config import DISCOUNTS, PREDICTION_WEEK
 from tillwise.coupons.search import TIE, SearchRules, search_coupons
 from tillwise.functions.values import discount_value, discounted_price, or_zero, sigmoid
 from tillwise.operators import events
 from tillwise.operators.catalogue import Catalogue, original_prices
-from tillwise.operators.layout import union_all
+from tillwise.operators.layout import store_by_shopper, union_all
 from tillwise.operators.tasks import ship
+from tillwise.session import in_parallel
+from tillwise.sources.scratch import materialize
 
 ship(__name__)
 
@@ -208,6 +211,45 @@ def backtest(
     return visits.join(totals, ["week", "shopper"], "left").fillna(0)
 
 
+def replay_plans(model: ResponseModel, activity: DataFrame, weeks: Sequence[int]) -> DataFrame:
+    """Real sales per week, by whether the search would have `planned` a cell and it was `offered`.
+
+    Only planned, offered and bought cells are ever rows. The others are counted by subtraction.
+    """
+    spark, catalogue = activity.sparkSession, model.catalogue
+    listed = catalogue.label(activity, how="inner").join(model.shoppers, "shopper", "left_semi")
+    history = store_by_shopper(listed)
+
+    def planned_cells(week: int) -> DataFrame:
+        plan = replace(model, purchases=history.where("target = 1"), week=week).search()
+        return materialize(plan.selectExpr(f"{week} AS week", "shopper", "product", "1 AS picks"))
+
+    group, measures = ["week", "planned", "offered"], ["cells", "purchases", "revenue"]
+    sums = [F.count("*"), F.count_if(F.col("target") == 1), or_zero(F.sum("price"))]
+    sparse = materialize(
+        union_all([history, *in_parallel(spark, planned_cells, weeks)])
+        .where(F.col("week").isin(*weeks))
+        .groupBy(*KEY)
+        .agg((F.count("picks") > 0).alias("planned"), *events.merge_facts())
+        .fillna(False)
+        .groupBy(*group)
+        .agg(*[total.alias(name) for name, total in zip(measures, sums)])
+    )
+    n_cells = model.shoppers.select(F.count("*")).scalar() * catalogue.size
+    totals = [F.sum("cells").alias("cells"), F.bool_or("planned").alias("has_plan")]
+    planned_weeks = sparse.groupBy("week").agg(*totals).where("has_plan")
+    idle = planned_weeks.select("week", (n_cells - F.col("cells")).alias("cells"))
+    return (
+        union_all([sparse.join(planned_weeks, "week", "left_semi"), idle])
+        .fillna(False)
+        .groupBy(*group)
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in measures])
+        .where("cells > 0")
+        .withColumn("purchase_rate", F.col("purchases") / F.col("cells"))
+        .withColumn("revenue_per_cell", F.col("revenue") / F.col("cells"))
+    )
+
+
 class LogisticRevenue:
     """`ResponseModel.candidates` for the batch of shoppers that a search task holds."""
 

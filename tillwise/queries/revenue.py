@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.config import SPLIT_WEEKS
-from tillwise.coupons.response import ResponseModel, backtest
+from tillwise.coupons.response import ResponseModel, backtest, replay_plans
 from tillwise.coupons.search import SearchRules, start_coupons
 from tillwise.functions.values import or_zero
 from tillwise.operators import events
@@ -82,6 +82,16 @@ def revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(activity, inputs.shoppers, stored_response_model(inputs).catalogue, SPLIT_WEEKS)
 
 
+def coupon_plan_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether real offers earned more on the products that the search would have picked.
+
+    The search is replayed for each test week from the purchases before it.
+    """
+    inputs = Inputs(spark, data_dir)
+    activity = events.activity(inputs.baskets, inputs.coupons)
+    return replay_plans(stored_response_model(inputs), activity, SPLIT_WEEKS)
+
+
 def _model(spark: SparkSession, data_dir: str) -> ResponseModel:
     return stored_response_model(Inputs(spark, data_dir))
 

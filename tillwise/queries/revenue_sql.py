@@ -1,6 +1,6 @@
 """What the queries of `revenue` return, as plain SQL."""
 
-from tillwise.config import START_DISCOUNTS
+from tillwise.config import SPLIT_WEEKS, START_DISCOUNTS
 from tillwise.queries.common_sql import WITH_EVENTS
 
 WITH_SCORED_PRODUCTS = f"""{WITH_EVENTS},
@@ -8,11 +8,14 @@ scored_products AS (
     SELECT * FROM shelves JOIN response_model USING (product) JOIN prices USING (product)
     WHERE original_price IS NOT NULL)"""
 
-_WITH = f"""{WITH_SCORED_PRODUCTS},
+
+def _with_pairs(week: int) -> str:
+    return f"""{WITH_SCORED_PRODUCTS},
 pairs AS (
-    SELECT shopper, scored_products.*, coalesce(n, 0) / 90 AS history
+    SELECT shopper, scored_products.*, coalesce(n, 0) / {week} AS history
     FROM shoppers CROSS JOIN scored_products
-    LEFT JOIN (SELECT shopper, product, count(*) AS n FROM purchases WHERE week < 90 GROUP BY ALL)
+    LEFT JOIN (
+        SELECT shopper, product, count(*) AS n FROM purchases WHERE week < {week} GROUP BY ALL)
         USING (shopper, product)),
 start_set AS (
     SELECT shopper, slot, product, {list(START_DISCOUNTS)}[slot + 1] AS discount
@@ -20,6 +23,9 @@ start_set AS (
         SELECT product, row_number() OVER (ORDER BY product)::INT - 1 AS slot FROM scored_products)
     WHERE slot < {len(START_DISCOUNTS)})"""
 
+
+_WITH = _with_pairs(90)
+
 _NO_COUPONS = "(SELECT * FROM start_set WHERE false)"
 
 
@@ -64,7 +70,7 @@ def _leaders(candidates: str) -> str:
     QUALIFY expected_revenue >= max(expected_revenue) OVER (PARTITION BY shopper) - 1e-6)"""
 
 
-def _with_plan(is_allowed: str = "true") -> str:
+def _with_plan(is_allowed: str = "true", week: int = 90) -> str:
     """A WITH clause that visits each slot once and ends in `plan`."""
     n_slots = len(START_DISCOUNTS)
     visits = []
@@ -80,7 +86,7 @@ set_{slot + 1} AS MATERIALIZED (
         USING (shopper, product, discount)
     QUALIFY row_number() OVER (
         PARTITION BY shopper ORDER BY slot NULLS LAST, product, discount) = 1))""")
-    return f"""{_WITH},
+    return f"""{_with_pairs(week)},
 set_0 AS (
     SELECT *, NULL::DOUBLE AS expected_revenue FROM start_set
     WHERE (SELECT count(*) FROM scored_products) >= {n_slots}),
@@ -146,3 +152,17 @@ SELECT week, shopper, count(held) AS n_offers,
     coalesce(sum({earnings("held", "covered")}), 0) AS expected_revenue,
     coalesce(sum(price), 0)::BIGINT AS actual_revenue
 FROM visits LEFT JOIN cells USING (week, shopper) GROUP BY ALL"""
+
+COUPON_PLAN_BACKTEST = " UNION ALL ".join(
+    f"""({_with_plan(week=week)}
+    SELECT {week} AS week, coalesce(picked, false) AS planned,
+        coalesce(coupon = 'Yes', false) AS offered, count(*) AS cells,
+        count(*) FILTER (target = 1) AS purchases, coalesce(sum(price), 0)::BIGINT AS revenue,
+        count(*) FILTER (target = 1) / count(*) AS purchase_rate,
+        coalesce(sum(price), 0) / count(*) AS revenue_per_cell
+    FROM (SELECT DISTINCT shopper FROM plan) CROSS JOIN scored_products
+    LEFT JOIN (SELECT DISTINCT shopper, product, true AS picked FROM plan) USING (shopper, product)
+    LEFT JOIN (SELECT * FROM combined WHERE week = {week}) USING (shopper, product)
+    GROUP BY planned, offered)"""
+    for week in SPLIT_WEEKS
+)

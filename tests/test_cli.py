@@ -8,7 +8,7 @@ from tests.checks import assert_same_rows, run_sql
 from tillwise.cli import main
 from tillwise.learning.model import PurchaseModel
 from tillwise.learning.settings import TreeSettings
-from tillwise.plans import issuing, loading, training
+from tillwise.plans import cycle, issuing, loading, training
 from tillwise.queries import loading_sql
 
 
@@ -21,6 +21,10 @@ def job(awkward, workspace, capsys):
     return run
 
 
+def weeks_in(table) -> list[int]:
+    return sorted(row.week for row in table.read().select("week").distinct().collect())
+
+
 def test_both_stages_resume_and_their_plan_is_published(job, awkward, workspace, monkeypatch):
     with pytest.raises(FileNotFoundError, match="best_settings"):
         job("train", "--report-only")
@@ -44,6 +48,38 @@ def test_both_stages_resume_and_their_plan_is_published(job, awkward, workspace,
     assert issued.where("status = 'issued'").count() == 12 * 5
 
 
+def test_a_strict_stepwise_run_for_other_weeks(job, workspace, monkeypatch):
+    how = "--week 88 --split-weeks 84 86 --strict-past --stepwise --round-limit 2".split()
+    report = json.loads(job("train", *how))
+    trials = workspace.table("tuning_trials").read()
+    assert {row.max_rounds for row in trials.collect()} == {2} and "log_loss_84" in trials.columns
+    assert report["settings"]["max_rounds"] == trials.where("is_best").first().best_round
+    assert weeks_in(workspace.table("holdout_predictions")) == [86]
+
+    monkeypatch.setattr(training, "open_trainer", lambda *_: pytest.fail("searched twice"))
+    assert '"training_reused": true' in job("run", *how)
+    assert weeks_in(workspace.table("final_training_set"))[-1] == 87
+    job("publish", "--week", "89")
+    (issued,) = workspace.weekly_table("issued_coupons").read().collect()
+    assert issued[:4] == (89, 1, 0, "issued")
+
+
+def test_weeks_are_issued_in_turn_with_one_tuning(job, workspace, monkeypatch):
+    issued = workspace.weekly_table("weekly_coupons")
+    job("issue-week", "--week", "87")
+    first_week = issued.read().toArrow()
+    assert weeks_in(workspace.table("holdout_predictions")) == [86]
+
+    monkeypatch.setattr(cycle, "run_training", lambda *_: pytest.fail("tuned twice"))
+    job("issue-week", "--week", "88")
+    job("issue-week", "--week", "88")
+    assert dict(issued.read().groupBy("week").count().collect()) == {87: 13 * 5, 88: 13 * 5}
+    assert_same_rows(issued.read().where("week = 87"), first_week)
+    assert weeks_in(workspace.table("weeks", "88", "final_training_set"))[-1] == 87
+    with pytest.raises(ValueError, match="began in week 87"):
+        job("issue-week", "--week", "86")
+
+
 def test_loading_jobs_store_their_tables(job, awkward, workspace):
     job("load")
     job("merge-delivery", "--number", "1")

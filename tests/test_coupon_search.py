@@ -23,6 +23,7 @@ from tillwise.operators.tasks import whole_groups
 from tillwise.plans import issuing
 from tillwise.plans.assortment import Assortment
 from tillwise.queries import revenue, revenue_sql
+from tillwise.sources.inputs import Inputs
 
 
 def brute_force_search(revenue_of, products):
@@ -152,7 +153,7 @@ def test_scoring_trees_by_category_equals_scoring_each_candidate(trees, negative
     np.testing.assert_allclose(found.ravel(), expected)
 
 
-def test_the_saved_model_reproduces_the_revenues_of_its_plan(awkward, workspace):
+def test_the_saved_model_confirms_the_revenues_and_the_last_slot(awkward, workspace):
     run = issuing.CouponRun(Assortment.learned(awkward, workspace), workspace)
     deep = TreeSettings(learning_rate=0.5, max_depth=6, min_leaf_rows=1, max_rounds=3)
     plan, model = run.coupons(deep), run.model(deep)
@@ -172,3 +173,35 @@ def test_the_saved_model_reproduces_the_revenues_of_its_plan(awkward, workspace)
     ]:
         claimed = plan.selectExpr("shopper", f"{column} AS revenue").distinct()
         assert_same_rows(claimed, earned(held))
+
+    # Every candidate for the last slot gets a week number of its own, and the model scores all.
+    cells = run.builder.prediction_rows().where("original_price IS NOT NULL").toArrow().to_pylist()
+    coupons = plan.orderBy("slot").collect()
+    candidates = list(every_pair({cell["product"] for cell in cells}, DISCOUNTS))
+    categories, trials = {cell["product"]: cell["category"] for cell in cells}, []
+    for cell, (number, candidate) in every_pair(cells, enumerate(candidates)):
+        first_four = [row[2:4] for row in coupons if row.shopper == cell["shopper"]][:4]
+        held = dict(sorted([*first_four, candidate]))
+        trials.append(holding(cell, held, categories) | {"week": number})
+    rows = plan.sparkSession.createDataFrame(trials, run.builder.prediction_rows().schema)
+    sets = model.score(rows).join(rows, KEY).groupBy("shopper", "week")
+    revenues = sets.agg(F.expr("sum(price * score) AS revenue"))
+    assert_same_rows(claimed, revenues.groupBy("shopper").agg(F.max("revenue").alias("revenue")))
+
+
+def holding(cell: dict, held: dict[int, int], categories: dict[int, int]) -> dict:
+    """A prediction row as it is under the `held` discounts."""
+    discount, couponed = held.get(cell["product"], 0), [categories[product] for product in held]
+    return cell | {
+        "discount": discount,
+        "price": cell["original_price"] * (1 - discount / 100),
+        "coupon": "Yes" if discount else "No",
+        "coupon_in_same_category": "Yes" if cell["category"] in couponed else "No",
+        **{f"c_cat_{shelf}": couponed.count(shelf) for shelf in range(25)},
+    }
+
+
+def test_too_few_products_give_no_coupons_and_need_no_model(spark, tmp_path, workspace):
+    inputs = Inputs(spark, write_tables(tmp_path, shoppers=[(1,)], products=[(1, 0, None)]))
+    run = issuing.CouponRun(Assortment.shelved(inputs), workspace)
+    assert run.coupons(TreeSettings(), calibrated=True).select("negative_rate").collect() == []

@@ -4,15 +4,22 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
-from tillwise.config import CHUNK_SIZE, FIRST_SPLIT_WEEK, HOLDOUT_WEEK, PREDICTION_WEEK
+from tillwise.config import (
+    CHUNK_SIZE,
+    FIRST_SPLIT_WEEK,
+    HOLDOUT_WEEK,
+    PREDICTION_WEEK,
+    split_weeks_before,
+)
 from tillwise.coupons.search import SearchRules
 from tillwise.learning.settings import saved_settings
+from tillwise.learning.tuning import StepwiseSearch
 from tillwise.operators.split import Split
-from tillwise.plans import feature_store, issuing, loading, training
+from tillwise.plans import cycle, feature_store, issuing, loading, training
 from tillwise.plans.assortment import Assortment
 from tillwise.plans.folds import FoldSet
 from tillwise.queries import all_queries
@@ -44,11 +51,11 @@ def load(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
 
 def merge_delivery(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Merge the input folder's baskets, as one delivery, into the table of current prices."""
-    loading.CurrentPrices(workspace).merge(inputs.baskets, options.number)
+    loading.CurrentPrices(workspace).merge(inputs.read("baskets", thorough=True), options.number)
 
 
 def roll_history(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
-    """Add one week to the stored shopper and product history, which is built if missing."""
+    """Add a week, or its late rows, to the stored purchase history, which is built if missing."""
     history = loading.PairHistory(workspace)
     if not history.table.exists():
         history.build(inputs.baskets, options.week)
@@ -68,8 +75,8 @@ def folds(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
 
 def tune(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Choose tree settings on the stored folds, and store the best with their model."""
-    candidates = [] if options.stepwise else saved_settings(inputs.read("param_sets"))
-    _show(training.tune(_fold_set(inputs, workspace, options), candidates))
+    choices = _search(options) or saved_settings(inputs.read("param_sets"))
+    _show(training.tune(_fold_set(inputs, workspace, options), choices))
 
 
 def train(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
@@ -77,7 +84,8 @@ def train(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     if options.report_only:
         _report(settings=asdict(training.best_settings(workspace)))
     else:
-        result = training.run_training(inputs, workspace, _split(options))
+        how = _split(options), _search(options), _split_weeks(options)
+        result = training.run_training(inputs, workspace, *how)
         _report(auc=result.auc, settings=asdict(result.settings))
 
 
@@ -91,25 +99,31 @@ def coupons(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Run or resume the coupon stage: fit the final model and choose every shopper's coupons."""
     tuned = training.best_settings(workspace) if options.tuned else None
     rules = SearchRules(converge=options.converge, allow_repeats=not options.distinct)
-    split = _split(options, PREDICTION_WEEK)
-    stage = issuing.CouponRun(_assortment(inputs, workspace, options), workspace, split)
+    stage = issuing.CouponRun(_assortment(inputs, workspace, options), workspace, _split(options))
     _show(stage.coupons(tuned or training.settings_in_use(inputs), rules, options.calibrated))
 
 
 def run(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Run or resume both stages, and hand the tuned settings from the first to the second."""
-    result, plan = issuing.run_both_stages(inputs, workspace, _split(options))
+    how = _split(options), _search(options), _split_weeks(options)
+    result, plan = issuing.run_both_stages(inputs, workspace, *how)
     _report(auc=result.auc, settings=asdict(result.settings), training_reused=result.reused)
     _show(plan)
 
 
+def issue_week(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
+    """Add one week's coupons to the stored ones. The first week tunes, and later ones refit."""
+    issued = cycle.issue_week(inputs, workspace, options.week, _split(options), _search(options))
+    _show(issued.groupBy("week").count().orderBy("week"))
+
+
 def publish(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
     """Fill the requested coupon slots from the stored plan, and upsert the issued coupons."""
     if options.response_model:
         plan = issuing.stored_response_model(inputs).search()
     else:
         plan = workspace.table("coupon_plan").read()
-    _show(issuing.publish(plan, inputs, workspace).groupBy("week", "status").count())
+    _show(issuing.publish(plan, inputs, workspace, options.week).groupBy("week", "status").count())
 
 
 def follow(inputs: Inputs, workspace: Workspace, options: Namespace) -> None:
@@ -144,8 +158,19 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if job in (folds, tune, coupons):
             command.add_argument("--categories", choices=["learned", "shelf"], default="learned")
+        if job in (folds, tune, coupons, train, run, issue_week, publish):
+            purpose = "the week that coupons are for (default: %(default)s)"
+            command.add_argument("--week", type=int, default=PREDICTION_WEEK, help=purpose)
         if job in (folds, tune, coupons, train, run):
-            add_flag(command, "--strict-past", "keep a row's own purchase out of its features")
+            purpose = "the folds' test weeks, the last held out (default: the four before --week)"
+            command.add_argument("--split-weeks", type=int, nargs="+", help=purpose)
+        if job in (folds, tune, coupons, train, run, issue_week):
+            add_flag(command, "--strict-past", "build each row's features from earlier weeks only")
+        if job in (tune, train, run, issue_week):
+            add_flag(command, "--stepwise", "search for settings instead of trying the saved ones")
+            purpose = "most trees in a trial of that search (default: %(default)s)"
+            limit = StepwiseSearch.round_limit
+            command.add_argument("--round-limit", type=int, default=limit, help=purpose)
         return command
 
     add(load)
@@ -153,7 +178,7 @@ def build_parser() -> ArgumentParser:
     add(roll_history).add_argument("--week", type=int, required=True)
     add(features).add_argument("--week", type=int, default=FIRST_SPLIT_WEEK)
     add(folds)
-    add_flag(add(tune), "--stepwise", "search adaptively instead of trying the saved settings")
+    add(tune)
     add_flag(add(train), "--report-only", "only print the stored best settings")
     add(evaluate).add_argument("--week", type=int, default=HOLDOUT_WEEK)
     choosing = add(coupons)
@@ -162,6 +187,7 @@ def build_parser() -> ArgumentParser:
     add_flag(choosing, "--distinct", "give each slot a different product")
     add_flag(choosing, "--calibrated", "correct the probabilities for the balanced training set")
     add(run)
+    add(issue_week)
     add_flag(add(publish), "--response-model", "choose coupons by the stored response model")
     following = add(follow)
     following.add_argument("table", choices=LIVE_TABLES)
@@ -181,15 +207,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _assortment(inputs: Inputs, workspace: Workspace, options: Namespace) -> Assortment:
     if options.categories == "shelf":
         return Assortment.shelved(inputs)
-    return Assortment.learned(inputs, workspace)
+    first_split = replace(_split(options), week=_split_weeks(options)[0])
+    return Assortment.learned(inputs, workspace, first_split.horizon)
+
+
+def _split(options: Namespace) -> Split:
+    return Split(options.week, CHUNK_SIZE, strict_past=options.strict_past)
+
+
+def _split_weeks(options: Namespace) -> Sequence[int]:
+    return options.split_weeks or split_weeks_before(options.week)
 
 
-def _split(options: Namespace, week: int = FIRST_SPLIT_WEEK) -> Split:
-    return Split(week, CHUNK_SIZE, strict_past=options.strict_past)
+def _search(options: Namespace) -> StepwiseSearch | None:
+    return StepwiseSearch(options.round_limit) if options.stepwise else None
 
 
 def _fold_set(inputs: Inputs, workspace: Workspace, options: Namespace) -> FoldSet:
-    return FoldSet(_assortment(inputs, workspace, options), workspace, template=_split(options))
+    assortment = _assortment(inputs, workspace, options)
+    return FoldSet(assortment, workspace, _split_weeks(options), _split(options))
 
 
 def _show(rows: DataFrame) -> None:

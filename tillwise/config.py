@@ -5,11 +5,18 @@ from datetime import date
 # Time is a week number. Week w starts 7w days after this Monday.
 WEEK_ZERO = date(2023, 1, 2)
 
-# Each fold trains on the weeks before its split week and tests on the split week itself.
-SPLIT_WEEKS = (86, 87, 88, 89)
+PREDICTION_WEEK = 90
+N_FOLDS = 4
+
+
+def split_weeks_before(prediction_week: int) -> tuple[int, ...]:
+    """Each fold trains on the weeks before its split week and tests on the split week itself."""
+    return tuple(range(prediction_week - N_FOLDS, prediction_week))
+
+
+SPLIT_WEEKS = split_weeks_before(PREDICTION_WEEK)
 FIRST_SPLIT_WEEK = SPLIT_WEEKS[0]
 HOLDOUT_WEEK = SPLIT_WEEKS[-1]
-PREDICTION_WEEK = 90
 
 # Fold statistics are local to a chunk: a block of this many consecutive shopper ids.
 CHUNK_SIZE = 100

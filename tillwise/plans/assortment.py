@@ -38,9 +38,21 @@ class Assortment:
         return cls("shelf", inputs, inputs.products, None, inputs.fingerprint(*PANEL_TABLES))
 
     @classmethod
-    def learned(cls, inputs: Inputs, workspace: Workspace) -> "Assortment":
-        """The listed products in learned categories. Those that never sold drop out."""
-        vectors, categories = learn_categories(inputs, workspace)
+    def learned(
+        cls, inputs: Inputs, workspace: Workspace, before_week: int | None = None
+    ) -> "Assortment":
+        """The listed products in categories learned from all weeks, or those `before_week`.
+
+        Products that didn't sell then drop out.
+        """
+        learn_categories(inputs.before(before_week), workspace)
+        return cls.stored(inputs, workspace)
+
+    @classmethod
+    def stored(cls, inputs: Inputs, workspace: Workspace) -> "Assortment":
+        """The listed products in the categories that were last learned, from whatever baskets."""
+        vectors = workspace.table("product_vectors").read()
+        categories = workspace.table("product_categories").read()
         listed = categories.join(inputs.products, "product", "left_semi")
         version = workspace.table("product_categories").version
         basis = {**inputs.fingerprint(*PANEL_TABLES), "categories": version}

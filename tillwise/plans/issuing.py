@@ -1,5 +1,6 @@
 """The coupon run: the final model, each shopper's best coupons, and their publication."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import cached_property
 
@@ -7,20 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.columns import FINAL
-from tillwise.config import CHUNK_SIZE, PREDICTION_WEEK
+from tillwise.config import CHUNK_SIZE, PREDICTION_WEEK, split_weeks_before
 from tillwise.coupons.boosted import search_with_model
 from tillwise.coupons.response import ResponseModel
-from tillwise.coupons.search import SearchRules
+from tillwise.coupons.search import PLAN_SCHEMA, SearchRules
 from tillwise.learning.model import PurchaseModel
 from tillwise.learning.settings import TreeSettings
 from tillwise.learning.training import fit_model
+from tillwise.learning.tuning import StepwiseSearch
 from tillwise.operators.features import FeatureBuilder
 from tillwise.operators.split import Split
 from tillwise.plans.assortment import Assortment
 from tillwise.plans.folds import FoldSet
 from tillwise.plans.training import TrainingResult, run_training
 from tillwise.sources.inputs import Inputs
-from tillwise.sources.stored import StoredOutput, Workspace
+from tillwise.sources.stored import Workspace
 
 
 class CouponRun:
@@ -51,43 +53,53 @@ class CouponRun:
         )
 
     def model(self, settings: TreeSettings) -> PurchaseModel:
-        """`final_model`: fitted on the whole training set, saved, and loaded again."""
-        return PurchaseModel.load(self.workspace.spark, self._saved_model(settings).folder)
+        """`final_model`: fitted on the whole training set, saved with its sampling rate, loaded."""
+        saved = self.workspace.output("final_model")
+        basis = {**self.basis, "settings": asdict(settings)}
+        if not saved.is_built_from(basis):
+            rows = self.training_set()
+            model = fit_model(rows, settings, self.assortment.vectors)
+            model = replace(model, negative_rate=self.builder.negative_rate(rows))
+            saved.publish(model.save, basis=basis)
+        return PurchaseModel.load(self.workspace.spark, saved.folder)
 
     def coupons(
         self, settings: TreeSettings, rules: SearchRules = SearchRules(), calibrated: bool = False
     ) -> DataFrame:
         """`coupon_plan`: each shopper's coupons, and their revenue before and after the search.
 
-        If `calibrated`, probabilities are corrected for the balancing of the training set.
+        If `calibrated`, probabilities are corrected for the balancing of the training set, whose
+        `negative_rate` every row then has. With fewer priced products than slots there are no rows.
         """
 
         def search() -> DataFrame:
-            rate = self.builder.negative_rate(self.training_set()) if calibrated else 1.0
-            plan = search_with_model(self.model(settings), self.builder, rules, rate)
+            plan, rate = self.workspace.spark.createDataFrame([], PLAN_SCHEMA), 1.0
+            if self.builder.priced_products.size >= len(rules.start_discounts):
+                model = self.model(settings)
+                rate = model.negative_rate if calibrated else 1.0
+                plan = search_with_model(model, self.builder, rules, rate)
             earned = F.col("final_revenue").alias("expected_revenue")
-            return plan.select("shopper", "slot", "product", "discount", "start_revenue", earned)
+            plan = plan.select("shopper", "slot", "product", "discount", "start_revenue", earned)
+            return plan.withColumn("negative_rate", F.lit(rate)) if calibrated else plan
 
-        model = self._saved_model(settings)
-        basis = {"model": model.version, "rules": repr(rules), "calibrated": calibrated}
-        return self.workspace.table("coupon_plan").ensure(search, basis)
-
-    def _saved_model(self, settings: TreeSettings) -> StoredOutput:
-        saved = self.workspace.output("final_model")
-        basis = {**self.basis, "settings": asdict(settings)}
-        if not saved.is_built_from(basis):
-            model = fit_model(self.training_set(), settings, self.assortment.vectors)
-            saved.publish(model.save, basis=basis)
-        return saved
+        choice = {"settings": asdict(settings), "rules": repr(rules), "calibrated": calibrated}
+        return self.workspace.table("coupon_plan").ensure(search, self.basis | choice)
 
 
 def run_both_stages(
-    inputs: Inputs, workspace: Workspace, template: Split = FoldSet.template
+    inputs: Inputs,
+    workspace: Workspace,
+    split: Split = Split(PREDICTION_WEEK, CHUNK_SIZE),
+    search: StepwiseSearch | None = None,
+    split_weeks: Sequence[int] | None = None,
 ) -> tuple[TrainingResult, DataFrame]:
-    """The training run, then the coupon run with its categories, vectors and best settings."""
-    training = run_training(inputs, workspace, template)
-    split = replace(template, week=PREDICTION_WEEK)
-    run = CouponRun(Assortment.learned(inputs, workspace), workspace, split)
+    """The training run, then the coupon run with its categories, vectors and best settings.
+
+    Coupons are for the week of `split`. By default the folds are the weeks just before it.
+    """
+    split_weeks = split_weeks or split_weeks_before(split.week)
+    training = run_training(inputs, workspace, split, search, split_weeks)
+    run = CouponRun(Assortment.stored(inputs, workspace), workspace, split)
     return training, run.coupons(training.settings)
 
 

@@ -17,8 +17,6 @@ from tillwise.sources.stored import Workspace
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        # Thousands of tiny queries are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",

@@ -69,7 +69,8 @@ def test_gradients_of_the_attention_network():
 
 
 def test_pooling_in_stretches_equals_pooling_at_once(monkeypatch):
-    network, texts = ConvolutionalNetwork(seed=2), embedding_rows(strings([prose(random.Random(1))]))
+    network = ConvolutionalNetwork(seed=2)
+    texts = embedding_rows(strings([prose(random.Random(1))]))
     at_once = network.forward(network.strongest_windows(texts))[1]
     monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 7)
     np.testing.assert_allclose(network.forward(network.strongest_windows(texts))[1], at_once, 1e-5)

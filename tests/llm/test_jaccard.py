@@ -26,7 +26,7 @@ def brute_force(rows, settings) -> tuple[list, set]:
     """The rows of `classes` and of `pairs`, from comparing every two documents."""
     ids, sets = [doc_id for doc_id, _ in rows], [shingles(text, settings.width) for _, text in rows]
     copy_of = [
-        min((other for other, theirs in zip(ids, sets) if theirs == own), key=id_order) if own else n
+        min((m for m, theirs in zip(ids, sets) if theirs == own), key=id_order) if own else n
         for n, own in zip(ids, sets)
     ]
     groups, n_links, pairs = [{n} for n in range(len(rows))], [0] * len(rows), set()

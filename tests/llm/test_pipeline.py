@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, bag, frame, prose, with_odd_rows, words, write_folder
 from tillwise.llm import frames, queries
 from tillwise.llm.frames import SHUFFLE_CLEANUP, stored
+from tillwise.session import in_parallel
 
 QUERIES = [
     queries.token_digests,
@@ -104,7 +105,8 @@ def test_row_by_row_operators_read_two_columns_and_shuffle_nothing(spark, small_
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan and "Exchange" not in plan
 
 
-def test_storing_a_step_leaves_the_session_as_it_was(spark):
+def test_storing_steps_side_by_side_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP)
-    assert stored(spark.range(3).repartition(2)).count() == 3
+    counts = in_parallel(spark, lambda n: stored(spark.range(n).repartition(2)).count(), range(4))
+    assert counts == [0, 1, 2, 3]
     assert spark.conf.get(SHUFFLE_CLEANUP) == before

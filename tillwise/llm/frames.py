@@ -1,8 +1,11 @@
 """DataFrame building blocks that several corpus operators share."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import layout
@@ -10,6 +13,11 @@ from tillwise.sources.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session: how many threads are storing a step, and the setting from before the first began.
+_cleanup_lock = Lock()
+_storing: Counter[SparkSession] = Counter()
+_usual_cleanup: dict[SparkSession, str] = {}
+
 
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -41,13 +49,8 @@ def stored(rows: DataFrame) -> DataFrame:
     Otherwise those stay on the executors' disks until the next garbage collection, and the
     shuffles of an operator's successive steps add up.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -58,3 +61,19 @@ def lookup(rows: DataFrame) -> DataFrame:
     """
     table = stored(rows)
     return F.broadcast(table) if table.count() <= layout.BROADCAST_ROWS else table
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    with _cleanup_lock:
+        _usual_cleanup.setdefault(spark, spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _storing[spark] += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _storing[spark] -= 1
+            if not _storing[spark]:
+                del _storing[spark]
+                spark.conf.set(SHUFFLE_CLEANUP, _usual_cleanup.pop(spark))

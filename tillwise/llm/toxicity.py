@@ -48,8 +48,9 @@ def flag_toxic(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `score`, `lang`, its `threshold`, and `flagged`.
 
-    `labels` has `doc_id` and `label`, 1 for toxic. The score depends on the text alone; a text
-    without words gets the network's resting score, and without any labels all scores are 0.5.
+    `documents` needs a `lang`, and `labels` has `doc_id` and `label`, 1 for toxic. The score
+    depends on the text alone; a text without words gets the network's resting score, and without
+    any labels all scores are 0.5. Conflicting labels of one text are averaged.
 
     A document is flagged above the threshold that gives its language the best F1 on the held-back
     labels. A language with fewer than `min_examples` of either label there, or a null one, takes

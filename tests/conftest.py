@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)

@@ -19,7 +19,6 @@ from tillwise.learning.tuning import StepwiseSearch
 from tillwise.operators.features import FeatureBuilder
 from tillwise.operators.split import Split
 from tillwise.plans.assortment import Assortment
-from tillwise.plans.folds import FoldSet
 from tillwise.plans.training import TrainingResult, run_training
 from tillwise.sources.inputs import Inputs
 from tillwise.sources.stored import Workspace

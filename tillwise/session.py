@@ -21,6 +21,8 @@ def start_session(
         .config("spark.sql.session.timeZone", "UTC")
         # Noting a call site for every column costs more than building the wide feature plans does.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Folds and trials repeat the same wide stages, which are slow to compile again.
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

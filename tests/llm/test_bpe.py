@@ -2,6 +2,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, frame, prose, read_rows, with_odd_rows
 from tillwise.llm import bpe, queries
+from tillwise.llm.batches import Strings
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,11 @@ def expected_tokens(vocabulary):
     return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
+def encode_in_a_new_task(vocabulary, text):
+    _, (tokens,) = bpe._Encoder(vocabulary)(Strings.of(pa.array([text])))
+    return tokens
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.text("ab", max_size=30))
 def test_the_heap_merges_like_a_search_for_the_best_pair(merges, text):
@@ -58,6 +65,23 @@ def test_odd_and_long_texts_encode_like_tiktoken_and_come_back(spark, vocabulary
     assert bag(found) == bag(expected)
 
 
+def test_merges_are_remembered_between_tasks_of_one_vocabulary_only(monkeypatch):
+    singles = {bytes([byte]): byte for byte in range(256)}
+    early, late = (bpe.Vocabulary(singles | {pair: 256}) for pair in (b"ab", b"bc"))
+    assert encode_in_a_new_task(early, "abc") == bpe._packed([256, ord("c")])
+    assert encode_in_a_new_task(late, "abc") == bpe._packed([ord("a"), 256])
+    monkeypatch.delattr(bpe, "merge_bytes")
+    assert encode_in_a_new_task(late, "abc") == bpe._packed([ord("a"), 256])
+
+
+def test_a_full_memo_makes_room_and_changes_no_id(monkeypatch, vocabulary, expected_tokens):
+    memo, text = {}, f"{prose(random.Random(2), 20)} zzqxjv"
+    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 8)
+    monkeypatch.setattr(bpe, "_worker_memo", lambda digest: memo)
+    assert encode_in_a_new_task(vocabulary, text) == expected_tokens(text)
+    assert len(memo) <= 8 and b" zzqxjv" in memo
+
+
 def test_broken_tokens_decode_to_null(spark, vocabulary, expected_tokens):
     hello = expected_tokens("hello there")
     cases = [hello, None, hello[:-1], b"", hello + b"\xff\xff\xff\xff", hello]

@@ -6,10 +6,12 @@ directions are one pass without a shuffle. Only the vocabulary travels to the ta
 """
 
 import base64
+import hashlib
 import os
 import re
 import struct
 from collections.abc import Mapping
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -44,7 +46,7 @@ RECENT = re.compile(rf"[^\x00-\u0557](?<=[{RECENT_CHARACTERS}])")
 
 TOKEN_ID = np.dtype("<u4")
 
-# A task remembers the ids of this many merged pre-tokens, each of at most this many bytes.
+# A worker remembers the ids of this many merged pre-tokens, each of at most this many bytes.
 MEMO_ENTRIES, MEMO_KEY_BYTES = 500_000, 32
 
 
@@ -144,7 +146,7 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.whole = pa.array([_packed([rank]) for rank in vocabulary.ranks.values()])
-        self.memo: dict[bytes, bytes] = {}
+        self.digest = hashlib.sha256(repr(vocabulary.ranks).encode()).digest()
 
     def __call__(self, texts: Strings) -> list:
         pieces = [self.vocabulary.split(text) for text in texts.decoded()]
@@ -153,7 +155,8 @@ class _Encoder:
 
         entries = self.vocabulary.index.find(distinct)
         misses = np.flatnonzero(entries < 0)
-        merged = [self.memo.get(piece) or self._merge(piece) for piece in distinct.take(misses)]
+        memo = _worker_memo(self.digest)
+        merged = [memo.get(piece) or self._merge(piece, memo) for piece in distinct.take(misses)]
         entries[misses] = len(self.whole) + np.arange(len(misses))
 
         both_tiers = pa.concat_arrays([self.whole, pa.array(merged, pa.binary())])
@@ -161,13 +164,23 @@ class _Encoder:
         tokens = _joined(ids, offsets_of([len(own) for own in pieces]))
         return [tokens.lengths // TOKEN_ID.itemsize, list(tokens)]
 
-    def _merge(self, piece: bytes) -> bytes:
+    def _merge(self, piece: bytes, memo: dict[bytes, bytes]) -> bytes:
         ids = _packed(merge_bytes(piece, self.vocabulary.ranks))
-        if len(piece) <= MEMO_KEY_BYTES and len(self.memo) < MEMO_ENTRIES:
-            self.memo[piece] = ids
+        if len(memo) >= MEMO_ENTRIES:
+            # Common words tend to come early, so it is the later half that makes room.
+            while len(memo) > MEMO_ENTRIES // 2:
+                memo.popitem()
+        if len(piece) <= MEMO_KEY_BYTES:
+            memo[piece] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _worker_memo(vocabulary_digest: bytes) -> dict[bytes, bytes]:
+    """One vocabulary's merged pre-tokens, which a Python worker keeps from task to task."""
+    return {}
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -99,6 +99,28 @@ def test_the_threshold_is_exact_and_long_texts_count_whole(spark):
     assert [row.component_id for row in found] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(tile, settings):
+        raise AssertionError("no pair of the group should be verified")
+
+    base = words(random.Random(4), 100)
+    rows = [(n, " ".join([*base, f"end{n % 200}"])) for n in range(230)]
+    join = JaccardJoin(frame(spark, rows), JoinSettings(width=3, similarity=0.9, block_sets=8))
+    monkeypatch.setattr(jaccard, "_sum_links", refuse)
+    assert bag(join.classes()) == bag([(n, 99, 0, 229, n % 200) for n in range(230)])
+
+
+def test_links_are_exact_in_and_around_a_core(spark):
+    base = [f"w{n}" for n in range(40)]
+    texts = [base + [f"own{n}.{k}" for k in range(n % 10)] for n in range(1, 121)]
+    rows = list(enumerate(" ".join(own) for own in texts + texts[:10]))
+    settings = JoinSettings(width=1, similarity=0.8, block_sets=16)
+    join = JaccardJoin(frame(spark, rows), settings)
+    assert bag(join.classes()) == bag(brute_force(rows, settings)[0])
+    # The unchanged text, and twelve each with one to four more words.
+    assert join._cores(Fraction(9, 10)).count() == 1 + 4 * 12
+
+
 def test_a_pair_is_verified_only_if_it_meets_under_every_order():
     prefixes = [[[1], [2], [3]], [[1], [2], [3]], [[1], [2], [4]]]
     alike = {"low": 0, "high": 0, "block": 0, "size": 2, "shingles": [7, 8]}

@@ -10,6 +10,9 @@ to share a prefix shingle under each of several orders, and only what passes the
 3. The other orders put rare shingles first, by exact counts, and each settles ties differently.
 4. Sets are packed into blocks of bounded size, near copies together. A set travels to the blocks
    that it meets under all orders. Pairs exist only inside the task that holds two blocks.
+5. Near copies that fill several blocks are first verified against one of their number. Those close
+   to it form a core, whose links follow from the triangle inequality. A core's sets still meet
+   all other sets, but not each other, so a tight group costs linear work however large it is.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -82,7 +85,9 @@ class JaccardJoin:
         def id_in(first: str) -> Column:
             return F.coalesce(f"{first}.doc_id", "row.doc_id")
 
-        return self._members.join(self._groups, "fingerprint", "left").select(
+        # Two sets within half the allowed distance of a third are linked with each other.
+        groups = self._groups((1 + Fraction(*self.settings.ratio)) / 2)
+        return self._members.join(groups, "fingerprint", "left").select(
             "row.doc_id",
             F.col("size").alias("n_shingles"),
             id_in("leader").alias("component_id"),
@@ -96,15 +101,17 @@ class JaccardJoin:
         A set is named by its `copy_of` in `classes`.
         """
         schema = "left_id long, right_id long, similarity double"
-        settings = self.settings
-        return self._tiles.applyInArrow(lambda tile: _list_links(tile, settings), schema)
+        settings, tiles = self.settings, self._tiles(cores=self._homes.limit(0))
+        return tiles.applyInArrow(lambda tile: _list_links(tile, settings), schema)
 
     def deduplicated(self) -> DataFrame:
         """The first document of each component, with all its columns.
 
         Of rows that repeat both id and text, one stays.
         """
-        beaten = self._members.join(self._groups, "fingerprint").where("row <> leader")
+        # Links aren't counted here, so a core need only be connected.
+        groups = self._groups(Fraction(*self.settings.ratio))
+        beaten = self._members.join(groups, "fingerprint").where("row <> leader")
         keyed = self.documents.select(row_key().alias("row_key"), F.struct("*").alias("document"))
         losers = lookup(beaten.select("row.row_key").distinct())
         kept = keyed.join(losers, "row_key", "left_anti").dropDuplicates(["row_key"])
@@ -156,6 +163,7 @@ class JaccardJoin:
         )
         return stored(self._shingled(texts, share=1).drop("fingerprint"))
 
+    @cached_property
     def _prefixes(self) -> DataFrame:
         """Each set's prefix under every rare-first order, without the shingles it alone has."""
         postings = self._contenders.select("set_id", "size", F.explode("shingles").alias("shingle"))
@@ -167,7 +175,8 @@ class JaccardJoin:
             .repartition("set_id")
             .groupBy("set_id", "size")
             .agg(F.collect_list("rank").alias("ranks"))
-            .withColumn("room", self._prefix_length() - (F.col("size") - F.size("ranks")))
+            .withColumn("n_private", F.col("size") - F.size("ranks"))
+            .withColumn("room", self._prefix_length() - F.col("n_private"))
             .where("room > 0")
         )
 
@@ -176,47 +185,101 @@ class JaccardJoin:
             return F.slice(F.sort_array(ranks), 1, F.col("room").cast("int"))
 
         prefixes = F.array(*map(prefix, range(self.settings.n_orders)))
-        return stored(shared.select("set_id", "size", prefixes.alias("prefixes")))
+        return stored(shared.select("set_id", "size", "n_private", prefixes.alias("prefixes")))
+
+    @cached_property
+    def _homes(self) -> DataFrame:
+        """Each set's `home`: the most ordinary set that it meets under one rare-first order.
 
-    def _blocked(self, prefixes: DataFrame) -> DataFrame:
-        """Add `block`. Sets follow their lowest neighbour, and large followings are salted."""
-        postings = prefixes.select("set_id", "size", F.explode(F.col("prefixes")[0]).alias("rank"))
-        lowest = lookup(postings.groupBy("rank").agg(F.min("set_id").alias("home")))
+        Having the fewest shingles of its own, that one tends to lie in the middle of its copies.
+        """
+        rank = F.explode(F.col("prefixes")[0]).alias("rank")
+        postings = self._prefixes.select("set_id", "size", "n_private", rank)
+        most_ordinary = F.min(F.struct("n_private", "set_id")).alias("home")
+        lowest = lookup(postings.groupBy("rank").agg(most_ordinary))
         homes = postings.join(lowest, "rank").groupBy("set_id", "size")
-        homes = stored(homes.agg(F.min("home").alias("home")))
+        return stored(homes.agg(F.min("home")["set_id"].alias("home")))
+
+    def _salts(self) -> Column:
+        """How many blocks a group of sets fills."""
         load = F.greatest(
             F.count("*") / self.settings.block_sets, F.sum("size") / self.settings.block_shingles
         )
-        salts = lookup(homes.groupBy("home").agg(F.ceil(load).alias("salts")))
-        block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("salts")))
-        blocks = homes.join(salts, "home").select("set_id", block.alias("block"))
-        return stored(prefixes.hint("merge").join(blocks, "set_id"))
+        return F.least(F.ceil(load), F.count("*")).alias("salts")
+
+    def _cores(self, closeness: Fraction) -> DataFrame:
+        """The sets that are at least this similar to a home whose sets fill several blocks."""
+        crowded = lookup(self._homes.groupBy("home").agg(self._salts()).where("salts > 1"))
+        centres = (
+            self._contenders.select(F.col("set_id").alias("home"), "shingles")
+            .join(crowded, "home")
+            .select("home", _every_salt().alias("salt"), F.col("shingles").alias("centre"))
+        )
+        salted = self._homes.join(crowded, "home").select("set_id", "home", _salt().alias("salt"))
+        overlap = F.size(F.array_intersect("shingles", "centre")).cast("long")
+        above, below = closeness.as_integer_ratio()
+        return stored(
+            self._contenders.join(lookup(salted), "set_id")
+            .join(centres.hint("merge"), ["home", "salt"])
+            .where((above + below) * overlap >= above * (F.col("size") + F.size("centre")))
+            .select("set_id", "home", "copies")
+        )
 
-    @cached_property
-    def _tiles(self) -> GroupedData:
-        """For each pair of blocks, the sets of one that meet the other under all orders."""
-        sets = self._blocked(self._prefixes())
-        postings = sets.select("set_id", "block", F.posexplode("prefixes").alias("order", "prefix"))
-        postings = postings.select("set_id", "block", "order", F.explode("prefix").alias("rank"))
-        index = postings.select("order", "rank", F.col("block").alias("other")).distinct()
-        visits = (
-            postings.join(index, ["order", "rank"])
-            .groupBy("set_id", "other")
+    def _blocked(self, cores: DataFrame) -> DataFrame:
+        """Add `family` and `block` to the prefixes.
+
+        A home's core is one family and its other sets another. Large ones are salted into blocks.
+        """
+        marks = cores.select("set_id", F.lit(True).alias("in_core"))
+        homes = self._homes.join(marks, "set_id", "left").fillna({"in_core": False})
+        family = 2 * F.col("home") + F.col("in_core").cast("long")
+        families = homes.withColumn("family", family)
+        salts = lookup(families.groupBy("family").agg(self._salts()))
+        blocks = families.join(salts, "family").select(
+            "set_id", "in_core", "family", "salts", F.xxhash64("family", _salt()).alias("block")
+        )
+        return stored(self._prefixes.hint("merge").join(blocks, "set_id"))
+
+    def _visits(self, sets: DataFrame) -> DataFrame:
+        """Each set with every `other` block of the families that it meets under all orders."""
+        own = ["set_id", "in_core", "family", "salts"]
+        postings = sets.select(*own, F.posexplode("prefixes").alias("order", "prefix"))
+        postings = postings.select(*own, "order", F.explode("prefix").alias("rank"))
+        index = postings.select("order", "rank", F.col("family").alias("host"), "salts").distinct()
+        return (
+            postings.drop("salts")
+            .join(lookup(index), ["order", "rank"])
+            .where("NOT in_core OR family <> host")
+            .groupBy("set_id", "host", "salts")
             .agg(F.expr("bit_count(bit_or(shiftleft(1L, `order`)))").alias("orders_met"))
             .where(F.col("orders_met") == self.settings.n_orders)
+            .withColumn("salt", _every_salt())
+            .select("set_id", F.xxhash64("host", "salt").alias("other"))
         )
+
+    def _tiles(self, cores: DataFrame) -> GroupedData:
+        """For each pair of blocks, the sets of one that visit the other."""
+        sets = self._blocked(cores)
         whole_sets = self._contenders.hint("merge").join(sets.drop("size"), "set_id")
         tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
         columns = ["block", "set_id", "doc_id", "copies", "size", "prefixes", "shingles"]
-        travelling = whole_sets.hint("merge").join(visits, "set_id").select(*tile, *columns)
-        return travelling.repartition(task_count(sets), "low", "high").groupBy("low", "high")
+        travelling = whole_sets.hint("merge").join(self._visits(sets), "set_id")
+        spread = travelling.select(*tile, *columns).repartition(task_count(sets), "low", "high")
+        return spread.groupBy("low", "high")
 
-    @cached_property
-    def _groups(self) -> DataFrame:
-        """The sets with copies or links: their first row, their component's, and their links."""
-        settings = self.settings
+    def _groups(self, closeness: Fraction) -> DataFrame:
+        """The sets with copies or links: their first row, their component's, and their links.
+
+        All sets of a core of this `closeness` count as linked with each other.
+        """
+        settings, cores = self.settings, self._cores(closeness)
+        totals = lookup(cores.groupBy("home").agg(F.sum("copies").alias("total")))
+        implied = cores.join(totals, "home").selectExpr(
+            "set_id AS node", "home AS parent", "total - copies AS n_near"
+        )
         schema = "node long, parent long, n_near long"
-        stars = stored(self._tiles.applyInArrow(lambda tile: _sum_links(tile, settings), schema))
+        verified = self._tiles(cores).applyInArrow(lambda tile: _sum_links(tile, settings), schema)
+        stars = stored(verified.unionByName(implied))
         near = stars.groupBy("node").agg(F.sum("n_near").alias("n_near"))
         linked = near.join(smallest_reachable(stars), "node", "left")
         grouped = stored(
@@ -233,6 +296,14 @@ class JaccardJoin:
         return lookup(grouped.join(leaders, "root").drop("root"))
 
 
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col("salts"))
+
+
+def _every_salt() -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1))
+
+
 def _ranked(rarity: Column, tie: Column) -> Column:
     """The high bits of `rarity`, followed by the low bits of `tie`."""
     low_bits = 2**TIE_BITS - 1

@@ -39,6 +39,7 @@ def test_every_stage_removes_its_own_kind_of_document(spark, tmp_path, monkeypat
         first,
         f"{essay} and a few more words.",
         f"{prose(chance)} {item}",
+        " ".join(essay.split()[100:] + essay.split()[:100]) + ".",
     ]
     folder = write_folder(tmp_path, [*texts, *ODD_TEXTS], items=[item])
     results = []
@@ -49,7 +50,7 @@ def test_every_stage_removes_its_own_kind_of_document(spark, tmp_path, monkeypat
 
     monkeypatch.setattr(corpus_pipeline, "stored", store_and_note)
     encoded = corpus_pipeline.run(spark, folder).where("n_tokens * 4 = length(tokens)")
-    left = [[0, 1, 2, 4, 5, 6], [0, 1, 2, 5, 6], [0, 1, 2, 6], [0, 1, 2]]
+    left = [[0, 1, 2, 4, 5, 6, 7], [0, 1, 2, 6, 7], [0, 1, 2, 6], [0, 1, 2]]
     for docs, ids in zip(results[:-1], left, strict=True):
         assert docs.dtypes == queries.read_table(spark, folder, "documents").dtypes
         assert sorted(row.doc_id for row in docs.where("n_chars = length(text)").collect()) == ids

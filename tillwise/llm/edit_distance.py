@@ -38,6 +38,16 @@ def bounded_distance(left: np.ndarray, right: np.ndarray, limit: int) -> int:
     return distance
 
 
+def is_within(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
+    """Whether `limit` edits suffice. Narrow bands come first, so close long texts stay cheap."""
+    band = 64
+    while band < limit:
+        if bounded_distance(left, right, band) <= band:
+            return True
+        band *= 4
+    return bounded_distance(left, right, limit) <= limit
+
+
 def align_in_bands(
     patterns: np.ndarray, lengths: np.ndarray, text: np.ndarray, starts: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within an edit budget.
 
 Near lines are found by a segment-partition join (Li et al., 2011). Cut a line into
 `max_edits + 1` segments: any line within `max_edits` holds one of them unchanged, close to the
@@ -8,12 +8,15 @@ that index with the few substrings that could be such a segment of a line no lon
 Equal lines collapse first, and the join moves hashes. Only the lines that meet another one are
 fetched, and verified by banded bit-parallel edit distance. A segment that many lines share is
 split into tiles of bounded size, and pairs exist only inside a tile's task.
+
+That join serves the short lines. Those long enough for a larger budget are joined in `long_lines`.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
+from math import ceil, inf
 from operator import itemgetter
 
 import numpy as np
@@ -24,25 +27,46 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import GOLDEN
 from tillwise.llm.edit_distance import bounded_distance
 from tillwise.llm.frames import fingerprint, let, lookup, row_key, row_order, stored
+from tillwise.llm.long_lines import later_long_lines
 from tillwise.operators.layout import task_count
 
+# Up to so many copies of a long line are joined as they are, which saves a shuffle of all text.
+FEW_COPIES = 8
+
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Two lines are near if both have `min_chars` or more and at most `max_edits` part them.
+    """Two lines are near if both have `min_chars` or more and few enough edits part them.
 
-    A side of a tile holds about `tile_lines` lines or `tile_chars` characters at most. These two
-    only shape the work.
+    The budget is `max_edits`, or `max_error_percent` of the shorter line if that is more. With
+    `max_edits=0` only equal lines count, whatever their length.
+
+    A side of a tile holds about `tile_lines` lines or `tile_chars` characters at most, and a block
+    of long lines about `block_chars`. These three only shape the work.
     """
 
     max_edits: int = 2
     min_chars: int = 20
     tile_lines: int = 2048
     tile_chars: int = 4_000_000
+    max_error_percent: int = 5
+    block_chars: int = 64_000_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits < self.min_chars:
             raise ValueError("max_edits must be at least 0 and less than min_chars")
+        if not 0 <= self.max_error_percent < 100:
+            raise ValueError("max_error_percent must be at least 0 and less than 100")
+
+    @property
+    def long_chars(self) -> float:
+        """The length from which the budget exceeds `max_edits`."""
+        if not (self.max_edits and self.max_error_percent):
+            return inf
+        return max(self.min_chars, ceil(100 * (self.max_edits + 1) / self.max_error_percent))
+
+    def long_budget(self, lengths: np.ndarray) -> np.ndarray:
+        return lengths * self.max_error_percent // 100
 
 
 def dedup_lines(documents: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -82,8 +106,10 @@ def _marked(documents: DataFrame, settings: LineSettings) -> DataFrame:
     """Each whole `document`, with the numbers of its `removed` lines, or null if there are none."""
     occurrences = _occurrences(documents)
     lines = stored(_distinct_lines(occurrences, settings))
-    near = _near_lines(occurrences, lines, settings).withColumn("is_near", F.lit(True))
-    doomed = lines.join(near, "line_id", "left").where("repeated OR is_near")
+    short = stored(_near_lines(occurrences, lines, settings))
+    near = short.union(_near_long_lines(occurrences, lines, settings))
+    near = lookup(near.distinct().withColumn("is_near", F.lit(True)))
+    doomed = lines.join(near, "line_id", "left").where("copies > 1 OR is_near")
 
     is_copy = F.col("place") != F.col("first")
     removals = (
@@ -127,7 +153,7 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(occurrences: DataFrame, settings: LineSettings) -> DataFrame:
-    """Each line once, without its text: where it is first, whether again, and its probe keys."""
+    """Each line once, without its text: where it is first, how often, and its probe keys."""
     parts = settings.max_edits + 1
 
     def key(shorter: int, segment: int, shift: int) -> Column:
@@ -137,13 +163,14 @@ def _distinct_lines(occurrences: DataFrame, settings: LineSettings) -> DataFrame
         return F.expr(f"xxhash64({other}, {segment}, {piece})")
 
     keys = F.array(*[key(*probe) for probe in probe_plan(settings.max_edits)])
+    longest = settings.long_chars - 1 + settings.max_edits
     return (
         occurrences.withColumn("length", F.length("line").cast("long"))
-        .withColumn("keys", F.when(F.col("length") >= settings.min_chars, keys))
+        .withColumn("keys", F.when(F.col("length").between(settings.min_chars, longest), keys))
         .groupBy("line_key", "length")
         .agg(
             F.min("place").alias("first"),
-            (F.count("*") > 1).alias("repeated"),
+            F.count("*").alias("copies"),
             F.first("keys").alias("keys"),
         )
         .withColumn("line_id", F.monotonically_increasing_id())
@@ -166,7 +193,7 @@ def _meetings(lines: DataFrame, settings: LineSettings) -> DataFrame:
 
 
 def _near_lines(occurrences: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """The `line_id` of each line that is near one that first occurs before it."""
+    """The `line_id` of each short line that is near one that first occurs before it."""
     meetings = stored(_meetings(lines, settings))
     wanted = lines.join(meetings.select("line_id").distinct(), "line_id")
     firsts = lookup(wanted.select("line_id", "first.row.row_key", "first.number"))
@@ -203,6 +230,22 @@ def _near_lines(occurrences: DataFrame, lines: DataFrame, settings: LineSettings
     return tiles.mapInArrow(verify, "line_id long").distinct()
 
 
+def _near_long_lines(occurrences: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """The `line_id` of each long line that is near a long one that first occurs before it."""
+    long = lines.where(F.col("length") >= settings.long_chars)
+    is_common = F.col("copies") > FEW_COPIES
+    common = lookup(long.where(is_common).select("line_key", "first"))
+    members = (
+        occurrences.where(F.length("line") >= settings.long_chars)
+        .join(common, "line_key", "left")
+        .where(F.isnull("first") | (F.col("place") == F.col("first")))
+    )
+    count = F.sum(F.when(is_common, 1).otherwise(F.col("copies")))
+    sizes = long.groupBy("length").agg(count.alias("count"))
+    later = later_long_lines(members, sizes, settings.long_budget, settings.block_chars)
+    return long.join(lookup(later), F.col("first") == F.col("place"), "left_semi").select("line_id")
+
+
 def _verify_tiles(batches: Iterable[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     for _, tile in groupby(rows, itemgetter(0)):

@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import bag, edit_costs, edited, frame, prose, read_rows, with_odd_rows
+from tests.llm.corpus import bag, edit_costs, edited, frame, prose, read_rows, with_odd_rows, words
 from tillwise.llm import decontamination, queries
+from tillwise.llm.batches import Strings
 from tillwise.llm.decontamination import LeakSettings, decontaminate, find_leaks, flag_leaks
 
 
@@ -55,6 +57,32 @@ def test_exact_edited_reformatted_and_partial_leaks(spark, without_broadcasts, b
     assert bag(kept.select("doc_id", "text")) == bag(row for row in rows if row[1] not in leaking)
 
 
+def test_stretches_find_what_aligning_every_passage_finds():
+    chance, settings = random.Random(1), LeakSettings(20, 10, max_error_percent=15, q=3)
+    n_found = 0
+    for _ in range(150):
+        item, start = "".join(chance.choices("abcd", k=55)), chance.randrange(35)
+        text = edited(chance, item[start : start + 20], chance.randint(0, 7), "abcd")
+        ((cut,),) = decontamination._cut_passages(Strings.of(pa.array([item])), settings)
+        padded = np.array([0] * 4 + [ord(char) for char in text] + [0] * 4, np.uint32)
+        matches = decontamination._PassageIndex(cut, settings).matches(padded)
+        found = min((own for *_, edits in matches for own in edits), default=None)
+        fewest = min(min(edit_costs(item[n : n + 20], text, anywhere=True)) for n in range(36))
+        assert found == (fewest if fewest <= 3 else None)
+        n_found += found is not None
+    assert 50 < n_found < 140
+
+
+def test_an_excerpt_is_found_wherever_it_starts_and_a_line_on_its_own(spark):
+    chance = random.Random(2)
+    item, line = " ".join(words(chance, 50)), "Which river flows through the most countries?"
+    texts = [item[n : n + 92] for n in range(len(item) - 91)] + [f"{prose(chance)}\n{line}"]
+    items = [(1, item), (2, f"{prose(chance, 2)}\n{line}\nThe Danube.\n{prose(chance, 2)}")]
+    documents = frame(spark, enumerate([*texts, "The Danube."]))
+    kept = decontaminate(documents, frame(spark, items, "item_id"))
+    assert bag(kept.select("text")) == bag([("The Danube.",)])
+
+
 def test_a_leak_is_located_in_the_original_text(spark):
     item = "which of these rivers flows through the most countries"
     text = f"É😀 --- quiz:   {item.upper().replace(' ', '  ')}?? Nobody knew."

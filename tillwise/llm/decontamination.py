@@ -4,6 +4,9 @@ A passage of m characters that occurs with at most k edits keeps at least `m + 1
 its q-grams, all within k + 1 neighbouring diagonals. Shared q-grams are therefore counted in
 overlapping bands of diagonals, and only bands that reach the bound are aligned. No match is lost.
 
+A passage starts at every character of an item. Neighbouring passages are indexed together, as the
+stretch that they cover, and are aligned one by one only where their common part is close.
+
 The corpus is not shuffled. The benchmark comes to it in blocks of bounded size, one scan each.
 """
 
@@ -31,11 +34,11 @@ HITS_AT_ONCE, BANDS_AT_ONCE = 2**20, 2**12
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """Items are cut into passages of `passage_chars` that overlap by half.
+    """Every run of `passage_chars` in an item is a passage, wherever it starts.
 
-    A shorter item is one passage, and one below `min_chars` is ignored, since it would match by
-    chance. A passage may differ in `max_error_percent` of its characters, but never in so many
-    that no q-gram need survive. One scan of the corpus looks for `block_passages` of them.
+    So is a shorter item, and each shorter line of an item, unless it is below `min_chars` and would
+    match by chance. A passage may differ in `max_error_percent` of its characters, but never in so
+    many that no q-gram need survive. One scan of the corpus looks for `block_passages` stretches.
     """
 
     passage_chars: int = 100
@@ -152,25 +155,29 @@ class _Folded:
 
 
 def _cut_passages(items: Strings, settings: LeakSettings) -> list[list[list[str]]]:
-    size = settings.passage_chars
+    """Each item's stretches. Every one of its passages lies whole in one of them."""
+    size, stride = settings.passage_chars, -(-settings.passage_chars // 2)
 
-    def passages(item: str) -> list[str]:
-        last = max(len(item) - size, 0)
-        starts = [*range(0, last, -(-size // 2)), last] if len(item) >= settings.min_chars else []
-        return [item[start : start + size] for start in starts]
+    def stretches(text: str) -> list[str]:
+        parts = Strings.of(pa.array([text, *text.split("\n")]))
+        item, *lines = _Folded(parts, gap=1).strings()
+        starts = range(0, len(item) - size + 1, stride)
+        short = [part for part in {item, *lines} if settings.min_chars <= len(part) < size]
+        return [item[start : start + size + stride - 1] for start in starts] + short
 
-    return [[passages(item) for item in _Folded(items, gap=1).strings()]]
+    return [[stretches(text) for text in items.decoded()]]
 
 
 class _PassageIndex:
-    """The q-grams of a block of passages, in a hash table. A collision only adds to a count."""
+    """The q-grams of a block of stretches, in a hash table. A collision only adds to a count."""
 
     def __init__(self, passages: Sequence[str], settings: LeakSettings):
-        self.q, self.size = settings.q, settings.passage_chars
+        self.q, self.size = settings.q, max(map(len, passages))
         self.lengths = np.array([len(passage) for passage in passages])
         self.codes = np.array(passages, f"U{self.size}").view(np.uint32).reshape(-1, self.size)
-        self.budgets = settings.edit_budget(self.lengths)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
+        self.widths = np.minimum(self.lengths, settings.passage_chars)
+        self.budgets = settings.edit_budget(self.widths)
+        self.needed = self.widths + 1 - self.q * (self.budgets + 1)
         # A band is two neighbouring strips of diagonals, so every alignment fits into one.
         self.strip = max(int(self.budgets.max()), 1)
 
@@ -184,20 +191,45 @@ class _PassageIndex:
         self.occupied = np.diff(self.bounds) > 0
 
     def matches(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yields passage numbers, where in the text they end, and with how many edits."""
-        for passages, diagonals in self._bands(text):
-            for first in range(0, len(passages), BANDS_AT_ONCE):
-                own = passages[first : first + BANDS_AT_ONCE]
-                # An alignment may also touch the strip before its first shared q-gram.
-                starts = diagonals[first : first + BANDS_AT_ONCE] - self.strip
-                edits, ends = align_in_bands(
-                    self.codes[own], self.lengths[own], text, starts, 3 * self.strip
-                )
-                close = edits <= self.budgets[own]
-                yield own[close], ends[close], edits[close]
+        """Yields stretch numbers, the spans that their passages match, and the fewest edits."""
+        for stretches, diagonals in self._bands(text):
+            # An alignment may also touch the strip before its first shared q-gram.
+            starts = diagonals - self.strip
+            # The part that all passages of a stretch share needs no more edits than any of them.
+            spare = (self.lengths - self.widths)[stretches]
+            edits, _ = self._align(text, starts, stretches, spare, self.widths[stretches] - spare)
+            hopeful = np.flatnonzero(edits <= self.budgets[stretches])
+            bands, offsets = np.repeat(hopeful, spare[hopeful] + 1), ranges(0, spare[hopeful] + 1)
+            own = stretches[bands]
+            edits, ends = self._align(text, starts[bands], own, offsets, self.widths[own])
+            close = edits <= self.budgets[own]
+            firsts = np.flatnonzero(np.diff(bands[close], prepend=-1))
+            found, ends = own[close][firsts], ends[close]
+            begins = np.minimum.reduceat(ends, firsts) - self.widths[found]
+            spans = np.stack([begins, np.maximum.reduceat(ends, firsts)], axis=1)
+            yield found, spans, np.minimum.reduceat(edits[close], firsts)
+
+    def _align(
+        self,
+        text: np.ndarray,
+        starts: np.ndarray,
+        stretches: np.ndarray,
+        offsets: np.ndarray,
+        lengths: np.ndarray,
+    ) -> np.ndarray:
+        """The edits and ends of a piece of each stretch, in the band that the stretch lies in."""
+        results = np.zeros((2, len(starts)), np.int64)
+        for first in range(0, len(starts), BANDS_AT_ONCE):
+            own = slice(first, first + BANDS_AT_ONCE)
+            begins = stretches[own] * self.size + offsets[own]
+            pieces = self.codes.take(begins[:, None] + np.arange(lengths[own].max()), mode="clip")
+            results[:, own] = align_in_bands(
+                pieces, lengths[own], text, starts[own] + offsets[own], 3 * self.strip
+            )
+        return results
 
     def _bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yields the bands with enough shared q-grams: their passages and first diagonals."""
+        """Yields the bands with enough shared q-grams: their stretches and first diagonals."""
         cells = self._cells(text)
         places = np.flatnonzero(self.occupied.take(cells))
         firsts = self.bounds.take(cells[places])
@@ -207,7 +239,7 @@ class _PassageIndex:
         totals = offsets_of(counts)
         cuts = np.unique(np.searchsorted(totals, np.arange(0, totals[-1], HITS_AT_ONCE), "right"))
         for begin, end in pairwise([*(cuts - 1), len(places)]):
-            # Each stretch runs on by a passage and its edits, so no match is torn apart.
+            # Each share runs on by a stretch and its edits, so no match is torn apart.
             own = slice(begin, np.searchsorted(places, places[end - 1] + self.size + self.strip))
             entries = ranges(firsts[own], counts[own])
             diagonals = np.repeat(places[own], counts[own]) - self.offsets.take(entries)
@@ -236,7 +268,7 @@ def _search(
     names = ["doc_id", "row_key", "position", "start", "end", "edits"]
     for keys, texts in chunks(batches):
         folded = _Folded(texts, gap=index.strip + 1)
-        for found, ends, edits in index.matches(folded.codes):
-            rows, *span = folded.locate(ends - index.lengths[found], ends)
+        for found, spans, edits in index.matches(folded.codes):
+            rows, *span = folded.locate(*spans.T)
             owners = [key.take(rows) for key in keys]
-            yield pa.record_batch([*owners, positions[found], *span, edits], names)
+            yield pa.record_batch([*owners, positions[found], *span, edits.astype(np.int32)], names)

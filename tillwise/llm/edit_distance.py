@@ -1,6 +1,15 @@
 """Edit distances that only look at a band of diagonals."""
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tillwise.llm.batches import offsets_of
+
+# Texts as their code points, back to back, and their lengths.
+Texts = tuple[np.ndarray, np.ndarray]
+
+# Pairs with a limit up to this are compared side by side, so many columns at a time.
+SHARED_LIMIT, STRIP_COLUMNS = 254, 96
 
 
 def bounded_distance(left: np.ndarray, right: np.ndarray, limit: int) -> int:
@@ -48,6 +57,41 @@ def is_within(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     return bounded_distance(left, right, limit) <= limit
 
 
+def are_within(left: Texts, right: Texts, limits: np.ndarray) -> np.ndarray:
+    """`is_within` for many pairs of texts, each with a limit of its own.
+
+    The bands of all pairs lie side by side in one integer, so one step of the recurrence advances
+    them all. A band has the `limit + 1` diagonals from which the end can still be reached. Pairs
+    that are decided drop out after each strip of columns.
+    """
+    (rows, heights), (columns, widths) = left, right
+    row_bounds, column_bounds = offsets_of(heights), offsets_of(widths)
+    surplus = heights - widths
+    distances = np.abs(surplus)
+    for pair in np.flatnonzero(limits > SHARED_LIMIT):
+        own = rows[row_bounds[pair] : row_bounds[pair + 1]]
+        other = columns[column_bounds[pair] : column_bounds[pair + 1]]
+        if not is_within(own, other, int(limits[pair])):
+            distances[pair] = limits[pair] + 1
+
+    pairs = np.flatnonzero((distances <= limits) & (limits <= SHARED_LIMIT))
+    cells = np.arange((limits[pairs].max(initial=0) + 9) // 8 * 8)
+    origins = (limits - surplus) // 2
+    falls, goals = cells < origins[pairs, None], cells == (origins + surplus)[pairs, None]
+    state = np.packbits([falls, ~falls & (cells < cells[-1]), goals], axis=2, bitorder="little")
+    column = 0
+    while len(pairs):
+        down = _strips(rows, row_bounds, pairs, column - origins[pairs], len(cells) - 1)
+        across = _strips(columns, column_bounds, pairs, column, 0)
+        equal = sliding_window_view(down, len(cells), axis=1) == across[:, :, None]
+        equal = np.packbits(equal, bitorder="little").view(f"V{len(cells) // 8}")
+        distances[pairs] += _advance(state, equal.reshape(len(pairs), -1).T.copy())
+        column += STRIP_COLUMNS
+        undecided = (distances[pairs] <= limits[pairs]) & (column < widths[pairs])
+        pairs, state = pairs[undecided], state[:, undecided]
+    return distances <= limits
+
+
 def align_in_bands(
     patterns: np.ndarray, lengths: np.ndarray, text: np.ndarray, starts: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +115,35 @@ def align_in_bands(
     return final.min(axis=0), starts + final.argmin(axis=0) + lengths
 
 
+def _strips(
+    codes: np.ndarray, bounds: np.ndarray, texts: np.ndarray, start: np.ndarray | int, extra: int
+) -> np.ndarray:
+    """A strip of each of these texts. All go on with zeros, which changes no distance."""
+    places = (bounds[texts] + start)[:, None] + np.arange(STRIP_COLUMNS + extra)
+    strips = codes.take(places, mode="clip") * (places < bounds[texts + 1, None])
+    return strips.astype(np.min_scalar_type(strips.max()))
+
+
+def _advance(state: np.ndarray, equals: np.ndarray) -> np.ndarray:
+    """Move bands over a strip of columns, in place, and return how much each distance grew.
+
+    `state` has the bytes of each band's falls, rises and goal. A band's top bit takes its carry.
+    """
+    falls, rises, goals = (int.from_bytes(part.tobytes(), "little") for part in state)
+    _, n_bands, n_bytes = state.shape
+    ones, top = int.from_bytes(b"\1".ljust(n_bytes, b"\0") * n_bands, "little"), 8 * n_bytes - 1
+    band, n_free = (ones << top) - ones, 0
+    for column in equals:
+        equal = int.from_bytes(column.tobytes(), "little")
+        free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+        n_free += ((free & goals) + band) >> top & ones
+        below, gains = free >> 1 & band, falls | band ^ (free | rises)
+        falls, rises = below & gains, free & rises | band ^ (below | gains)
+    parts = b"".join(part.to_bytes(n_bands * n_bytes, "little") for part in (falls, rises, n_free))
+    state[0], state[1], counts = np.frombuffer(parts, np.uint8).reshape(state.shape)
+    return len(equals) - counts[:, 0]
+
+
 def _without_common_start(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shorter = min(len(left), len(right))
     differences = (left[:shorter] != right[:shorter]).nonzero()[0]

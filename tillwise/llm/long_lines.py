@@ -3,14 +3,15 @@
 A line with a budget of k edits has k + 1 disjoint segments, and any line near it holds one of them
 unchanged. With a large k that segment can be almost anywhere, which makes too many probes to
 shuffle. So the lines move instead: they are indexed in blocks of neighbouring lengths and bounded
-size, and each visits the blocks that have a length within its reach. No near line is lost.
+size, and each visits the blocks before its own that have a length within its reach. Two lines so
+meet once, at the shorter one's block, and no near line is lost.
 
 A line visits more blocks as the corpus grows. Once the lengths within its reach fill many blocks,
-the work grows with the square of their number.
+the visits grow with the square of their number. A task gets a tile: one block, and the guests from
+a bounded number of others.
 """
 
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -20,17 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import Strings, chunks, offsets_of, ranges
-from tillwise.llm.edit_distance import is_within
+from tillwise.llm.batches import chunks, offsets_of, ranges
 from tillwise.llm.frames import lookup
-from tillwise.operators.layout import task_count
+from tillwise.llm.segments import Budget, SegmentIndex
 
-Budget = Callable[[np.ndarray], np.ndarray]
+# What a line takes in a block beside its text.
+LINE_BYTES = 64
 
-MULTIPLIER = 0x9E3779B1
+# A small corpus is still cut into so many blocks, and a tile has guests from at most so many.
+MIN_BLOCKS, GUEST_BLOCKS = 24, 5
 
-# Bytes of a line's bigram counts, and how many pairs of lines a task holds at a time.
-SKETCH_BYTES, PAIRS_AT_ONCE = 256, 2**16
+# A block's lines are searched among themselves in its first tile, and only held in the others.
+SEARCHED, HELD, GUEST = range(3)
 
 
 def later_long_lines(
@@ -38,177 +40,100 @@ def later_long_lines(
 ) -> DataFrame:
     """The `place` of each `line` that is within the shorter one's budget of an earlier line.
 
-    `sizes` has the `count` of the occurrences of each `length`.
+    `sizes` has the `count` of the occurrences of each `length`. A place may come more than once.
     """
-    routes = lookup(_routes(sizes, budget, block_chars))
-    home = F.col("start") + F.pmod(F.xxhash64("place"), F.col("extent"))
-    visits = (
+    spark = occurrences.sparkSession
+    table = sizes.select("length", "count").toArrow().sort_by("length")
+    if not table.num_rows:
+        return spark.createDataFrame([], occurrences.select("place").schema)
+    homes, visits = tiling(*(column.to_numpy() for column in table.columns), budget, block_chars)
+    offset = F.col("start") + F.pmod(F.xxhash64("place"), F.col("extent"))
+    lines = (
         occurrences.withColumn("length", F.length("line").cast("long"))
-        .join(routes, "length")
-        .withColumn("home", F.floor(home / block_chars))
-        .withColumn("block", F.explode(F.sequence("first_block", "last_block")))
-        .select("block", F.expr("block <> home AS guest"), "place", F.col("line").cast("binary"))
-        .repartition(task_count(occurrences), "block")
-        .sortWithinPartitions("block", "guest", "place")
+        .join(lookup(spark.createDataFrame(homes)), "length")
+        .withColumn("home", F.floor(offset / F.col("block_size")))
     )
-    return visits.mapInArrow(partial(_search_blocks, budget=budget), visits.select("place").schema)
+    return _search(lines, visits, budget)
 
 
-def _routes(sizes: DataFrame, budget: Budget, block_chars: int) -> DataFrame:
-    """With all lines laid out by length: where each `length` lies, and the blocks in its reach."""
-    table = sizes.select("length", "count").toArrow().sort_by("length")
-    lengths, counts = (column.to_numpy() for column in table.columns)
-    edges = offsets_of((lengths + SKETCH_BYTES) * counts)
-    shortest = np.searchsorted(lengths, lengths - budget(lengths))
-    beyond = np.searchsorted(lengths, lengths + budget(lengths), "right")
-    routes = {
+def tiling(
+    lengths: np.ndarray, counts: np.ndarray, budget: Budget, block_chars: int
+) -> tuple[pa.Table, pa.Table]:
+    """With all lines laid out by length: where each `length` lies, and where each block goes.
+
+    A row of the second table sends the lines of a `home` block, from its `shortest` up to the
+    `longest` in reach, to a `tile` in a `role`. They make up about `load` bytes.
+    """
+    edges = offsets_of((lengths + LINE_BYTES) * counts)
+    size = min(block_chars, edges[-1] // MIN_BLOCKS + 1)
+    starts = np.arange(0, edges[-1], size)
+    ends = np.minimum(starts + size, edges[-1])
+    shortest = lengths[np.searchsorted(edges, starts, "right") - 1]
+    longest = lengths[np.searchsorted(edges, ends) - 1]
+    reach = longest + budget(longest)
+    beyond = edges[np.searchsorted(lengths, reach, "right")]
+
+    blocks = np.arange(len(starts))
+    n_guests = (beyond - 1) // size - blocks
+    n_tiles = np.maximum(n_guests - 1, 0) // GUEST_BLOCKS + 1
+    hosts, visited = np.repeat(blocks, n_tiles), np.repeat(blocks, n_guests)
+    guest_tiles = offsets_of(n_tiles)[visited] + ranges(0, n_guests) // GUEST_BLOCKS
+    host_roles = np.where(ranges(0, n_tiles), HELD, SEARCHED)
+    block, home = np.append(hosts, visited), np.append(hosts, ranges(blocks + 1, n_guests))
+    homes = {
         "length": lengths,
         "start": edges[:-1],
         "extent": np.diff(edges),
-        "first_block": edges[shortest] // block_chars,
-        "last_block": (edges[beyond] - 1) // block_chars,
+        "block_size": np.full(len(lengths), size),
     }
-    return sizes.sparkSession.createDataFrame(pa.table(routes))
-
-
-def _search_blocks(batches: Iterable[pa.RecordBatch], budget: Budget) -> Iterator[pa.RecordBatch]:
-    """A block's own lines come first and are held. Its guests stream past them."""
-    index, indexed_block = None, None
-    for (block, guest), side in groupby(_sides(batches), itemgetter(0)):
-        parts = chunks(batch for _, batch in side)
-        if not guest:
-            index, parts = None, list(parts)
-            index, indexed_block = _SegmentIndex(parts, budget), block
-        if block == indexed_block:
-            for (places,), texts in parts:
-                yield pa.record_batch({"place": places.filter(index.follows(places, texts))})
-
-
-def _sides(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """Cut the places and lines wherever the block changes, or its guests begin."""
+    visits = {
+        "tile": np.append(np.arange(len(hosts)), guest_tiles),
+        "role": np.append(host_roles, np.full(len(visited), GUEST)).astype(np.int8),
+        "home": home,
+        "shortest": shortest[home],
+        "longest": np.minimum(longest[home], reach[block]),
+        "load": np.minimum(ends[home], beyond[block]) - starts[home],
+    }
+    return pa.table(homes), pa.table(visits).sort_by("tile")
+
+
+def _search(lines: DataFrame, visits: pa.Table, budget: Budget) -> DataFrame:
+    """The places found in some consecutive tiles, each of which is a partition of its own."""
+    tiles = visits["tile"].to_numpy()
+    shortest, longest = visits["shortest"].to_numpy().min(), visits["longest"].to_numpy().max()
+    routes = lines.sparkSession.createDataFrame(visits.select(["home", "longest", "tile", "role"]))
+    members = (
+        lines.where(F.col("length").between(int(shortest), int(longest)))
+        .join(lookup(routes), "home")
+        .where(F.col("length") <= F.col("longest"))
+        .withColumn("tile", (F.col("tile") - int(tiles[0])).cast("int"))
+        .select("tile", "role", "place", F.col("line").cast("binary"))
+        .repartitionById(int(tiles[-1] - tiles[0]) + 1, "tile")
+        .sortWithinPartitions("tile", "role")
+    )
+    return members.mapInArrow(partial(_search_tiles, budget=budget), lines.select("place").schema)
+
+
+def _search_tiles(batches: Iterable[pa.RecordBatch], budget: Budget) -> Iterator[pa.RecordBatch]:
+    """A tile's own block comes first and is held. Its guests stream past it."""
+    for _, tile in groupby(_sides(batches), itemgetter(0)):
+        index = None
+        for role, side in groupby(tile, itemgetter(1)):
+            parts = ((places, list(texts)) for (places,), texts in chunks(map(itemgetter(2), side)))
+            if role != GUEST:
+                index = SegmentIndex(parts, budget)
+                if role == SEARCHED:
+                    index.meet_own_lines()
+            elif index:
+                yield from (pa.record_batch({"place": index.meet(*part)}) for part in parts)
+        if index:
+            yield pa.record_batch({"place": index.later_places()})
+
+
+def _sides(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Cut the places and lines wherever the tile or the role changes."""
     for batch in batches:
-        sides = 2 * batch["block"].to_numpy() + batch["guest"].to_numpy(zero_copy_only=False)
-        for begin, end in pairwise([*np.flatnonzero(np.diff(sides, prepend=-1)), len(sides)]):
-            yield divmod(sides[begin], 2), batch.select(["place", "line"])[begin:end]
-
-
-class _Lines:
-    """Some lines as one array of code points."""
-
-    def __init__(self, texts: Strings):
-        decoded = texts.decoded()
-        self.codes = _code_points("".join(decoded))
-        self.lengths = np.array([len(text) for text in decoded], np.int64)
-        self.bounds = offsets_of(self.lengths)
-        self.owners = np.repeat(np.arange(len(decoded), dtype=np.uint32), self.lengths)
-
-    def __getitem__(self, number: int) -> np.ndarray:
-        return self.codes[self.bounds[number] : self.bounds[number + 1]]
-
-    def hashes(self, width: int) -> np.ndarray:
-        """A 32-bit hash of the `width` characters from each position on."""
-        hashes, covered = self.codes * np.uint32(MULTIPLIER), 1
-        while covered < width:
-            step = min(covered, width - covered)
-            hashes = hashes[:-step] * np.uint32(pow(MULTIPLIER, covered, 2**32)) + hashes[step:]
-            covered += step
-        return hashes
-
-    def sketches(self) -> np.ndarray:
-        """Each line's bigram counts by hash, modulo 256. An edit moves them by four at most."""
-        cells = self.owners[:-1] * np.uint32(SKETCH_BYTES) + (self.hashes(2) >> np.uint32(24))
-        counts = np.bincount(cells, minlength=len(self.lengths) * SKETCH_BYTES)
-        counts[cells[self.bounds[1:-1] - 1]] -= 1
-        return counts.astype(np.int8).reshape(-1, SKETCH_BYTES)
-
-
-class _SegmentIndex:
-    """The segments of a block's lines, sorted by hash, then by the line's length and place."""
-
-    def __init__(self, parts: list[tuple[list[pa.Array], Strings]], budget: Budget):
-        self.budget = budget
-        self.places = [place for (places,), _ in parts for place in _comparable(places)]
-        self.texts = [texts for _, texts in parts]
-        self.firsts = offsets_of([len(texts) for texts in self.texts])
-        self.lengths = np.array([len(text) for texts in self.texts for text in texts.decoded()])
-        self.width = int((self.lengths // (budget(self.lengths) + 1)).min())
-
-        described = map(self._describe, self.texts, self.firsts)
-        hashes, owners, self.sketches = map(np.concatenate, zip(*described))
-        keys = _packed(hashes, self.lengths[owners])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], owners[order]
-        bits = min(len(keys).bit_length() + 4, 25)
-        self.shift, self.occupied = np.uint32(32 - bits), np.zeros(2**bits, bool)
-        self.occupied[hashes >> self.shift] = True
-
-    def follows(self, places: pa.Array, texts: Strings) -> np.ndarray:
-        """For each of these lines, whether a line of the block is both earlier and near."""
-        lines = _Lines(texts)
-        ranks = np.array([bisect_left(self.places, place) for place in _comparable(places)])
-        sketches, found = lines.sketches(), np.zeros(len(ranks), bool)
-        numbers, begins, ends = self._probe(lines)
-        # One near line settles it, so the holders of a segment are tried a few at a time.
-        step, tried = 1, set()
-        while len(numbers):
-            counts = np.minimum(ends - begins, step)
-            own, others = np.repeat(numbers, counts), self.owners[ranges(begins, counts)]
-            earlier = others < ranks[own]
-            own, others = _distinct_pairs(own[earlier], others[earlier])
-            limits = self.budget(np.minimum(lines.lengths[own], self.lengths[others]))
-            moved = np.abs(sketches[own] - self.sketches[others]).view(np.uint8)
-            close = moved.sum(axis=1, dtype=np.uint16) <= 4 * limits
-            for number, other, limit in np.stack([own, others, limits], 1)[close].tolist():
-                if not found[number] and (number, other) not in tried:
-                    found[number] = is_within(lines[number], self._line(other), limit)
-                    tried.add((number, other))
-            if len(tried) > 16 * PAIRS_AT_ONCE:
-                tried.clear()
-            left = (begins + counts < ends) & ~found[numbers]
-            numbers, begins, ends = numbers[left], (begins + counts)[left], ends[left]
-            step = min(2 * step, PAIRS_AT_ONCE // (len(numbers) + 1) + 1)
-        return found
-
-    def _describe(self, texts: Strings, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes of some lines' segments, the line of each, and the lines' sketches."""
-        lines = _Lines(texts)
-        counts = self.budget(lines.lengths) + 1
-        owners = np.repeat(np.arange(len(counts)), counts)
-        starts = lines.bounds[owners] + ranges(0, counts) * lines.lengths[owners] // counts[owners]
-        hashes, owners = _distinct_pairs(lines.hashes(self.width)[starts], owners)
-        return hashes, owners + np.uint32(first), lines.sketches()
-
-    def _probe(self, lines: _Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each segment that a line holds: the line, and the index entries within its reach."""
-        hashes = lines.hashes(self.width)
-        starts = np.flatnonzero(self.occupied.take(hashes >> self.shift))
-        hashes, numbers = _distinct_pairs(hashes[starts], lines.owners[starts])
-        lengths, reach = lines.lengths[numbers], self.budget(lines.lengths)[numbers]
-        begins = np.searchsorted(self.keys, _packed(hashes, lengths - reach))
-        lasts = _packed(hashes, lengths + reach)
-        held = self.keys.take(begins, mode="clip") <= lasts
-        return numbers[held], begins[held], np.searchsorted(self.keys, lasts[held], "right")
-
-    def _line(self, number: int) -> np.ndarray:
-        part = np.searchsorted(self.firsts, number, "right") - 1
-        return _code_points(*self.texts[part].take([number - self.firsts[part]]).decoded())
-
-
-def _comparable(places: pa.StructArray) -> Iterator[tuple]:
-    row, number = places.flatten()
-    return zip(*(column.to_pylist() for column in [*row.flatten(), number]))
-
-
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
-def _packed(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64)
-
-
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of 32-bit numbers, sorted and each once."""
-    pairs = np.sort(_packed(left, right))
-    pairs = np.concatenate([pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]])
-    return (pairs >> np.uint64(32)).astype(np.uint32), pairs.astype(np.uint32)
+        tiles, roles = batch["tile"].to_numpy(), batch["role"].to_numpy()
+        changes = np.flatnonzero(np.diff(tiles, prepend=-1) | np.diff(roles, prepend=-1))
+        for begin, end in pairwise([*changes, len(tiles)]):
+            yield tiles[begin], roles[begin], batch.select(["place", "line"])[begin:end]

@@ -8,12 +8,14 @@ meet once, at the shorter one's block, and no near line is lost.
 
 A line visits more blocks as the corpus grows. Once the lengths within its reach fill many blocks,
 the visits grow with the square of their number. A task gets a tile: one block, and the guests from
-a bounded number of others.
+a bounded number of others. Tiles run in waves, each of which frees its shuffle before the next
+begins, so the disk in use grows no faster than the corpus.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
@@ -22,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.batches import chunks, offsets_of, ranges
-from tillwise.llm.frames import lookup
+from tillwise.llm.frames import lookup, stored
 from tillwise.llm.segments import Budget, SegmentIndex
+from tillwise.operators.layout import union_all
 
 # What a line takes in a block beside its text.
 LINE_BYTES = 64
@@ -31,6 +34,9 @@ LINE_BYTES = 64
 # A small corpus is still cut into so many blocks, and a tile has guests from at most so many.
 MIN_BLOCKS, GUEST_BLOCKS = 24, 5
 
+# A wave shuffles at most so many times the size of all lines, and one tile more.
+WAVE_SIZE = 1.5
+
 # A block's lines are searched among themselves in its first tile, and only held in the others.
 SEARCHED, HELD, GUEST = range(3)
 
@@ -53,7 +59,7 @@ def later_long_lines(
         .join(lookup(spark.createDataFrame(homes)), "length")
         .withColumn("home", F.floor(offset / F.col("block_size")))
     )
-    return _search(lines, visits, budget)
+    return union_all(stored(_search(lines, wave, budget)) for wave in waves(visits))
 
 
 def tiling(
@@ -97,6 +103,15 @@ def tiling(
     return pa.table(homes), pa.table(visits).sort_by("tile")
 
 
+def waves(visits: pa.Table) -> list[pa.Table]:
+    """Cut the visits of `tiling` into runs of whole tiles, of about equal load."""
+    tiles, loads, roles = (visits[name].to_numpy() for name in ("tile", "load", "role"))
+    before = offsets_of(loads)
+    count = ceil(before[-1] / (WAVE_SIZE * loads[roles == SEARCHED].sum()))
+    numbers = before[np.searchsorted(tiles, tiles)] // ceil(before[-1] / count)
+    return [visits.filter(numbers == number) for number in np.unique(numbers)]
+
+
 def _search(lines: DataFrame, visits: pa.Table, budget: Budget) -> DataFrame:
     """The places found in some consecutive tiles, each of which is a partition of its own."""
     tiles = visits["tile"].to_numpy()

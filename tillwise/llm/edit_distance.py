@@ -11,6 +11,9 @@ Texts = tuple[np.ndarray, np.ndarray]
 # Pairs with a limit up to this are compared side by side, so many columns at a time.
 SHARED_LIMIT, STRIP_COLUMNS = 254, 96
 
+# No strip reaches further than this beyond either end of its text.
+MARGIN = 2 * (SHARED_LIMIT + STRIP_COLUMNS)
+
 
 def bounded_distance(left: np.ndarray, right: np.ndarray, limit: int) -> int:
     """The Levenshtein distance of two code point arrays, or `limit + 1` if it is larger.
@@ -79,6 +82,8 @@ def are_within(left: Texts, right: Texts, limits: np.ndarray) -> np.ndarray:
     origins = (limits - surplus) // 2
     falls, goals = cells < origins[pairs, None], cells == (origins + surplus)[pairs, None]
     state = np.packbits([falls, ~falls & (cells < cells[-1]), goals], axis=2, bitorder="little")
+    narrow = np.min_scalar_type(max(rows.max(initial=0), columns.max(initial=0)))
+    rows, columns = (np.pad(codes.astype(narrow), MARGIN) for codes in (rows, columns))
     column = 0
     while len(pairs):
         down = _strips(rows, row_bounds, pairs, column - origins[pairs], len(cells) - 1)
@@ -118,10 +123,11 @@ def align_in_bands(
 def _strips(
     codes: np.ndarray, bounds: np.ndarray, texts: np.ndarray, start: np.ndarray | int, extra: int
 ) -> np.ndarray:
-    """A strip of each of these texts. All go on with zeros, which changes no distance."""
-    places = (bounds[texts] + start)[:, None] + np.arange(STRIP_COLUMNS + extra)
-    strips = codes.take(places, mode="clip") * (places < bounds[texts + 1, None])
-    return strips.astype(np.min_scalar_type(strips.max()))
+    """A strip of each text, from codes with margins. Zeros follow, which change no distance."""
+    starts, width = bounds[texts] + start, STRIP_COLUMNS + extra
+    left = np.minimum(bounds[texts + 1] - starts, width).astype(np.int16)
+    inside = np.arange(width, dtype=np.int16) < left[:, None]
+    return sliding_window_view(codes, width)[MARGIN + starts] * inside
 
 
 def _advance(state: np.ndarray, equals: np.ndarray) -> np.ndarray:

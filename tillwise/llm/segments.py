@@ -31,11 +31,14 @@ LENGTH_MASK = 2**20 - 1
 
 
 class _Lines:
-    """Lines with their places, and which of them were `found` to be near an earlier line."""
+    """Lines with their places, and which of them were `found` to be near an earlier line.
+
+    Some of those are known as `copies`. Whatever follows and is near a copy has the original, too.
+    """
 
     def __init__(self, places: pa.StructArray, texts: list[bytes], lengths: np.ndarray):
         self.places, self.texts, self.lengths = places, texts, lengths
-        self.found = np.zeros(len(texts), bool)
+        self.found, self.copies = np.zeros((2, len(texts)), bool)
         self._sketches = np.empty((len(texts), SKETCH_BYTES), np.int8)
         self._slots, self._n_sketched = np.full(len(texts), -1), 0
 
@@ -197,13 +200,14 @@ class SegmentIndex:
     def _verify(self, later: _Lines, own: np.ndarray, earlier: _Lines, others: np.ndarray) -> None:
         """Decide pairs of lines, beginning with each later line's likeliest partner."""
         in_order = _precedes(earlier.places.take(others), later.places.take(own))
-        own, others = own[in_order], others[in_order]
+        matters = in_order & ~earlier.copies[others]
+        own, others = own[matters], others[matters]
         limits = self.budget(np.minimum(later.lengths[own], earlier.lengths[others]))
         moved = np.abs(later.sketches(own) - earlier.sketches(others)).view(np.uint8)
         moved = moved.sum(axis=1, dtype=np.uint16)
         alike = np.flatnonzero(moved == 0)
         equal = np.fromiter(map(eq, later.take(own[alike]), earlier.take(others[alike])), bool)
-        later.found[own[alike[equal]]] = True
+        later.found[own[alike[equal]]] = later.copies[own[alike[equal]]] = True
 
         close = np.flatnonzero(moved <= 4 * limits)
         close, step = close[np.lexsort([moved[close], own[close]])], 1

@@ -13,6 +13,7 @@ from tillwise.sources.schemas import SCHEMAS
 
 GROUPING_QUERIES = [
     "category_coupon_spillover",
+    "history_baseline_auc",
 ]
 
 

@@ -14,6 +14,7 @@ from tillwise.sources.schemas import SCHEMAS
 GROUPING_QUERIES = [
     "category_coupon_spillover",
     "history_baseline_auc",
+    "point_in_time_features",
 ]
 
 

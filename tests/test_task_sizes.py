@@ -15,6 +15,7 @@ GROUPING_QUERIES = [
     "category_coupon_spillover",
     "history_baseline_auc",
     "point_in_time_features",
+    "coupon_category_counts",
 ]
 
 

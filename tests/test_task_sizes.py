@@ -16,6 +16,7 @@ GROUPING_QUERIES = [
     "history_baseline_auc",
     "point_in_time_features",
     "coupon_category_counts",
+    "feature_tables",
 ]
 
 

@@ -17,6 +17,7 @@ GROUPING_QUERIES = [
     "point_in_time_features",
     "coupon_category_counts",
     "feature_tables",
+    "approx_basket_quantiles",
 ]
 
 

@@ -18,6 +18,7 @@ GROUPING_QUERIES = [
     "coupon_category_counts",
     "feature_tables",
     "approx_basket_quantiles",
+    "stream_basket_coupon_match",
 ]
 
 

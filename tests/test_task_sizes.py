@@ -19,6 +19,7 @@ GROUPING_QUERIES = [
     "feature_tables",
     "approx_basket_quantiles",
     "stream_basket_coupon_match",
+    "shopper_product_history",
 ]
 
 

@@ -20,6 +20,7 @@ GROUPING_QUERIES = [
     "approx_basket_quantiles",
     "stream_basket_coupon_match",
     "shopper_product_history",
+    "shopper_variety",
 ]
 
 

@@ -10,6 +10,8 @@ from tillwise.operators import layout
 from tillwise.operators.features import FeatureBuilder
 from tillwise.operators.split import Split
 from tillwise.queries import all_queries
+from tillwise.sources.merged import MergedTable
+from tillwise.streaming.purchases import LiveCategoryWindows
 
 QUERIES = all_queries()
 
@@ -98,3 +100,16 @@ def test_folds_never_shuffle_the_stored_history(awkward_folds, shuffles_of, stri
     for part in (builder.training_rows, builder.test_rows):
         shuffles = shuffles_of(part)
         assert shuffles and not any(columns & {"week", "product"} for columns in shuffles)
+
+
+def test_category_windows_are_summed_where_they_are_made(awkward, workspace, monkeypatch, capsys):
+    live = LiveCategoryWindows(awkward, workspace)
+
+    def explained(rows, key):
+        rows.explain()
+        return MergedTable._write_segment(live.table, rows, key)
+
+    monkeypatch.setattr(live.table, "_write_segment", explained)
+    live.absorb(live.changes(awkward.baskets), 0)
+    after_copying, found, _ = capsys.readouterr().out.partition("Generate")
+    assert found and "Exchange" not in after_copying

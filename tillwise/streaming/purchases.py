@@ -10,6 +10,7 @@ from tillwise.functions.periods import week_of
 from tillwise.functions.values import or_zero
 from tillwise.operators import events
 from tillwise.operators.catalogue import listed_products
+from tillwise.operators.layout import by_shopper
 from tillwise.sources.inputs import Inputs
 from tillwise.sources.stored import Workspace
 from tillwise.streaming.live import LiveTable, lacks
@@ -165,12 +166,13 @@ class LiveCategoryWindows(LiveTable):
         return self.table.read()
 
     def _windows(self, purchases: DataFrame) -> DataFrame:
-        sums = [
-            or_zero(F.sum(F.when(F.col("age") <= span, F.col("count")))).alias(f"last_{span}_weeks")
+        """What each week's purchases add to later windows, partitioned so that sums stay local."""
+        shares = [
+            or_zero(F.when(F.col("age") <= span, F.col("count"))).alias(f"last_{span}_weeks")
             for span in self.spans
         ]
-        weekly = purchases.groupBy(*self.key).count()
-        return self._into_later_weeks(weekly).groupBy(*self.key).agg(*sums)
+        weekly = by_shopper(purchases).groupBy(*self.key).count()
+        return self._into_later_weeks(weekly).select(*self.key, *shares)
 
     def _into_later_weeks(self, rows: DataFrame) -> DataFrame:
         """Move a copy of each row into every week whose windows can see it."""

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillwise.operators import events
 from tillwise.queries import all_queries
 from tillwise.session import TASK_SIZES
 from tillwise.sources.inputs import Inputs
@@ -37,6 +38,21 @@ def test_a_large_file_is_read_by_several_tasks_even_on_one_core(spark, tmp_path)
     assert sum(sizes) == table.num_rows and max(sizes) < table.num_rows / 2
 
 
+def test_a_grouping_gets_more_tasks_for_more_input(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+
+    def grouping_tasks(n_rows: int) -> int:
+        schema, numbers = to_arrow_schema(SCHEMAS["baskets"]), pa.array(np.arange(n_rows))
+        table = pa.table([numbers.cast(field.type) for field in schema], schema=schema)
+        (folder := tmp_path / str(n_rows)).mkdir()
+        pq.write_table(table, folder / "baskets.parquet", compression="none", use_dictionary=False)
+        return events.purchases(Inputs(session, str(folder)).baskets).rdd.getNumPartitions()
+
+    assert grouping_tasks(1000) == 1
+    assert grouping_tasks(400_000) > 1
+
+
 def test_task_sizes_that_the_session_sets_are_kept(spark, awkward_dir):
     session = spark.newSession()
     for name in TASK_SIZES:

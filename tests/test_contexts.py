@@ -3,10 +3,18 @@
 from itertools import permutations
 
 import numpy as np
+import pytest
 from pyspark.ml.feature import Word2Vec
 
+from tillwise.learning import embedding
 from tillwise.learning.contexts import count_contexts, fit_skip_gram
 from tillwise.learning.embedding import learn_vectors
+from tillwise.operators import events
+from tillwise.queries import all_queries
+
+VECTOR_QUERIES = [
+    "product_vectors",
+]
 
 
 def test_contexts_match_brute_force(spark):
@@ -39,3 +47,12 @@ def test_many_baskets_are_counted_instead_of_replayed(spark, monkeypatch):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = np.argsort(-units @ units.T, axis=1)[:, :6]
     assert (nearest // 10 == np.arange(60)[:, None] // 10).all()
+
+
+@pytest.mark.parametrize("query", VECTOR_QUERIES)
+def test_a_query_covers_every_bought_product_from_counted_pairs(awkward, monkeypatch, query):
+    monkeypatch.setattr(Word2Vec, "fit", None)
+    monkeypatch.setattr(embedding, "MIN_COUNTED_PURCHASES", 0)
+    rows = all_queries()[query](awkward.spark, awkward.folder).collect()
+    bought = events.keyed(awkward.baskets).select("product").collect()
+    assert {row.product for row in rows} == {row.product for row in bought}

@@ -1,14 +1,18 @@
 """More input must mean more tasks, not larger ones. The rows are made up for the tests."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.operators import events
+from tillwise.operators.layout import by_shopper, shopper_buckets
 from tillwise.queries import all_queries
-from tillwise.session import TASK_SIZES
+from tillwise.session import INPUT_BYTES_PER_PARTITION, TASK_SIZES, widen_shuffles
 from tillwise.sources.inputs import Inputs
 from tillwise.sources.schemas import SCHEMAS
 
@@ -24,6 +28,10 @@ GROUPING_QUERIES = [
     "shopper_variety",
 ]
 
+WIDENED_QUERIES = [
+    "shopper_product_history",
+]
+
 
 def test_a_large_file_is_read_by_several_tasks_even_on_one_core(spark, tmp_path):
     schema, numbers = to_arrow_schema(SCHEMAS["baskets"]), pa.array(np.arange(1_500_000))
@@ -66,3 +74,27 @@ def test_a_query_limits_its_tasks_in_any_session(spark, awkward_dir, query):
     session = spark.newSession()
     all_queries()[query](session, awkward_dir)
     assert {name: session.conf.get(name) for name in TASK_SIZES} == TASK_SIZES
+
+
+def test_shoppers_are_spread_over_more_tasks_for_more_input(spark):
+    session = spark.newSession()
+    widen_shuffles(session, 20 * INPUT_BYTES_PER_PARTITION)
+    widen_shuffles(session, INPUT_BYTES_PER_PARTITION)
+    rows = session.range(100).toDF("shopper")
+    assert by_shopper(rows).rdd.getNumPartitions() == shopper_buckets(rows).count == 20
+
+
+@pytest.mark.parametrize("query", WIDENED_QUERIES)
+def test_all_shuffles_of_a_query_follow_its_input(spark, awkward_dir, monkeypatch, capsys, query):
+    def explained(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    monkeypatch.setattr("tillwise.session.INPUT_BYTES_PER_PARTITION", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    all_queries()[query](session, awkward_dir).explain()
+    widths = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", capsys.readouterr().out)
+    assert widths and min(map(int, widths)) > 1

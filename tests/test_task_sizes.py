@@ -30,6 +30,7 @@ GROUPING_QUERIES = [
 
 WIDENED_QUERIES = [
     "shopper_product_history",
+    "shopper_variety",
 ]
 
 

@@ -14,6 +14,7 @@ from tillwise.queries import all_queries
 
 VECTOR_QUERIES = [
     "product_vectors",
+    "category_table",
 ]
 
 

@@ -15,6 +15,7 @@ from tillwise.queries import all_queries
 VECTOR_QUERIES = [
     "product_vectors",
     "category_table",
+    "product_vector_columns",
 ]
 
 

@@ -16,6 +16,7 @@ VECTOR_QUERIES = [
     "product_vectors",
     "category_table",
     "product_vector_columns",
+    "similar_products",
 ]
 
 

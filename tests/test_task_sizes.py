@@ -35,6 +35,7 @@ WIDENED_QUERIES = [
     "coupon_category_counts",
     "point_in_time_features",
     "history_baseline_auc",
+    "feature_tables",
 ]
 
 
